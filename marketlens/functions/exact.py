@@ -59,10 +59,14 @@ def percent(part, whole, places: int, precision: int = 20) -> Column:
 
 
 def ratio_double(numerator, denominator) -> Column:
-    """``numerator / denominator`` as a double from exact decimal operands; NULL when the denominator is 0."""
-    n = _col(numerator).cast("decimal(38,6)")
-    d = _col(denominator).cast("decimal(38,0)")
-    return F.when(d != 0, (n / d).cast("double"))
+    """``numerator / denominator`` as a double; NULL when the denominator is 0 or NULL.
+
+    The operands are exact sums and counts; one floating division keeps the full double precision, whereas a
+    decimal quotient would already be cut to six places.
+    """
+    n = _col(numerator).cast("double")
+    d = _col(denominator).cast("double")
+    return F.when(d != 0, n / d)
 
 
 def month_start(ts) -> Column:
@@ -77,9 +81,9 @@ def micros_between(start, end) -> Column:
 
 def mean_seconds(sum_micros, count) -> Column:
     """Mean duration in seconds from a sum of microseconds and a count of non-NULL spans."""
-    n = _col(sum_micros).cast("decimal(38,0)")
-    d = _col(count).cast("decimal(38,0)")
-    return F.when(d != 0, (n / d / 1000000).cast("double"))
+    n = _col(sum_micros).cast("double")
+    d = _col(count).cast("double")
+    return F.when(d != 0, n / d / 1000000.0)
 
 
 def sum_micros(micros) -> Column:

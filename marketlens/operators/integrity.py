@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
 from marketlens.sources.tables import Tables
 
 
@@ -135,3 +136,114 @@ def integrity_report(t: Tables) -> DataFrame:
             .select("rule", "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
                     "position")
             .orderBy("position").drop("position"))
+
+
+# Reference SQL (DuckDB dialect) for the three key reports, written rule by rule.
+_KEY_CTES = f"""
+clean AS ({DEDUPE_CUSTOMERS_SQL}),
+geo AS ({CLEAN_GEOLOCATIONS_SQL})
+"""
+
+_KEY_VIOLATION_ROWS = """
+SELECT 'primary customer_list_clean(subscriber_id)' AS rule, CAST(subscriber_id AS VARCHAR) AS key_1,
+       CAST(NULL AS VARCHAR) AS key_2, count(*) AS rows
+FROM clean GROUP BY subscriber_id HAVING subscriber_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'primary sellers_list(seller_id)', seller_id, NULL, count(*)
+FROM sellers_list GROUP BY seller_id HAVING seller_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'primary shop_orders(order_id)', CAST(order_id AS VARCHAR), NULL, count(*)
+FROM shop_orders GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'primary products(product_id)', product_id, NULL, count(*)
+FROM products GROUP BY product_id HAVING product_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'unique shop_orders(customer_trx_id)', CAST(customer_trx_id AS VARCHAR), NULL, count(*)
+FROM shop_orders WHERE customer_trx_id IS NOT NULL GROUP BY customer_trx_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unique shop_orders(order_id)', CAST(order_id AS VARCHAR), NULL, count(*)
+FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'unique geolocations_clean(geo_postal_code, geolocation_city)', geo_postal_code, geolocation_city, count(*)
+FROM geo WHERE geo_postal_code IS NOT NULL AND geolocation_city IS NOT NULL
+GROUP BY geo_postal_code, geolocation_city HAVING count(*) > 1
+"""
+
+_ORPHAN_ROWS = """
+SELECT 'foreign customer_list_clean(customer_trx_id) -> shop_orders(customer_trx_id)' AS rule,
+       CAST(c.customer_trx_id AS VARCHAR) AS key_1, CAST(NULL AS VARCHAR) AS key_2, count(*) AS rows
+FROM clean c WHERE c.customer_trx_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_trx_id = c.customer_trx_id)
+GROUP BY c.customer_trx_id
+UNION ALL
+SELECT 'foreign customer_list_clean(customer_postal_code, customer_city) -> '
+       || 'geolocations_clean(geo_postal_code, geolocation_city)',
+       c.customer_postal_code, c.customer_city, count(*)
+FROM clean c WHERE c.customer_postal_code IS NOT NULL AND c.customer_city IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM geo g WHERE g.geo_postal_code = c.customer_postal_code
+                                        AND g.geolocation_city = c.customer_city)
+GROUP BY c.customer_postal_code, c.customer_city
+UNION ALL
+SELECT 'foreign sellers_list(seller_postal_code, seller_city) -> geolocations_clean(geo_postal_code, geolocation_city)',
+       s.seller_postal_code, s.seller_city, count(*)
+FROM sellers_list s WHERE s.seller_postal_code IS NOT NULL AND s.seller_city IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM geo g WHERE g.geo_postal_code = s.seller_postal_code
+                                        AND g.geolocation_city = s.seller_city)
+GROUP BY s.seller_postal_code, s.seller_city
+UNION ALL
+SELECT 'foreign order_items(seller_id) -> sellers_list(seller_id)', i.seller_id, NULL, count(*)
+FROM order_items i WHERE i.seller_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sellers_list s WHERE s.seller_id = i.seller_id)
+GROUP BY i.seller_id
+UNION ALL
+SELECT 'foreign order_reviews(order_id) -> shop_orders(order_id)', CAST(r.order_id AS VARCHAR), NULL, count(*)
+FROM order_reviews r WHERE r.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = r.order_id)
+GROUP BY r.order_id
+UNION ALL
+SELECT 'foreign order_items(order_id) -> shop_orders(order_id)', CAST(i.order_id AS VARCHAR), NULL, count(*)
+FROM order_items i WHERE i.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
+GROUP BY i.order_id
+UNION ALL
+SELECT 'foreign order_payments(order_id) -> shop_orders(order_id)', CAST(p.order_id AS VARCHAR), NULL, count(*)
+FROM order_payments p WHERE p.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = p.order_id)
+GROUP BY p.order_id
+UNION ALL
+SELECT 'foreign order_items(product_id) -> products(product_id)', i.product_id, NULL, count(*)
+FROM order_items i WHERE i.product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+GROUP BY i.product_id
+"""
+
+KEY_VIOLATIONS_SQL = f"WITH {_KEY_CTES} {_KEY_VIOLATION_ROWS}"
+
+FOREIGN_KEY_ORPHANS_SQL = f"WITH {_KEY_CTES} {_ORPHAN_ROWS}"
+
+INTEGRITY_REPORT_SQL = f"""
+WITH {_KEY_CTES},
+offenders AS ({_KEY_VIOLATION_ROWS} UNION ALL {_ORPHAN_ROWS}),
+rules(rule, kind, position) AS (VALUES
+    ('primary customer_list_clean(subscriber_id)', 'primary', 0),
+    ('primary sellers_list(seller_id)', 'primary', 1),
+    ('primary shop_orders(order_id)', 'primary', 2),
+    ('primary products(product_id)', 'primary', 3),
+    ('unique shop_orders(customer_trx_id)', 'unique', 4),
+    ('unique shop_orders(order_id)', 'unique', 5),
+    ('unique geolocations_clean(geo_postal_code, geolocation_city)', 'unique', 6),
+    ('foreign customer_list_clean(customer_trx_id) -> shop_orders(customer_trx_id)', 'foreign', 7),
+    ('foreign customer_list_clean(customer_postal_code, customer_city) -> '
+     || 'geolocations_clean(geo_postal_code, geolocation_city)', 'foreign', 8),
+    ('foreign sellers_list(seller_postal_code, seller_city) -> '
+     || 'geolocations_clean(geo_postal_code, geolocation_city)', 'foreign', 9),
+    ('foreign order_items(seller_id) -> sellers_list(seller_id)', 'foreign', 10),
+    ('foreign order_reviews(order_id) -> shop_orders(order_id)', 'foreign', 11),
+    ('foreign order_items(order_id) -> shop_orders(order_id)', 'foreign', 12),
+    ('foreign order_payments(order_id) -> shop_orders(order_id)', 'foreign', 13),
+    ('foreign order_items(product_id) -> products(product_id)', 'foreign', 14))
+SELECT r.rule, r.kind, CAST(coalesce(sum(o.rows), 0) AS BIGINT) AS violations
+FROM rules r LEFT JOIN offenders o ON o.rule = r.rule
+GROUP BY r.rule, r.kind, r.position
+ORDER BY r.position
+"""

@@ -72,3 +72,39 @@ def duplicate_subscribers(customers: DataFrame) -> DataFrame:
     from marketlens.operators.integrity import duplicate_keys
 
     return duplicate_keys(customers, ["subscriber_id"])
+
+
+# Reference SQL (DuckDB dialect, raw tables registered under their stored names) used to check the plans above.
+
+DEDUPE_CUSTOMERS_SQL = """
+SELECT customer_trx_id, subscriber_id, subscribe_date, first_order_date, customer_postal_code, customer_city,
+       customer_country, customer_country_code, age, gender
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY subscriber_id
+        ORDER BY subscribe_date ASC NULLS LAST, customer_trx_id ASC, first_order_date ASC NULLS FIRST,
+                 customer_postal_code ASC NULLS FIRST, customer_city ASC NULLS FIRST,
+                 customer_country ASC NULLS FIRST, customer_country_code ASC NULLS FIRST, age ASC NULLS FIRST,
+                 gender ASC NULLS FIRST) AS keep
+    FROM customer_list
+    WHERE customer_trx_id IS NOT NULL
+) ranked
+WHERE keep = 1
+"""
+
+CLEAN_GEOLOCATIONS_SQL = """
+SELECT geo_postal_code,
+       CAST(replace(geo_lat, ',', '.') AS DECIMAL(23,20)) AS geo_lat,
+       CAST(replace(geo_lon, ',', '.') AS DECIMAL(23,20)) AS geo_lon,
+       geolocation_city, geo_country
+FROM geolocations
+WHERE geo_postal_code IS NOT NULL OR geo_lat IS NOT NULL OR geo_lon IS NOT NULL
+   OR geolocation_city IS NOT NULL OR geo_country IS NOT NULL
+"""
+
+DUPLICATE_SUBSCRIBERS_SQL = """
+SELECT subscriber_id, count(*) AS count
+FROM customer_list
+GROUP BY subscriber_id
+HAVING count(*) > 1
+"""

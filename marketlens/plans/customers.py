@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import top_k
 from marketlens.sources.tables import Tables
 
@@ -147,3 +148,110 @@ def customer_profile(t: Tables) -> DataFrame:
         "subscriber_id", "total_orders",
         F.when(F.col("total_orders") == 1, F.lit("One-Time")).otherwise(F.lit("Recurrent")).alias("customer_type"),
         "lifetime_value", "first_purchase", "last_purchase")
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+_CLEAN = f"clean AS ({DEDUPE_CUSTOMERS_SQL})"
+
+CUSTOMER_COUNT_SQL = f"WITH {_CLEAN} SELECT count(*) AS total_customers FROM clean"
+
+CUSTOMER_CITIES_SQL = f"""
+WITH {_CLEAN} SELECT DISTINCT customer_city FROM clean ORDER BY customer_city ASC NULLS LAST
+"""
+
+CUSTOMERS_BY_CITY_SQL = f"""
+WITH {_CLEAN}
+SELECT customer_city, count(*) AS number_of_customers FROM clean
+GROUP BY customer_city ORDER BY number_of_customers DESC, customer_city ASC NULLS LAST
+"""
+
+FREQUENT_CUSTOMERS_SQL = """
+SELECT c.subscriber_id, count(*) AS total_orders
+FROM shop_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY c.subscriber_id HAVING count(*) > 5
+ORDER BY total_orders DESC, c.subscriber_id
+"""
+
+FREQUENT_CUSTOMERS_BY_TRANSACTIONS_SQL = """
+SELECT subscriber_id, count(customer_trx_id) AS total_orders
+FROM customer_list GROUP BY subscriber_id HAVING count(customer_trx_id) > 5
+ORDER BY total_orders DESC, subscriber_id
+"""
+
+TOP_CITIES_BY_ORDERS_SQL = f"""
+WITH {_CLEAN}
+SELECT c.customer_city, count(*) AS number_of_orders
+FROM shop_orders o JOIN clean c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY c.customer_city ORDER BY number_of_orders DESC, c.customer_city ASC NULLS LAST LIMIT 5
+"""
+
+TOP_TRANSACTIONS_BY_SPEND_SQL = """
+SELECT c.customer_trx_id, CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS total_spent
+FROM customer_list c
+JOIN shop_orders o ON c.customer_trx_id = o.customer_trx_id
+JOIN order_payments p ON o.order_id = p.order_id
+GROUP BY c.customer_trx_id ORDER BY total_spent DESC, c.customer_trx_id LIMIT 5
+"""
+
+CUSTOMERS_WITHOUT_REVIEW_SQL = f"""
+WITH {_CLEAN}
+SELECT DISTINCT c.subscriber_id
+FROM clean c
+LEFT JOIN shop_orders o ON c.customer_trx_id = o.customer_trx_id
+LEFT JOIN order_reviews r ON o.order_id = r.order_id
+WHERE r.order_id IS NULL
+"""
+
+NEW_CUSTOMERS_BY_YEAR_MONTH_SQL = f"""
+WITH {_CLEAN}
+SELECT CAST(year(first_order_date) AS BIGINT) AS year, CAST(month(first_order_date) AS BIGINT) AS month,
+       count(*) AS new_customers
+FROM clean GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST
+"""
+
+NEW_CUSTOMERS_BY_MONTH_LABEL_SQL = f"""
+WITH {_CLEAN}
+SELECT strftime(first_order_date, '%Y-%m') AS year_month, count(*) AS new_customers
+FROM clean GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
+
+CUSTOMER_TYPES_SQL = """
+SELECT c.subscriber_id, CASE WHEN count(*) = 1 THEN 'One-Time' ELSE 'Recurrent' END AS customer_type
+FROM shop_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY c.subscriber_id
+"""
+
+CUSTOMER_TYPE_COUNTS_SQL = f"""
+SELECT customer_type, count(*) AS total FROM ({CUSTOMER_TYPES_SQL}) typed GROUP BY customer_type
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+SELECT c.subscriber_id, CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS lifetime_value
+FROM order_payments p
+JOIN shop_orders o ON p.order_id = o.order_id
+JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY c.subscriber_id ORDER BY lifetime_value DESC NULLS FIRST, c.subscriber_id
+"""
+
+CUSTOMER_ORDER_SPAN_SQL = """
+SELECT c.subscriber_id, min(o.order_purchase_timestamp) AS first_order_date,
+       max(o.order_purchase_timestamp) AS most_recent_order_date
+FROM shop_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY c.subscriber_id
+"""
+
+CUSTOMER_PROFILE_SQL = """
+WITH pairs AS (
+    SELECT c.subscriber_id, o.order_id, o.order_purchase_timestamp
+    FROM shop_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id),
+paid AS (
+    SELECT pr.subscriber_id, sum(p.payment_value) AS value
+    FROM pairs pr JOIN order_payments p ON pr.order_id = p.order_id GROUP BY pr.subscriber_id)
+SELECT pr.subscriber_id, count(*) AS total_orders,
+       CASE WHEN count(*) = 1 THEN 'One-Time' ELSE 'Recurrent' END AS customer_type,
+       CAST(any_value(pd.value) AS DECIMAL(22,2)) AS lifetime_value,
+       min(pr.order_purchase_timestamp) AS first_purchase, max(pr.order_purchase_timestamp) AS last_purchase
+FROM pairs pr LEFT JOIN paid pd ON pr.subscriber_id = pd.subscriber_id
+GROUP BY pr.subscriber_id
+"""

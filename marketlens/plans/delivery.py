@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import mean_seconds, percent, ratio_double
 from marketlens.operators.pairs import items_per_order, order_spans
+from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
 from marketlens.sources.tables import Tables
@@ -127,3 +129,77 @@ def top_orders_by_freight(t: Tables, n: int = 10) -> DataFrame:
     """The ``n`` orders with the largest total item freight."""
     totals = t.items.groupBy("order_id").agg(F.sum("freight_value").alias("order_freight_value"))
     return top_k(totals, n, F.col("order_freight_value").desc_nulls_last(), F.col("order_id").asc_nulls_last())
+
+
+# Reference SQL (DuckDB dialect) for each report above, joining orders and items row by row.
+
+_DELIVERY_US = sql_text.micros("o.order_purchase_timestamp", "o.order_delivered_customer_date")
+_DELAY_US = sql_text.micros("o.order_estimated_delivery_date", "o.order_delivered_customer_date")
+_ORDER_ITEMS = "shop_orders o JOIN order_items i ON o.order_id = i.order_id"
+
+DELIVERY_TIME_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name AS product_category, avg({_DELIVERY_US}) / 1000000.0 AS average_delivery_time
+FROM {_ORDER_ITEMS} JOIN products p ON i.product_id = p.product_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1 ORDER BY average_delivery_time ASC NULLS LAST, 1
+"""
+
+DELIVERY_TIME_BY_SELLER_COUNTRY_SQL = f"""
+SELECT s.seller_country, avg({_DELIVERY_US}) / 1000000.0 AS avg_delivery_time
+FROM {_ORDER_ITEMS} JOIN sellers_list s ON i.seller_id = s.seller_id
+GROUP BY 1 ORDER BY avg_delivery_time ASC NULLS LAST, 1
+"""
+
+MAX_DELAY_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name, max({_DELAY_US}) / 1000000.0 AS max_delay
+FROM {_ORDER_ITEMS} JOIN products p ON i.product_id = p.product_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1 ORDER BY max_delay DESC NULLS FIRST, 1
+"""
+
+SELLER_MEAN_DELAY_SQL = f"""
+SELECT i.seller_id, avg({_DELAY_US}) / 1000000.0 AS avg_delay
+FROM {_ORDER_ITEMS} JOIN sellers_list s ON i.seller_id = s.seller_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1 ORDER BY avg_delay DESC NULLS FIRST, 1
+"""
+
+SELLER_MEAN_DELAY_WHEN_LATE_SQL = f"""
+SELECT i.seller_id, avg({_DELAY_US}) / 1000000.0 AS avg_delay
+FROM {_ORDER_ITEMS} JOIN sellers_list s ON i.seller_id = s.seller_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date > o.order_estimated_delivery_date
+GROUP BY 1 ORDER BY avg_delay DESC, 1
+"""
+
+LATE_DELIVERY_RATE_SQL = f"""
+SELECT {sql_text.round_ratio("100 * count(*) FILTER (WHERE order_delivered_customer_date > "
+                             "order_estimated_delivery_date)", "count(*)", 2)} AS late_delivery_percentage
+FROM shop_orders WHERE order_delivered_customer_date IS NOT NULL
+"""
+
+LATE_RATE_BY_SELLER_SQL = f"""
+SELECT i.seller_id,
+       100.0 * count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) / count(*)
+           AS percent_late
+FROM {_ORDER_ITEMS} JOIN sellers_list s ON i.seller_id = s.seller_id
+WHERE o.order_delivered_customer_date IS NOT NULL
+GROUP BY 1 ORDER BY percent_late DESC, 1
+"""
+
+FREIGHT_BY_SELLER_COUNTRY_SQL = """
+SELECT s.seller_country, avg(i.freight_value) AS mean_freight_value
+FROM order_items i JOIN sellers_list s ON i.seller_id = s.seller_id
+GROUP BY 1 ORDER BY mean_freight_value DESC, 1
+"""
+
+FREIGHT_BY_CUSTOMER_COUNTRY_SQL = f"""
+WITH clean AS ({DEDUPE_CUSTOMERS_SQL})
+SELECT c.customer_country AS country, avg(i.freight_value) AS mean_freight_value
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN clean c ON o.customer_trx_id = c.customer_trx_id
+GROUP BY 1 ORDER BY mean_freight_value DESC, 1
+"""
+
+TOP_ORDERS_BY_FREIGHT_SQL = """
+SELECT order_id, CAST(sum(freight_value) AS DECIMAL(22,2)) AS order_freight_value
+FROM order_items GROUP BY order_id ORDER BY order_freight_value DESC, order_id LIMIT 10
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, percent, ratio_double
 from marketlens.sources.tables import Tables
 
@@ -86,3 +87,55 @@ def order_growth_by_year_month(t: Tables) -> DataFrame:
     return (monthly.select("year", "month", "total_orders", _growth("total_orders", previous).alias("growth_rate"),
                            F.sum("total_orders").over(by_number).cast("bigint").alias("cum_sum"))
             .orderBy("year", "month"))
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+ORDER_COUNT_SQL = "SELECT count(*) AS total_orders FROM shop_orders"
+
+ORDERS_BY_STATUS_SQL = "SELECT order_status, count(*) AS total_orders FROM shop_orders GROUP BY order_status"
+
+ORDERS_BY_YEAR_MONTH_SQL = """
+SELECT CAST(year(order_purchase_timestamp) AS BIGINT) AS year, CAST(month(order_purchase_timestamp) AS BIGINT) AS month,
+       count(*) AS orders_in_month
+FROM shop_orders GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ORDERS_BY_MONTH_SQL = f"""
+SELECT {sql_text.month_start("order_purchase_timestamp")} AS month, count(*) AS orders_in_month
+FROM shop_orders GROUP BY 1 ORDER BY 1
+"""
+
+MULTI_SELLER_ORDERS_SQL = """
+SELECT order_id, count(DISTINCT seller_id) AS number_sellers
+FROM order_items GROUP BY order_id HAVING count(DISTINCT seller_id) > 1
+ORDER BY number_sellers DESC, order_id
+"""
+
+MEAN_ORDER_SIZE_SQL = """
+SELECT avg(n) AS mean_order_size FROM (SELECT order_id, count(*) AS n FROM order_items GROUP BY order_id) sizes
+"""
+
+_GROWTH = sql_text.round_ratio("100 * (total_orders - prev)", "prev", 2)
+
+ORDER_GROWTH_BY_MONTH_SQL = f"""
+WITH monthly AS (
+    SELECT {sql_text.month_start("order_purchase_timestamp")} AS month, count(*) AS total_orders
+    FROM shop_orders GROUP BY 1),
+lagged AS (SELECT *, lag(total_orders) OVER (ORDER BY month) AS prev FROM monthly)
+SELECT month, total_orders, {_GROWTH} AS growth_rate,
+       CAST(sum(total_orders) OVER (ORDER BY month) AS BIGINT) AS cum_sum
+FROM lagged ORDER BY month
+"""
+
+ORDER_GROWTH_BY_YEAR_MONTH_SQL = f"""
+WITH monthly AS (
+    SELECT CAST(year(order_purchase_timestamp) AS BIGINT) AS year,
+           CAST(month(order_purchase_timestamp) AS BIGINT) AS month, count(*) AS total_orders
+    FROM shop_orders GROUP BY 1, 2),
+lagged AS (SELECT *, lag(total_orders) OVER (ORDER BY year, month) AS prev FROM monthly)
+SELECT year, month, total_orders, {_GROWTH} AS growth_rate,
+       CAST(sum(total_orders) OVER (ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+           AS cum_sum
+FROM lagged ORDER BY year, month
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, ratio_double, round_mean
 from marketlens.operators.ranking import top_k
 from marketlens.sources.tables import Tables
@@ -115,3 +116,72 @@ def cumulative_revenue(t: Tables) -> DataFrame:
     return monthly.select("month", "revenue", running.alias("cumulative_revenue")).orderBy("month")
 
 
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+TOP_PAYMENT_TYPES_SQL = """
+SELECT payment_type, count(*) AS total FROM order_payments
+GROUP BY payment_type ORDER BY total DESC, payment_type ASC NULLS LAST LIMIT 5
+"""
+
+TOTAL_REVENUE_SQL = "SELECT CAST(sum(payment_value) AS DECIMAL(22,2)) AS total_revenue FROM order_payments"
+
+_MONTH = sql_text.month_start("o.order_purchase_timestamp")
+
+REVENUE_BY_MONTH_SQL = f"""
+SELECT {_MONTH} AS month, CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS revenue
+FROM order_payments p JOIN shop_orders o ON p.order_id = o.order_id
+GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_TREND_SQL = REVENUE_BY_MONTH_SQL
+
+REVENUE_BY_YEAR_MONTH_SQL = """
+SELECT CAST(year(o.order_purchase_timestamp) AS BIGINT) AS year,
+       CAST(month(o.order_purchase_timestamp) AS BIGINT) AS month,
+       CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS revenue
+FROM order_payments p JOIN shop_orders o ON p.order_id = o.order_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+INSTALLMENT_DISTRIBUTION_SQL = """
+SELECT payment_installments, count(*) AS total FROM order_payments
+GROUP BY payment_installments ORDER BY total DESC, payment_installments ASC NULLS LAST
+"""
+
+INSTALLMENTS_BY_PAYMENT_TYPE_SQL = """
+SELECT payment_type, avg(payment_installments) AS mean_number_installments
+FROM order_payments GROUP BY payment_type
+"""
+
+PAYMENTS_WITH_TYPE_MEAN_SQL = f"""
+WITH means AS (
+    SELECT payment_type,
+           {sql_text.round_ratio("sum(payment_installments)", "count(payment_installments)", 3, 14)} AS m
+    FROM order_payments GROUP BY payment_type)
+SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments, p.payment_value,
+       m.m AS mean_number_installments
+FROM order_payments p LEFT JOIN means m ON p.payment_type IS NOT DISTINCT FROM m.payment_type
+"""
+
+TOP_COUNTRIES_BY_REVENUE_SQL = """
+SELECT c.customer_country, CAST(sum(p.payment_value) AS DECIMAL(22,2)) AS revenue
+FROM customer_list c
+JOIN shop_orders o ON c.customer_trx_id = o.customer_trx_id
+JOIN order_payments p ON o.order_id = p.order_id
+GROUP BY c.customer_country ORDER BY revenue DESC NULLS LAST, c.customer_country ASC NULLS LAST LIMIT 10
+"""
+
+MEAN_PAYMENT_BY_MONTH_SQL = """
+SELECT CAST(year(o.order_purchase_timestamp) AS BIGINT) AS year,
+       CAST(month(o.order_purchase_timestamp) AS BIGINT) AS month,
+       avg(p.payment_value) AS average_order_value
+FROM order_payments p JOIN shop_orders o ON p.order_id = o.order_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+CUMULATIVE_REVENUE_SQL = f"""
+SELECT month, revenue, CAST(sum(revenue) OVER (ORDER BY month) AS DECIMAL(32,2)) AS cumulative_revenue
+FROM ({REVENUE_BY_MONTH_SQL}) monthly ORDER BY month
+"""

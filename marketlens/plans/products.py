@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, ratio_double, round_mean
 from marketlens.operators.ranking import rank_desc, top_k, top_per_group
 from marketlens.sources.tables import Tables
@@ -133,3 +134,90 @@ def freight_by_category(t: Tables) -> DataFrame:
                                                        F.sum("_freight_n").alias("c"))
     return (per_cat.select(_CATEGORY, ratio_double("s", "c").alias("mean_freight_value"))
             .orderBy(F.col("mean_freight_value").desc_nulls_last(), F.col(_CATEGORY).asc_nulls_last()))
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+_SOLD = "order_items i JOIN products p ON i.product_id = p.product_id"
+
+UNITS_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name, count(*) AS total_sold FROM {_SOLD}
+GROUP BY 1 ORDER BY total_sold DESC, 1
+"""
+
+TOP_CATEGORIES_BY_REVENUE_SQL = f"""
+SELECT product_category_name, format('{{:,.2f}}', CAST(rev AS DOUBLE)) AS revenue
+FROM (SELECT p.product_category_name, sum(i.price) AS rev FROM {_SOLD} GROUP BY 1) r
+ORDER BY rev DESC, product_category_name LIMIT 5
+"""
+
+MEAN_PRICE_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name,
+       {sql_text.round_ratio(sql_text.cents("sum(i.price)"), "100 * count(i.price)", 2)} AS average_price
+FROM {_SOLD} GROUP BY 1 ORDER BY average_price DESC NULLS LAST, 1
+"""
+
+TOP_PRODUCT_MARGINS_SQL = """
+SELECT DISTINCT product_id, CAST(price - freight_value AS DECIMAL(13,2)) AS margin FROM order_items
+ORDER BY margin DESC, product_id LIMIT 10
+"""
+
+TOP_CATEGORIES_BY_MEAN_MARGIN_SQL = f"""
+WITH pairs AS (SELECT DISTINCT product_id, price - freight_value AS margin FROM order_items)
+SELECT p.product_category_name,
+       {sql_text.round_ratio(sql_text.cents("sum(d.margin)"), "100 * count(d.margin)", 2)} AS avg_margin
+FROM pairs d JOIN products p ON d.product_id = p.product_id
+GROUP BY 1 ORDER BY avg_margin DESC NULLS LAST, 1 LIMIT 10
+"""
+
+TOP_CATEGORIES_BY_PROFIT_SQL = f"""
+SELECT p.product_category_name, CAST(sum(i.price - i.freight_value) AS DECIMAL(23,2)) AS profit
+FROM {_SOLD} GROUP BY 1 ORDER BY profit DESC, 1 LIMIT 10
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT i.product_id, any_value(p.product_category_name) AS product_category_name,
+       CAST(sum(i.price) AS DECIMAL(22,2)) AS revenue
+FROM {_SOLD} GROUP BY i.product_id ORDER BY revenue DESC, i.product_id LIMIT 5
+"""
+
+PRODUCT_REVENUE_RANK_SQL = f"""
+WITH rev AS (
+    SELECT i.product_id, any_value(p.product_category_name) AS product_category_name,
+           CAST(sum(i.price) AS DECIMAL(22,2)) AS revenue
+    FROM {_SOLD} GROUP BY i.product_id)
+SELECT product_id, product_category_name, revenue,
+       CAST(rank() OVER (ORDER BY revenue DESC NULLS FIRST) AS BIGINT) AS revenue_rank
+FROM rev ORDER BY revenue_rank, product_id
+"""
+
+TOP_CATEGORY_BY_MONTH_SQL = f"""
+WITH counts AS (
+    SELECT {sql_text.month_start("o.order_purchase_timestamp")} AS month, p.product_category_name, count(*) AS n
+    FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id JOIN products p ON i.product_id = p.product_id
+    WHERE o.order_status = 'delivered' GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY n DESC, product_category_name) AS pos
+           FROM counts)
+SELECT month, product_category_name AS most_popular_category, n AS orders FROM ranked WHERE pos = 1 ORDER BY month
+"""
+
+TOP_CATEGORIES_BY_REVENUE_PER_PRODUCT_SQL = f"""
+SELECT p.product_category_name,
+       {sql_text.round_ratio(sql_text.cents("sum(i.price)"), "100 * count(DISTINCT i.product_id)", 2, 24)}
+           AS avg_revenue_per_product
+FROM {_SOLD} GROUP BY 1 ORDER BY avg_revenue_per_product DESC NULLS FIRST, 1 LIMIT 10
+"""
+
+PRICIEST_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH top AS (
+    SELECT i.product_id, any_value(p.product_category_name) AS product_category_name, max(i.price) AS max_price
+    FROM {_SOLD} GROUP BY i.product_id),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_category_name
+                                             ORDER BY max_price DESC, product_id) AS BIGINT) AS ranking FROM top)
+SELECT product_id, product_category_name, max_price, ranking FROM ranked WHERE ranking <= 3
+"""
+
+FREIGHT_BY_CATEGORY_SQL = f"""
+SELECT p.product_category_name, avg(i.freight_value) AS mean_freight_value
+FROM {_SOLD} GROUP BY 1 ORDER BY mean_freight_value DESC, 1
+"""

@@ -32,3 +32,20 @@ def reviews_before_purchase(t: Tables) -> DataFrame:
     return (reviews.join(orders, "order_id")
             .where(F.col("review_creation_date") < F.col("order_purchase_timestamp"))
             .select("order_id", "review_score", "review_comment_message_en"))
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+UNCATEGORIZED_PRODUCT_COUNT_SQL = "SELECT count(*) AS count FROM products WHERE product_category_name = '#N/A'"
+
+UNCATEGORIZED_PRODUCT_SELLERS_SQL = """
+SELECT p.product_id, p.product_category_name, s.seller_name
+FROM products p JOIN order_items i ON p.product_id = i.product_id JOIN sellers_list s ON i.seller_id = s.seller_id
+WHERE p.product_category_name = '#N/A'
+"""
+
+REVIEWS_BEFORE_PURCHASE_SQL = """
+SELECT r.order_id, r.review_score, r.review_comment_message_en
+FROM order_reviews r JOIN shop_orders o ON r.order_id = o.order_id
+WHERE r.review_creation_date < o.order_purchase_timestamp AND r.review_comment_message_en IS NOT NULL
+"""

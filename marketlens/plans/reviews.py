@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import ratio_double, round_mean
 from marketlens.operators.pairs import items_per_order, pair_sums, review_totals
 from marketlens.operators.ranking import top_k
@@ -93,3 +94,54 @@ def sellers_below_rating(t: Tables, threshold: float | str | Decimal = "2.2") ->
     """Sellers whose mean score, rounded to 3 places, is strictly below ``threshold`` (compared as a decimal)."""
     limit = F.lit(Decimal(str(threshold)))
     return _rounded_seller_scores(t).where(F.col("avg_score") < limit)
+
+
+# Reference SQL (DuckDB dialect) for each report above. These build the (review, item) pairs explicitly.
+
+_SELLER_PAIRS = """
+order_reviews r JOIN order_items i ON r.order_id = i.order_id JOIN sellers_list s ON i.seller_id = s.seller_id
+"""
+_PRODUCT_PAIRS = """
+order_reviews r JOIN order_items i ON r.order_id = i.order_id JOIN products p ON i.product_id = p.product_id
+"""
+_ROUNDED_SCORE = sql_text.round_ratio("sum(r.review_score)", "count(r.review_score)", 3, 10)
+
+MEAN_REVIEW_SCORE_SQL = 'SELECT avg(review_score) AS "avg" FROM order_reviews'
+
+REVIEW_SCORE_DISTRIBUTION_SQL = """
+SELECT review_score, count(*) AS number_reviews FROM order_reviews
+GROUP BY review_score ORDER BY review_score ASC NULLS LAST
+"""
+
+TOP_PRODUCTS_BY_REVIEW_SQL = f"""
+SELECT i.product_id, any_value(p.product_category_name) AS product_category_name, {_ROUNDED_SCORE} AS average_review
+FROM {_PRODUCT_PAIRS} GROUP BY i.product_id ORDER BY average_review DESC NULLS LAST, i.product_id LIMIT 20
+"""
+
+TOP_CATEGORIES_BY_REVIEW_SQL = f"""
+SELECT p.product_category_name, {_ROUNDED_SCORE} AS average_review
+FROM {_PRODUCT_PAIRS} GROUP BY 1 ORDER BY average_review DESC NULLS LAST, 1 LIMIT 10
+"""
+
+ONE_STAR_REVIEWS_BY_SELLER_SQL = f"""
+SELECT i.seller_id, count(*) AS total_one_star_reviews
+FROM {_SELLER_PAIRS} WHERE r.review_score = 1
+GROUP BY i.seller_id ORDER BY total_one_star_reviews DESC, i.seller_id
+"""
+
+SELLER_RATINGS_SQL = f"""
+SELECT i.seller_id, avg(r.review_score) AS avg_rating
+FROM {_SELLER_PAIRS} GROUP BY i.seller_id ORDER BY avg_rating DESC, i.seller_id
+"""
+
+BEST_RATED_SELLERS_SQL = SELLER_RATINGS_SQL
+
+WORST_RATED_SELLERS_SQL = f"""
+SELECT i.seller_id, {_ROUNDED_SCORE} AS avg_score
+FROM {_SELLER_PAIRS} GROUP BY i.seller_id ORDER BY avg_score ASC, i.seller_id LIMIT 5
+"""
+
+SELLERS_BELOW_RATING_SQL = f"""
+SELECT * FROM (SELECT i.seller_id, {_ROUNDED_SCORE} AS avg_score FROM {_SELLER_PAIRS} GROUP BY i.seller_id) s
+WHERE avg_score < CAST(2.2 AS DECIMAL(10,3))
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, percent, ratio_double, round_mean
 from marketlens.operators.pairs import order_spans, review_totals
 from marketlens.sources.tables import Tables
@@ -93,3 +94,56 @@ def monthly_kpis(t: Tables) -> DataFrame:
     return (per_month.select("month", "orders", "delivered_orders", "revenue",
                              percent("_late", "_arrived", 2).alias("late_percentage"))
             .orderBy(F.col("month").asc_nulls_last()))
+
+
+# Reference SQL (DuckDB dialect) for each scorecard above, built from explicit (review, item) pairs.
+
+SELLER_SCORECARD_SQL = """
+WITH sales AS (
+    SELECT seller_id, count(*) AS items_sold, count(DISTINCT order_id) AS orders, sum(price) AS revenue
+    FROM order_items GROUP BY seller_id),
+rated AS (
+    SELECT i.seller_id, avg(r.review_score) AS avg_rating, count(*) FILTER (WHERE r.review_score = 1) AS one_star
+    FROM order_reviews r JOIN order_items i ON r.order_id = i.order_id GROUP BY i.seller_id),
+late AS (
+    SELECT i.seller_id,
+           100.0 * count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)
+               / count(*) AS percent_late
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+    WHERE o.order_delivered_customer_date IS NOT NULL GROUP BY i.seller_id)
+SELECT s.seller_id, s.seller_name, coalesce(sa.items_sold, 0) AS items_sold, coalesce(sa.orders, 0) AS orders,
+       CAST(coalesce(sa.revenue, 0) AS DECIMAL(22,2)) AS revenue, rt.avg_rating,
+       coalesce(rt.one_star, 0) AS one_star_reviews, l.percent_late
+FROM sellers_list s
+LEFT JOIN sales sa ON s.seller_id = sa.seller_id
+LEFT JOIN rated rt ON s.seller_id = rt.seller_id
+LEFT JOIN late l ON s.seller_id = l.seller_id
+"""
+
+CATEGORY_SCORECARD_SQL = f"""
+WITH sold AS (
+    SELECT p.product_category_name, count(*) AS items_sold, CAST(sum(i.price) AS DECIMAL(22,2)) AS revenue,
+           {sql_text.round_ratio(sql_text.cents("sum(i.price)"), "100 * count(i.price)", 2)} AS average_price,
+           avg(i.freight_value) AS mean_freight_value
+    FROM order_items i JOIN products p ON i.product_id = p.product_id GROUP BY 1),
+rated AS (
+    SELECT p.product_category_name, avg(r.review_score) AS average_review
+    FROM order_reviews r JOIN order_items i ON r.order_id = i.order_id
+    JOIN products p ON i.product_id = p.product_id GROUP BY 1)
+SELECT s.*, r.average_review FROM sold s LEFT JOIN rated r ON s.product_category_name = r.product_category_name
+"""
+
+MONTHLY_KPIS_SQL = f"""
+WITH months AS (
+    SELECT {sql_text.month_start("order_purchase_timestamp")} AS month, count(*) AS orders,
+           count(*) FILTER (WHERE order_status = 'delivered') AS delivered_orders,
+           {sql_text.round_ratio(
+               "100 * count(*) FILTER (WHERE order_delivered_customer_date > order_estimated_delivery_date)",
+               "count(order_delivered_customer_date)", 2)} AS late_percentage
+    FROM shop_orders GROUP BY 1),
+paid AS (
+    SELECT {sql_text.month_start("o.order_purchase_timestamp")} AS month, sum(p.payment_value) AS revenue
+    FROM order_payments p JOIN shop_orders o ON p.order_id = o.order_id GROUP BY 1)
+SELECT m.month, m.orders, m.delivered_orders, CAST(p.revenue AS DECIMAL(22,2)) AS revenue, m.late_percentage
+FROM months m LEFT JOIN paid p ON m.month = p.month ORDER BY m.month
+"""

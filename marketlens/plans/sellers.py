@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import sql_text
 from marketlens.functions.exact import cents, month_start, round_mean, round_ratio
 from marketlens.operators.ranking import top_k
 from marketlens.sources.tables import Tables
@@ -65,3 +66,40 @@ def seller_revenue_growth(t: Tables) -> DataFrame:
     growth = round_ratio((cents("revenue") - cents(previous)) * 100, cents(previous), 2, precision=30)
     return (monthly.select("seller_id", "month", "revenue", growth.alias("revenue_growth_rate"))
             .orderBy(F.col("seller_id").asc_nulls_last(), "month"))
+
+
+# Reference SQL (DuckDB dialect) for each report above.
+
+TOP_SELLERS_BY_ORDERS_SQL = """
+SELECT s.seller_name, count(DISTINCT i.order_id) AS number_orders
+FROM order_items i JOIN sellers_list s ON i.seller_id = s.seller_id
+GROUP BY s.seller_name ORDER BY number_orders DESC, s.seller_name LIMIT 10
+"""
+
+REVENUE_BY_SELLER_SQL = """
+SELECT i.seller_id, CAST(sum(i.price) AS DECIMAL(22,2)) AS revenue
+FROM order_items i JOIN sellers_list s ON i.seller_id = s.seller_id
+GROUP BY i.seller_id ORDER BY revenue DESC, i.seller_id
+"""
+
+SELLER_MEAN_MONTHLY_SALES_SQL = f"""
+WITH monthly AS (
+    SELECT i.seller_id, {sql_text.month_start("o.order_purchase_timestamp")} AS month, sum(i.price) AS revenue
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id GROUP BY 1, 2)
+SELECT seller_id,
+       {sql_text.round_ratio(sql_text.cents("sum(revenue)"), "100 * count(revenue)", 2, 24)} AS avg_monthly_sales
+FROM monthly GROUP BY seller_id ORDER BY avg_monthly_sales DESC, seller_id
+"""
+
+SELLER_REVENUE_GROWTH_SQL = f"""
+WITH monthly AS (
+    SELECT i.seller_id, {sql_text.month_start("o.order_purchase_timestamp")} AS month,
+           CAST(sum(i.price) AS DECIMAL(22,2)) AS revenue
+    FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+    WHERE o.order_status = 'delivered' GROUP BY 1, 2),
+lagged AS (SELECT *, lag(revenue) OVER (PARTITION BY seller_id ORDER BY month) AS prev FROM monthly)
+SELECT seller_id, month, revenue,
+       {sql_text.round_ratio("100 * (" + sql_text.cents("revenue") + " - " + sql_text.cents("prev") + ")",
+                             sql_text.cents("prev"), 2, 30)} AS revenue_growth_rate
+FROM lagged ORDER BY seller_id, month
+"""
