@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import customers, delivery, orders, payments, products, quality, reviews, scorecards, sellers
 from marketlens.operators import integrity, prepare
+from marketlens.plans import prepare_job, report_job
+from marketlens.session import job_folder, shared_folder
 from marketlens.sources.tables import Tables
+from marketlens.streaming import monthly
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
@@ -421,3 +424,26 @@ def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return integrity.integrity_report(t)
+
+
+def prepare_marketplace(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared tables of ``root`` written to a stable folder under the shared checkpoint location."""
+    return prepare_job.prepare_marketplace(spark, root, job_folder(spark, "prepared", root))
+
+
+def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report over the tables of ``root``, written to a stable folder under the shared checkpoint location."""
+    return report_job.run_reports(open_tables(spark, root), job_folder(spark, "reports", root))
+
+
+def streaming_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly order counts from streaming ``root/shop_orders.parquet`` in a fresh run."""
+    return monthly.streaming_orders_by_month(spark, f"{root.rstrip('/')}/shop_orders.parquet",
+                                             shared_folder(spark, "streaming/orders_by_month"))
+
+
+def streaming_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment revenue from streaming payments and orders of ``root`` in a fresh run."""
+    base = root.rstrip("/")
+    return monthly.streaming_revenue_by_month(spark, f"{base}/order_payments.parquet", f"{base}/shop_orders.parquet",
+                                              shared_folder(spark, "streaming/revenue_by_month"))
