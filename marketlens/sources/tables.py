@@ -34,16 +34,20 @@ def scan_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
 
 
 def load_csv(spark: SparkSession, path: str, table: str, sep: str = ",",
-             timestamp_format: str = "yyyy-MM-dd HH:mm:ss", date_format: str = "yyyy-MM-dd") -> DataFrame:
+             timestamp_format: str = "yyyy-MM-dd HH:mm:ss", date_format: str = "yyyy-MM-dd",
+             multiline: bool = True) -> DataFrame:
     """Import a raw CSV export with a header line into its typed table.
 
-    A malformed value fails the read. An unquoted empty field is NULL while a quoted empty field stays empty text,
-    so empty comments and empty location fields survive the import as they were exported.
+    A malformed value fails the read. ``\\N`` marks NULL, so a quoted empty field stays empty text and empty
+    comments and location fields survive the import as they were exported. Free text such as review comments can
+    hold line breaks inside quotes, which ``multiline`` allows; Spark then reads each file in one task, so large
+    exports should arrive as many files.
     """
     return (spark.read.schema(schemas.RAW_TABLES[table])
             .option("header", "true")
             .option("sep", sep)
             .option("mode", "FAILFAST")
+            .option("multiLine", "true" if multiline else "false")
             .option("nullValue", "\\N")
             .option("emptyValue", "")
             .option("timestampNTZFormat", timestamp_format)
