@@ -4,8 +4,9 @@ Several reports weigh a review once for every item of its order: they join revie
 many-to-many join. Materializing those pairs multiplies rows, and a large order multiplies them quadratically.
 Instead the reviews are first reduced to one row per order (score sum, number of scores, number of rows with a given
 score). A group's pair metric then follows from the items alone: an item of order ``o`` contributes ``sum_o`` to the
-score sum and ``n_o`` to the pair count. Both sides of the join have at most one row per order (or per order and
-group key), so the join neither explodes nor skews.
+score sum and ``n_o`` to the pair count. The join of item rows with one row per order never multiplies rows; the
+items, the largest table, are shuffled once (by ``order_id``, or not at all when the per-order side is broadcast),
+and the per-group sums that follow combine map-side.
 """
 
 from __future__ import annotations
@@ -28,23 +29,17 @@ def review_totals(reviews: DataFrame, score: int | None = None) -> DataFrame:
     )
 
 
-def pair_sums(item_counts: DataFrame, totals: DataFrame, group: list[str], count_col: str = "_items") -> DataFrame:
+def pair_sums(items: DataFrame, totals: DataFrame, group: list[str]) -> DataFrame:
     """Sum review totals over (review, item) pairs per ``group``.
 
-    ``item_counts`` has one row per order and group key with the number of items ``count_col``; ``totals`` is
+    ``items`` holds item rows (repeated rows count again) with ``order_id`` and the ``group`` columns; ``totals`` is
     ``review_totals``. Returns ``group`` with ``_scored``, ``_score_sum`` and ``_at_score`` summed over all pairs.
     """
-    n = F.col(count_col)
-    return (item_counts.join(totals, "order_id")
+    return (items.select("order_id", *group).join(totals, "order_id")
             .groupBy(*group)
-            .agg(F.sum(n * F.col("_scored")).alias("_scored"),
-                 F.sum(n * F.col("_score_sum")).alias("_score_sum"),
-                 F.sum(n * F.col("_at_score")).alias("_at_score")))
-
-
-def items_per_order(items: DataFrame, key: str) -> DataFrame:
-    """Number of item rows per order and ``key`` (repeated rows counted)."""
-    return items.groupBy("order_id", key).agg(F.count(F.lit(1)).alias("_items"))
+            .agg(F.sum("_scored").alias("_scored"),
+                 F.sum("_score_sum").alias("_score_sum"),
+                 F.sum("_at_score").alias("_at_score")))
 
 
 def order_spans(orders: DataFrame, delivered_only: bool) -> DataFrame:

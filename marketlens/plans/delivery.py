@@ -2,8 +2,9 @@
 
 Times are differences of zone-less timestamps in microseconds, summed as decimals (a ``long`` sum of spans overflows
 at scale, and an interval mean overflows sooner) and reported as seconds. An order weighs once per item, as in the
-reference's join of orders and items. Spans are computed per order, items are reduced per order and group key, and
-only then joined, so neither a large order nor a busy seller skews the join.
+reference's join of orders and items. Spans are computed per order and joined to the item rows, which are shuffled
+at most once; the per-seller, per-product or per-country sums that follow combine map-side, so a busy seller is
+reduced before its rows move.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import mean_seconds, percent, ratio_double
-from marketlens.operators.pairs import items_per_order, order_spans
+from marketlens.operators.pairs import order_spans
 from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
@@ -27,11 +28,10 @@ def _span_sums(t: Tables, key: str, span: str, delivered_only: bool, late_only:
     spans = order_spans(t.orders, delivered_only)
     if late_only:
         spans = spans.where(F.col("_late"))
-    n = F.col("_items")
     s = F.col(span)
-    return (items_per_order(t.items, key).join(spans, "order_id")
-            .groupBy(key).agg(F.sum(n * s.cast("decimal(20,0)")).alias("_sum_us"),
-                              F.sum(F.when(s.isNotNull(), n)).alias("_n"),
+    return (t.items.select("order_id", key).join(spans, "order_id")
+            .groupBy(key).agg(F.sum(s.cast("decimal(20,0)")).alias("_sum_us"),
+                              F.count(s).alias("_n"),
                               F.max(s).alias("_max_us")))
 
 
@@ -92,10 +92,9 @@ def late_delivery_rate(t: Tables) -> DataFrame:
 def late_rate_by_seller(t: Tables) -> DataFrame:
     """Percent of a seller's items with an arrival time that arrived late, any status, not rounded."""
     spans = order_spans(t.orders, delivered_only=False).where(F.col("_late").isNotNull())
-    n = F.col("_items")
-    per_seller = (items_per_order(t.items, "seller_id").join(spans, "order_id")
-                  .groupBy("seller_id").agg(F.sum(n).alias("_all"),
-                                            F.sum(F.when(F.col("_late"), n).otherwise(0)).alias("_late")))
+    per_seller = (t.items.select("order_id", "seller_id").join(spans, "order_id")
+                  .groupBy("seller_id").agg(F.count(F.lit(1)).alias("_all"),
+                                            F.count_if(F.col("_late")).alias("_late")))
     return (known_sellers(per_seller, t)
             .select("seller_id", ratio_double(F.col("_late") * 100, "_all").alias("percent_late"))
             .orderBy(F.col("percent_late").desc_nulls_last(), F.col("seller_id").asc_nulls_last()))

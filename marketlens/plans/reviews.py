@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import ratio_double, round_mean
-from marketlens.operators.pairs import items_per_order, pair_sums, review_totals
+from marketlens.operators.pairs import pair_sums, review_totals
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
 from marketlens.sources.tables import Tables
@@ -20,13 +20,13 @@ _CATEGORY = "product_category_name"
 
 def seller_review_sums(t: Tables, score: int | None = None) -> DataFrame:
     """Per listed seller: pair count, score sum and pairs at ``score``, over (review, item) pairs."""
-    sums = pair_sums(items_per_order(t.items, "seller_id"), review_totals(t.reviews, score), ["seller_id"])
+    sums = pair_sums(t.items, review_totals(t.reviews, score), ["seller_id"])
     return known_sellers(sums, t)
 
 
 def product_review_sums(t: Tables) -> DataFrame:
     """Per product with a known category: pair count and score sum, over (review, item) pairs."""
-    sums = pair_sums(items_per_order(t.items, "product_id"), review_totals(t.reviews), ["product_id"])
+    sums = pair_sums(t.items, review_totals(t.reviews), ["product_id"])
     return sums.join(t.products.select("product_id", _CATEGORY), "product_id")
 
 
@@ -60,8 +60,7 @@ def top_categories_by_review(t: Tables, n: int = 10) -> DataFrame:
 def one_star_reviews_by_seller(t: Tables, score: int = 1) -> DataFrame:
     """Number of (review with ``score``, item) pairs per seller, most first."""
     reviews = t.reviews.where(F.col("review_score") == score)
-    sums = known_sellers(pair_sums(items_per_order(t.items, "seller_id"), review_totals(reviews, score),
-                                   ["seller_id"]), t)
+    sums = known_sellers(pair_sums(t.items, review_totals(reviews, score), ["seller_id"]), t)
     return (sums.where(F.col("_at_score") > 0)
             .select("seller_id", F.col("_at_score").cast("bigint").alias("total_one_star_reviews"))
             .orderBy(F.desc("total_one_star_reviews"), F.col("seller_id").asc_nulls_last()))

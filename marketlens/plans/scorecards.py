@@ -23,21 +23,20 @@ def seller_scorecard(t: Tables) -> DataFrame:
     Items of orders missing from ``shop_orders`` count in the sales columns only. Sellers without items show zero
     sales and NULL rating and late share.
     """
-    per_order = t.items.groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"))
     late = order_spans(t.orders, delivered_only=False).select("order_id", "_late")
-    n = F.col("_items")
-    facts = (per_order.join(review_totals(t.reviews, 1), "order_id", "left")
+    facts = (t.items.select("order_id", "seller_id", "price")
+             .join(review_totals(t.reviews, 1), "order_id", "left")
              .join(late, "order_id", "left"))
-    per_seller = facts.groupBy("seller_id").agg(
-        F.sum(n).alias("items_sold"),
+    # Grouping by (seller, order) after joins on order_id needs no further exchange; it yields distinct orders.
+    per_order = facts.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"),
+        F.sum("_score_sum").alias("_score_sum"), F.sum("_scored").alias("_scored"),
+        F.sum("_at_score").alias("_one_star"),
+        F.count("_late").alias("_arrived"), F.count_if(F.col("_late")).alias("_late_items"))
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("_items").alias("items_sold"),
         F.count(F.lit(1)).alias("orders"),
-        F.sum("_revenue").alias("_revenue"),
-        F.sum(n * F.col("_score_sum")).alias("_score_sum"),
-        F.sum(n * F.col("_scored")).alias("_scored"),
-        F.sum(n * F.col("_at_score")).alias("_one_star"),
-        F.sum(F.when(F.col("_late").isNotNull(), n)).alias("_arrived"),
-        F.sum(F.when(F.col("_late"), n)).alias("_late_items"))
+        *[F.sum(c).alias(c) for c in ["_revenue", "_score_sum", "_scored", "_one_star", "_arrived", "_late_items"]])
     card = t.sellers.select("seller_id", "seller_name").join(per_seller, "seller_id", "left")
     return card.select(
         "seller_id", "seller_name",
@@ -51,18 +50,13 @@ def seller_scorecard(t: Tables) -> DataFrame:
 
 def category_scorecard(t: Tables) -> DataFrame:
     """One row per category with sold items: units, revenue, mean price, mean freight and mean review score."""
-    per_order = t.items.groupBy("product_id", "order_id").agg(
-        F.count(F.lit(1)).alias("_items"),
-        F.sum("price").alias("_price_sum"), F.count("price").alias("_price_n"),
-        F.sum("freight_value").alias("_freight_sum"), F.count("freight_value").alias("_freight_n"))
-    n = F.col("_items")
-    per_product = (per_order.join(review_totals(t.reviews), "order_id", "left")
+    per_product = (t.items.select("order_id", "product_id", "price", "freight_value")
+                   .join(review_totals(t.reviews), "order_id", "left")
                    .groupBy("product_id").agg(
-                       F.sum(n).alias("_items"), F.sum("_price_sum").alias("_price_sum"),
-                       F.sum("_price_n").alias("_price_n"), F.sum("_freight_sum").alias("_freight_sum"),
-                       F.sum("_freight_n").alias("_freight_n"),
-                       F.sum(n * F.col("_score_sum")).alias("_score_sum"),
-                       F.sum(n * F.col("_scored")).alias("_scored")))
+                       F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price_sum"),
+                       F.count("price").alias("_price_n"), F.sum("freight_value").alias("_freight_sum"),
+                       F.count("freight_value").alias("_freight_n"),
+                       F.sum("_score_sum").alias("_score_sum"), F.sum("_scored").alias("_scored")))
     per_cat = (per_product.join(t.products.select("product_id", _CATEGORY), "product_id")
                .groupBy(_CATEGORY).agg(*[F.sum(c).alias(c) for c in
                                          ["_items", "_price_sum", "_price_n", "_freight_sum", "_freight_n",
