@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ UNCHANGED = [
 ]
 
 
-def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
+def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str, parallelism: int = 4) -> DataFrame:
     """Run the preparation job from ``source_root`` into ``output_root``.
 
     Returns one row per written table with its name and the number of rows written.
@@ -58,11 +59,14 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str)
     outputs = {"geolocations_clean": clean_geo, "customer_list_clean": clean_customers, "key_report": report}
     for attr, name in UNCHANGED:
         outputs[name] = getattr(tables, attr)
-    counts = []
-    for name, df in outputs.items():
-        stored = materialize(df, f"{out}/{name}.parquet")
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+
+    def store(name: str) -> DataFrame:
+        stored = materialize(outputs[name], f"{out}/{name}.parquet")
+        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+
+    # The writes are independent jobs; running a few at once keeps the executors busy between their stages.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(store, outputs))
     return reduce(DataFrame.unionByName, counts)
 
 
