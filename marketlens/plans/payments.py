@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, ratio_double, round_mean
+from marketlens.operators.joins import join_measured
 from marketlens.operators.ranking import top_k
 from marketlens.sources.tables import Tables
 
@@ -78,15 +79,15 @@ def payments_with_type_mean(t: Tables) -> DataFrame:
     """Every payment row with the mean instalment count of its payment type, rounded to 3 places.
 
     A window over ``payment_type`` would send all rows of a type, a handful of values, to a handful of tasks. The
-    means are aggregated instead (map-side combined, one row per type) and joined back null-safely; adaptive
-    execution turns that join into a broadcast once it has measured the aggregate's actual size.
+    means are aggregated instead (map-side combined, one row per type) and joined back null-safely; the join
+    broadcasts them once their measured row count proves them small, so the payments are never shuffled.
     """
     inst = F.col("payment_installments")
     means = (t.payments.groupBy("payment_type")
              .agg(round_mean(F.sum(inst), F.count(inst), 3, precision=14).alias("mean_number_installments"))
              .withColumnRenamed("payment_type", "_type"))
     p = t.payments
-    return (p.join(means, p["payment_type"].eqNullSafe(means["_type"]), "left")
+    return (join_measured(p, means, p["payment_type"].eqNullSafe(F.col("_type")), "left")
             .select("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value",
                     "mean_number_installments"))
 
