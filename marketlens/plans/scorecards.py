@@ -23,15 +23,18 @@ def seller_scorecard(t: Tables) -> DataFrame:
     Items of orders missing from ``shop_orders`` count in the sales columns only. Sellers without items show zero
     sales and NULL rating and late share.
     """
-    late = order_spans(t.orders, delivered_only=False).select("order_id", "_late")
+    known = order_spans(t.orders, delivered_only=False).select("order_id", "_late", F.lit(True).alias("_known"))
     facts = (t.items.select("order_id", "seller_id", "price")
-             .join(review_totals(t.reviews, 1), "order_id", "left")
-             .join(late, "order_id", "left"))
+             .join(known, "order_id", "left")
+             .join(review_totals(t.reviews, 1), "order_id", "left"))
+    # Reviews count only for items of known orders.
+    reviewed = F.col("_known").isNotNull()
     # Grouping by (seller, order) after joins on order_id needs no further exchange; it yields distinct orders.
     per_order = facts.groupBy("seller_id", "order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"),
-        F.sum("_score_sum").alias("_score_sum"), F.sum("_scored").alias("_scored"),
-        F.sum("_at_score").alias("_one_star"),
+        F.sum(F.when(reviewed, F.col("_score_sum"))).alias("_score_sum"),
+        F.sum(F.when(reviewed, F.col("_scored"))).alias("_scored"),
+        F.sum(F.when(reviewed, F.col("_at_score"))).alias("_one_star"),
         F.count("_late").alias("_arrived"), F.count_if(F.col("_late")).alias("_late_items"))
     per_seller = per_order.groupBy("seller_id").agg(
         F.sum("_items").alias("items_sold"),
@@ -98,7 +101,8 @@ WITH sales AS (
     FROM order_items GROUP BY seller_id),
 rated AS (
     SELECT i.seller_id, avg(r.review_score) AS avg_rating, count(*) FILTER (WHERE r.review_score = 1) AS one_star
-    FROM order_reviews r JOIN order_items i ON r.order_id = i.order_id GROUP BY i.seller_id),
+    FROM order_reviews r JOIN order_items i ON r.order_id = i.order_id
+    WHERE i.order_id IN (SELECT order_id FROM shop_orders) GROUP BY i.seller_id),
 late AS (
     SELECT i.seller_id,
            100.0 * count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)

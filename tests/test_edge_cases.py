@@ -204,3 +204,18 @@ def test_review_timestamps_keep_time_of_day(spark):
                orders=[order(1, "2023-01-01 23:00:00", arrived="2023-01-02 01:00:00")], items=[item(1)])
     assert delivery.delivery_time_by_category(t).collect()[0]["average_delivery_time"] == 7200.0
     assert ts("2023-01-01 00:00:00").year == 2023
+
+
+def test_scorecard_counts_items_of_unknown_orders_in_sales_only(spark):
+    from marketlens.plans import scorecards
+
+    t = tables(spark, sellers=[seller("s1"), seller("s2")],
+               orders=[order(1, "2023-01-01 00:00:00", arrived="2023-01-05 00:00:00", due="2023-01-04 00:00:00")],
+               items=[item(1, seller_id="s1", price="10.00"), item(9, seller_id="s1", price="5.00")],
+               reviews=[review(1, 1, 4), review(2, 9, 1)])
+    rows = {r["seller_id"]: r for r in scorecards.seller_scorecard(t).collect()}
+    s1, s2 = rows["s1"], rows["s2"]
+    assert (s1["items_sold"], s1["orders"], s1["revenue"]) == (2, 2, Decimal("15.00"))
+    assert (s1["avg_rating"], s1["one_star_reviews"], s1["percent_late"]) == (4.0, 0, 100.0)
+    assert (s2["items_sold"], s2["orders"], s2["revenue"], s2["avg_rating"], s2["one_star_reviews"],
+            s2["percent_late"]) == (0, 0, Decimal("0.00"), None, 0, None)
