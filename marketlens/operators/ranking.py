@@ -32,7 +32,9 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int = 64, rel_er
 
     Equal values share a rank and leave gaps, exactly like SQL ``rank()`` ordered by ``value`` descending with NULLs
     first. The work is spread over ``ranges`` value ranges; their boundaries are the only data sent to the driver.
+    ``df`` is checkpointed once, since it is read both to find the boundaries and to rank.
     """
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     probabilities = [i / ranges for i in range(1, ranges)]
     bounds = sorted(set(b for b in counts.where(F.col(value).isNotNull())
