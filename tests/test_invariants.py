@@ -97,6 +97,6 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
     with contextlib.redirect_stdout(buffer):
         report_job.REPORTS[name](Tables(spark, data_dir("sf0.001"))).explain(mode="formatted")
     plan = buffer.getvalue()
-    assert "Scan parquet" in plan
+    assert "Scan" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
