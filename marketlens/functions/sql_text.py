@@ -1,7 +1,7 @@
-"""SQL text fragments for the reference queries that sit beside each report.
+"""SQL text fragments for the plain-SQL statements that sit beside each report.
 
-The reference queries restate every report in plain SQL over the raw tables (DuckDB dialect) and serve as an
-independent check of the DataFrame plans. These helpers spell out the few expressions that need care there.
+Every report is also stated in plain SQL over the raw tables (DuckDB dialect); the tests compare the DataFrame plans
+with those statements. These helpers spell out the few expressions that need care there.
 """
 
 

@@ -138,7 +138,7 @@ def integrity_report(t: Tables) -> DataFrame:
             .orderBy("position").drop("position"))
 
 
-# Reference SQL (DuckDB dialect) for the three key reports, written rule by rule.
+# The three key reports stated in plain SQL (DuckDB dialect), rule by rule.
 _KEY_CTES = f"""
 clean AS ({DEDUPE_CUSTOMERS_SQL}),
 geo AS ({CLEAN_GEOLOCATIONS_SQL})

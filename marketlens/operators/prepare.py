@@ -74,7 +74,7 @@ def duplicate_subscribers(customers: DataFrame) -> DataFrame:
     return duplicate_keys(customers, ["subscriber_id"])
 
 
-# Reference SQL (DuckDB dialect, raw tables registered under their stored names) used to check the plans above.
+# The steps above stated in plain SQL (DuckDB dialect, raw tables registered under their stored names).
 
 DEDUPE_CUSTOMERS_SQL = """
 SELECT customer_trx_id, subscriber_id, subscribe_date, first_order_date, customer_postal_code, customer_city,

@@ -40,7 +40,7 @@ def customer_cities(t: Tables) -> DataFrame:
 
 
 def customers_by_city(t: Tables) -> DataFrame:
-    """Clean customers per city (the reference titles it per country but groups by city), largest first."""
+    """Clean customers per city (grouped by city, not by country), largest first."""
     return (t.clean_customers.groupBy("customer_city")
             .agg(F.count(F.lit(1)).alias("number_of_customers"))
             .orderBy(F.desc("number_of_customers"), F.col("customer_city").asc_nulls_last()))
@@ -80,7 +80,7 @@ def top_transactions_by_spend(t: Tables, n: int = 5) -> DataFrame:
 def customers_without_review(t: Tables) -> DataFrame:
     """Clean customers whose kept transaction has no order, or whose order has no review.
 
-    Other transactions of the subscriber are not considered, as in the reference.
+    Other transactions of the subscriber are not considered.
     """
     reviewed = (t.orders.select("order_id", "customer_trx_id")
                 .join(t.reviews.select("order_id"), "order_id", "left_semi")
@@ -150,7 +150,7 @@ def customer_profile(t: Tables) -> DataFrame:
         "lifetime_value", "first_purchase", "last_purchase")
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 _CLEAN = f"clean AS ({DEDUPE_CUSTOMERS_SQL})"
 

@@ -2,7 +2,7 @@
 
 Times are differences of zone-less timestamps in microseconds, summed as decimals (a ``long`` sum of spans overflows
 at scale, and an interval mean overflows sooner) and reported as seconds. An order weighs once per item, as in the
-reference's join of orders and items. Spans are computed per order and joined to the item rows, which are shuffled
+plain join of orders and items. Spans are computed per order and joined to the item rows, which are shuffled
 at most once; the per-seller, per-product or per-country sums that follow combine map-side, so a busy seller is
 reduced before its rows move.
 """
@@ -130,7 +130,7 @@ def top_orders_by_freight(t: Tables, n: int = 10) -> DataFrame:
     return top_k(totals, n, F.col("order_freight_value").desc_nulls_last(), F.col("order_id").asc_nulls_last())
 
 
-# Reference SQL (DuckDB dialect) for each report above, joining orders and items row by row.
+# The reports above stated in plain SQL (DuckDB dialect), joining orders and items row by row.
 
 _DELIVERY_US = sql_text.micros("o.order_purchase_timestamp", "o.order_delivered_customer_date")
 _DELAY_US = sql_text.micros("o.order_estimated_delivery_date", "o.order_delivered_customer_date")

@@ -77,7 +77,7 @@ def order_growth_by_year_month(t: Tables) -> DataFrame:
     """Orders per year and month number with growth over the previous row.
 
     ``cum_sum`` sums every row, of any year, whose month number is at most this row's; so each January shows the
-    total of all Januaries, as the reference's running total ordered by month number alone does.
+    total of all Januaries, as a running total ordered by month number alone gives.
     """
     ts = F.col(_PURCHASED)
     monthly = (t.orders.groupBy(F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month"))
@@ -89,7 +89,7 @@ def order_growth_by_year_month(t: Tables) -> DataFrame:
             .orderBy("year", "month"))
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 ORDER_COUNT_SQL = "SELECT count(*) AS total_orders FROM shop_orders"
 

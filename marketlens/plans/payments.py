@@ -49,7 +49,7 @@ def revenue_by_month(t: Tables) -> DataFrame:
 
 
 def revenue_trend(t: Tables) -> DataFrame:
-    """The monthly revenue series again; the reference states this question twice with the same result."""
+    """The monthly revenue series under its trend name; the same result as ``revenue_by_month``."""
     return revenue_by_month(t)
 
 
@@ -119,7 +119,7 @@ def cumulative_revenue(t: Tables) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 TOP_PAYMENT_TYPES_SQL = """
 SELECT payment_type, count(*) AS total FROM order_payments

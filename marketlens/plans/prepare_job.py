@@ -70,7 +70,7 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
     return reduce(DataFrame.unionByName, counts)
 
 
-# Reference SQL (DuckDB dialect) for the job's summary when every key rule holds.
+# The job's summary stated in plain SQL (DuckDB dialect), for input where every key rule holds.
 
 PREPARE_MARKETPLACE_SQL = f"""
 SELECT 'geolocations_clean' AS table_name, count(*) AS row_count FROM ({CLEAN_GEOLOCATIONS_SQL}) g

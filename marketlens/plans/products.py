@@ -136,7 +136,7 @@ def freight_by_category(t: Tables) -> DataFrame:
             .orderBy(F.col("mean_freight_value").desc_nulls_last(), F.col(_CATEGORY).asc_nulls_last()))
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 _SOLD = "order_items i JOIN products p ON i.product_id = p.product_id"
 

@@ -34,7 +34,7 @@ def reviews_before_purchase(t: Tables) -> DataFrame:
             .select("order_id", "review_score", "review_comment_message_en"))
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 UNCATEGORIZED_PRODUCT_COUNT_SQL = "SELECT count(*) AS count FROM products WHERE product_category_name = '#N/A'"
 

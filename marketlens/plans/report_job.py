@@ -124,6 +124,6 @@ def _report_sql() -> dict[str, str]:
     return found
 
 
-# Reference SQL (DuckDB dialect) for the run's summary: each report's row count from its own reference query.
+# The run's summary stated in plain SQL (DuckDB dialect): each report's row count from its own SQL statement.
 RUN_REPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql}) r" for name, sql in _report_sql().items())

@@ -1,5 +1,5 @@
-"""Review reports. A review is weighed once per item of its order, as the reference's join of reviews and items
-does; ``operators.pairs`` computes those pair metrics from per-order totals without materializing the pairs."""
+"""Review reports. A review is weighed once per item of its order, as a plain join of reviews and items on
+``order_id`` does; ``operators.pairs`` computes those pair metrics from per-order totals without materializing the pairs."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def seller_ratings(t: Tables) -> DataFrame:
 
 
 def best_rated_sellers(t: Tables) -> DataFrame:
-    """The seller ratings again; the reference states this question twice with the same result."""
+    """Seller ratings, best first, under the name of the best-rated list; the same result as ``seller_ratings``."""
     return seller_ratings(t)
 
 
@@ -95,7 +95,7 @@ def sellers_below_rating(t: Tables, threshold: float | str | Decimal = "2.2") ->
     return _rounded_seller_scores(t).where(F.col("avg_score") < limit)
 
 
-# Reference SQL (DuckDB dialect) for each report above. These build the (review, item) pairs explicitly.
+# The reports above stated in plain SQL (DuckDB dialect), building the (review, item) pairs explicitly.
 
 _SELLER_PAIRS = """
 order_reviews r JOIN order_items i ON r.order_id = i.order_id JOIN sellers_list s ON i.seller_id = s.seller_id

@@ -93,7 +93,7 @@ def monthly_kpis(t: Tables) -> DataFrame:
             .orderBy(F.col("month").asc_nulls_last()))
 
 
-# Reference SQL (DuckDB dialect) for each scorecard above, built from explicit (review, item) pairs.
+# The scorecards above stated in plain SQL (DuckDB dialect) with explicit (review, item) pairs; tests compare them.
 
 SELLER_SCORECARD_SQL = """
 WITH sales AS (

@@ -68,7 +68,7 @@ def seller_revenue_growth(t: Tables) -> DataFrame:
             .orderBy(F.col("seller_id").asc_nulls_last(), "month"))
 
 
-# Reference SQL (DuckDB dialect) for each report above.
+# The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 TOP_SELLERS_BY_ORDERS_SQL = """
 SELECT s.seller_name, count(DISTINCT i.order_id) AS number_orders

@@ -118,7 +118,7 @@ def streaming_revenue_by_month(spark: SparkSession, payments_path: str, orders_p
     return revenue_by_month_result(spark, out)
 
 
-# Reference SQL (DuckDB dialect): once every row has been read, the streams equal these batch results.
+# Plain SQL (DuckDB dialect) for the streams' results once every row has been read.
 
 STREAMING_ORDERS_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS orders

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference rows from DuckDB."""
+"""Comparison of Spark results with the rows DuckDB returns for the plain-SQL statements."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Every report and check against its reference SQL, on sf0.01 and on the copy with odd rows.
+"""Every report and check against its plain-SQL statement, on sf0.01 and on the copy with odd rows.
 
 The DataFrame plans avoid materializing (review, item) pairs, pre-aggregate before joins and rank in ranges; the
-reference SQL states each result directly. Agreement on both folders checks the rewrites.
+SQL statements state each result directly. Agreement on both folders checks the rewrites.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from marketlens.sources.tables import Tables
 from tests.compare import duckdb_rows, rows_equal
 from tests.conftest import data_dir
 
-# (report, function of Tables, reference SQL, whether row order is part of the result)
+# (report, function of Tables, SQL statement, whether row order is part of the result)
 CASES = [
     ("clean_geolocations", lambda t: prepare.clean_geolocations(t.geolocations), prepare.CLEAN_GEOLOCATIONS_SQL, False),
     ("dedupe_customers", lambda t: prepare.dedupe_customers(t.customers), prepare.DEDUPE_CUSTOMERS_SQL, False),
@@ -115,7 +115,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,report,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, report, sql, ordered):
+def test_matches_sql_statement(spark, folder, name, report, sql, ordered):
     path = data_dir(folder)
     result = report(Tables(spark, path))
     got = result.collect()
