@@ -29,6 +29,11 @@ def review_totals(reviews: DataFrame, score: int | None = None) -> DataFrame:
     )
 
 
+def order_review_totals(t) -> DataFrame:
+    """``review_totals`` of the review table with one-star counts, shared by every report of a ``Tables``."""
+    return t.derived("order_review_totals", lambda: review_totals(t.reviews, 1))
+
+
 def pair_sums(items: DataFrame, totals: DataFrame, group: list[str]) -> DataFrame:
     """Sum review totals over (review, item) pairs per ``group``.
 

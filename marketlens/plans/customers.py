@@ -24,7 +24,9 @@ def _order_pairs(t: Tables) -> DataFrame:
 
 
 def _paid_per_order(t: Tables) -> DataFrame:
-    return t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    from marketlens.plans.payments import paid_per_order
+
+    return paid_per_order(t).select("order_id", "_paid")
 
 
 def customer_count(t: Tables) -> DataFrame:

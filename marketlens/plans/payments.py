@@ -21,9 +21,9 @@ _PURCHASED = "order_purchase_timestamp"
 
 
 def paid_per_order(t: Tables) -> DataFrame:
-    """Per order: ``_paid`` sum of payment values and ``_payments`` number of non-NULL values."""
-    return t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"),
-                                              F.count("payment_value").alias("_payments"))
+    """Per order: ``_paid`` sum of payment values and ``_payments`` number of non-NULL values (shared)."""
+    return t.derived("paid_per_order", lambda: t.payments.groupBy("order_id").agg(
+        F.sum("payment_value").alias("_paid"), F.count("payment_value").alias("_payments")))
 
 
 def _paid_with_purchase(t: Tables) -> DataFrame:

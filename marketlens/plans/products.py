@@ -23,7 +23,12 @@ def _margin():
 
 
 def product_sales(t: Tables) -> DataFrame:
-    """Per sold product with a known category: item rows, price sum and count, freight sum and count, top price."""
+    """Per sold product with a known category: item rows, price sum and count, freight sum and count, top price,
+    margin sum (shared by the product reports of one ``Tables``)."""
+    return t.derived("product_sales", lambda: _product_sales(t))
+
+
+def _product_sales(t: Tables) -> DataFrame:
     per_product = t.items.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum("price").alias("_price_sum"),

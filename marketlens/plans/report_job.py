@@ -1,6 +1,8 @@
 """Run every business report over one set of tables and store each result in its own folder.
 
-The clean customer table, which many reports read, is checkpointed once and shared. Reports are independent jobs,
+Intermediate tables that many reports read (clean customers, per-order review and payment totals, per-product sales)
+are computed once, checkpointed to the shared checkpoint location and reused, so the raw tables are not aggregated
+again for every report. Reports are independent jobs,
 so a few run at a time from separate threads; Spark schedules their tasks side by side on the same executors. If
 any report fails, the run fails.
 """
@@ -13,9 +15,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.pairs import order_review_totals
 from marketlens.plans import customers, delivery, orders, payments, products, quality, reviews, scorecards, sellers
 from marketlens.sources.tables import Tables, materialize
 
+# Intermediate tables read by many reports, computed once per run and stored in the checkpoint location.
+SHARED = {
+    "clean_customers": lambda t: t.clean_customers,
+    "order_review_totals": order_review_totals,
+    "paid_per_order": payments.paid_per_order,
+    "product_sales": products.product_sales,
+}
+
 # Every business report with its default parameters, by name.
 REPORTS = {
     "customer_count": customers.customer_count,
@@ -101,7 +112,7 @@ def run_reports(tables: Tables, output_root: str, parallelism: int = 4) -> DataF
 
     Returns one row per report: its name and the number of rows it returned.
     """
-    shared = tables.with_frames(clean_customers=tables.clean_customers.checkpoint(eager=True))
+    shared = tables.with_frames(**{name: build(tables).checkpoint(eager=True) for name, build in SHARED.items()})
     out = output_root.rstrip("/")
 
     def store(name: str) -> DataFrame:

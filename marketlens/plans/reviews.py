@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import ratio_double, round_mean
-from marketlens.operators.pairs import pair_sums, review_totals
+from marketlens.operators.pairs import order_review_totals, pair_sums, review_totals
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
 from marketlens.sources.tables import Tables
@@ -20,13 +20,14 @@ _CATEGORY = "product_category_name"
 
 def seller_review_sums(t: Tables, score: int | None = None) -> DataFrame:
     """Per listed seller: pair count, score sum and pairs at ``score``, over (review, item) pairs."""
-    sums = pair_sums(t.items, review_totals(t.reviews, score), ["seller_id"])
+    totals = order_review_totals(t) if score in (None, 1) else review_totals(t.reviews, score)
+    sums = pair_sums(t.items, totals, ["seller_id"])
     return known_sellers(sums, t)
 
 
 def product_review_sums(t: Tables) -> DataFrame:
     """Per product with a known category: pair count and score sum, over (review, item) pairs."""
-    sums = pair_sums(t.items, review_totals(t.reviews), ["product_id"])
+    sums = pair_sums(t.items, order_review_totals(t), ["product_id"])
     return sums.join(t.products.select("product_id", _CATEGORY), "product_id")
 
 

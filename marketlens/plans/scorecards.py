@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, percent, ratio_double, round_mean
-from marketlens.operators.pairs import order_spans, review_totals
+from marketlens.operators.pairs import order_review_totals, order_spans
+from marketlens.plans.payments import paid_per_order
 from marketlens.sources.tables import Tables
 
 _CATEGORY = "product_category_name"
@@ -26,7 +27,7 @@ def seller_scorecard(t: Tables) -> DataFrame:
     known = order_spans(t.orders, delivered_only=False).select("order_id", "_late", F.lit(True).alias("_known"))
     facts = (t.items.select("order_id", "seller_id", "price")
              .join(known, "order_id", "left")
-             .join(review_totals(t.reviews, 1), "order_id", "left"))
+             .join(order_review_totals(t), "order_id", "left"))
     # Reviews count only for items of known orders.
     reviewed = F.col("_known").isNotNull()
     # Grouping by (seller, order) after joins on order_id needs no further exchange; it yields distinct orders.
@@ -54,7 +55,7 @@ def seller_scorecard(t: Tables) -> DataFrame:
 def category_scorecard(t: Tables) -> DataFrame:
     """One row per category with sold items: units, revenue, mean price, mean freight and mean review score."""
     per_product = (t.items.select("order_id", "product_id", "price", "freight_value")
-                   .join(review_totals(t.reviews), "order_id", "left")
+                   .join(order_review_totals(t), "order_id", "left")
                    .groupBy("product_id").agg(
                        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price_sum"),
                        F.count("price").alias("_price_n"), F.sum("freight_value").alias("_freight_sum"),
@@ -75,7 +76,7 @@ def category_scorecard(t: Tables) -> DataFrame:
 
 def monthly_kpis(t: Tables) -> DataFrame:
     """One row per purchase month: orders, delivered orders, payment revenue and late percentage."""
-    paid = t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    paid = paid_per_order(t).select("order_id", "_paid")
     arrived = F.col("order_delivered_customer_date")
     orders = t.orders.select(
         "order_id", month_start("order_purchase_timestamp").alias("month"),

@@ -121,8 +121,21 @@ class Tables:
             self._frames["clean_geolocations"] = clean_geolocations(self.geolocations)
         return self._frames["clean_geolocations"]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from the raw ones, built by ``build()`` on first use and then reused.
+
+        A caller that runs many reports can supply stored versions with ``with_frames`` under the same name.
+        """
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
-        """A copy in which the given tables replace the stored ones (used to reuse materialized tables)."""
-        merged = dict(self._frames)
-        merged.update(frames)
-        return Tables(self.spark, self.root, self.fmt, merged)
+        """A copy in which the given tables replace the stored ones (used to reuse materialized tables).
+
+        Replacing a raw table drops every derived table built so far, since it was built from the old one.
+        """
+        replaces_raw = any(name in TABLE_NAMES for name in frames)
+        kept = {k: v for k, v in self._frames.items() if k in TABLE_NAMES or not replaces_raw}
+        kept.update(frames)
+        return Tables(self.spark, self.root, self.fmt, kept)

@@ -219,3 +219,10 @@ def test_scorecard_counts_items_of_unknown_orders_in_sales_only(spark):
     assert (s1["avg_rating"], s1["one_star_reviews"], s1["percent_late"]) == (4.0, 0, 100.0)
     assert (s2["items_sold"], s2["orders"], s2["revenue"], s2["avg_rating"], s2["one_star_reviews"],
             s2["percent_late"]) == (0, 0, Decimal("0.00"), None, 0, None)
+
+
+def test_replacing_a_raw_table_rebuilds_derived_tables(spark):
+    t = tables(spark, products=[{"product_id": "a", "product_category_name": "c"}], items=[item(1, "a")])
+    assert products.units_by_category(t).collect()[0]["total_sold"] == 1
+    more = t.with_frames(items=frame(spark, "items", [item(1, "a"), item(2, "a")]))
+    assert products.units_by_category(more).collect()[0]["total_sold"] == 2
