@@ -16,7 +16,7 @@ import argparse
 
 from marketlens.operators.integrity import integrity_report
 from marketlens.plans.prepare_job import prepare_marketplace
-from marketlens.plans.report_job import REPORTS, run_reports
+from marketlens.plans.report_job import ALL_REPORTS, REPORTS, run_reports
 from marketlens.session import build_session
 from marketlens.sources.tables import Tables
 from marketlens.streaming import monthly
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("tables")
     r.add_argument("output")
     one = sub.add_parser("report", help="show one report")
-    one.add_argument("name", choices=sorted(REPORTS))
+    one.add_argument("name", choices=sorted(ALL_REPORTS))
     one.add_argument("tables")
     c = sub.add_parser("check", help="show key-rule violations")
     c.add_argument("tables")
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         run_reports(Tables(spark, args.tables), args.output).show(len(REPORTS), truncate=False)
     elif args.command == "report":
-        REPORTS[args.name](Tables(spark, args.tables)).show(50, truncate=False)
+        ALL_REPORTS[args.name](Tables(spark, args.tables)).show(50, truncate=False)
     elif args.command == "check":
         integrity_report(Tables(spark, args.tables)).show(truncate=False)
     else:

@@ -43,7 +43,6 @@ REPORTS = {
     "customer_type_counts": customers.customer_type_counts,
     "customer_lifetime_value": customers.customer_lifetime_value,
     "customer_order_span": customers.customer_order_span,
-    "customer_profile": customers.customer_profile,
     "order_count": orders.order_count,
     "orders_by_status": orders.orders_by_status,
     "orders_by_year_month": orders.orders_by_year_month,
@@ -101,26 +100,34 @@ REPORTS = {
     "uncategorized_product_count": quality.uncategorized_product_count,
     "uncategorized_product_sellers": quality.uncategorized_product_sellers,
     "reviews_before_purchase": quality.reviews_before_purchase,
+}
+
+# Wider views that combine several reports; a run includes them when asked to.
+SCORECARDS = {
+    "customer_profile": customers.customer_profile,
     "seller_scorecard": scorecards.seller_scorecard,
     "category_scorecard": scorecards.category_scorecard,
     "monthly_kpis": scorecards.monthly_kpis,
 }
 
+ALL_REPORTS = {**REPORTS, **SCORECARDS}
 
-def run_reports(tables: Tables, output_root: str, parallelism: int = 4) -> DataFrame:
-    """Write every report to ``output_root/<report>``, replacing earlier results.
 
-    Returns one row per report: its name and the number of rows it returned.
+def run_reports(tables: Tables, output_root: str, parallelism: int = 4,
+                reports: dict | None = None) -> DataFrame:
+    """Write every business report (or the given ``reports``) to ``output_root/<report>``, replacing earlier
+    results. Returns one row per report: its name and the number of rows it returned.
     """
+    reports = REPORTS if reports is None else reports
     shared = tables.with_frames(**{name: build(tables).checkpoint(eager=True) for name, build in SHARED.items()})
     out = output_root.rstrip("/")
 
     def store(name: str) -> DataFrame:
-        stored = materialize(REPORTS[name](shared), f"{out}/{name}")
+        stored = materialize(reports[name](shared), f"{out}/{name}")
         return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        counts = list(pool.map(store, REPORTS))
+        counts = list(pool.map(store, reports))
     return reduce(DataFrame.unionByName, counts)
 
 

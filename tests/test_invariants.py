@@ -86,16 +86,16 @@ def test_window_rewrite_of_type_means(t):
 @pytest.mark.parametrize("name", ["seller_scorecard", "top_category_by_month", "customer_profile",
                                   "priciest_products_by_category", "seller_revenue_growth", "product_revenue_rank"])
 def test_results_do_not_depend_on_partitioning(spark, t, name):
-    report = report_job.REPORTS[name]
+    report = report_job.ALL_REPORTS[name]
     scattered = t.with_frames(**{attr: getattr(t, attr).repartition(13) for attr in TABLE_NAMES})
     assert sorted(_rows(report(scattered)), key=repr) == sorted(_rows(report(t)), key=repr)
 
 
-@pytest.mark.parametrize("name", sorted(report_job.REPORTS))
+@pytest.mark.parametrize("name", sorted(report_job.ALL_REPORTS))
 def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        report_job.REPORTS[name](Tables(spark, data_dir("sf0.001"))).explain(mode="formatted")
+        report_job.ALL_REPORTS[name](Tables(spark, data_dir("sf0.001"))).explain(mode="formatted")
     plan = buffer.getvalue()
     assert "Scan" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
