@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.pairs import order_review_totals
-from marketlens.plans import customers, delivery, orders, payments, products, quality, reviews, scorecards, sellers
+from marketlens.plans import (
+    customers,
+    delivery,
+    operations,
+    orders,
+    payments,
+    products,
+    quality,
+    reviews,
+    scorecards,
+    sellers,
+)
 from marketlens.sources.tables import Tables, materialize
 
 # Intermediate tables read by many reports, computed once per run and stored in the checkpoint location.
@@ -110,7 +121,14 @@ SCORECARDS = {
     "monthly_kpis": scorecards.monthly_kpis,
 }
 
-ALL_REPORTS = {**REPORTS, **SCORECARDS}
+# Operational reports on handling times, payment mix and repeat purchases.
+OPERATIONS = {
+    "seller_handling_time": operations.seller_handling_time,
+    "payment_mix_by_month": operations.payment_mix_by_month,
+    "repeat_purchase_rate_by_cohort": operations.repeat_purchase_rate_by_cohort,
+}
+
+ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}
 
 
 def run_reports(tables: Tables, output_root: str, parallelism: int = 4,

@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import customers, delivery, orders, payments, products, quality, reviews, scorecards, sellers
+from marketlens.plans import (
+    customers,
+    delivery,
+    operations,
+    orders,
+    payments,
+    products,
+    quality,
+    reviews,
+    scorecards,
+    sellers,
+)
 from marketlens.operators import integrity, prepare
 from marketlens.plans import prepare_job, report_job
 from marketlens.session import job_folder, shared_folder
@@ -447,3 +458,18 @@ def streaming_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     return monthly.streaming_revenue_by_month(spark, f"{base}/order_payments.parquet", f"{base}/shop_orders.parquet",
                                               shared_folder(spark, "streaming/revenue_by_month"))
+
+
+def seller_handling_time(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.seller_handling_time(t)
+
+
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.payment_mix_by_month(t)
+
+
+def repeat_purchase_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.repeat_purchase_rate_by_cohort(t)

@@ -226,3 +226,36 @@ def test_replacing_a_raw_table_rebuilds_derived_tables(spark):
     assert products.units_by_category(t).collect()[0]["total_sold"] == 1
     more = t.with_frames(items=frame(spark, "items", [item(1, "a"), item(2, "a")]))
     assert products.units_by_category(more).collect()[0]["total_sold"] == 2
+
+
+def test_operational_reports_on_small_cases(spark):
+    from marketlens.plans import operations
+
+    handed = dict(order(1, "2023-01-01 00:00:00"), order_approved_at=ts("2023-01-01 01:00:00"),
+                  order_delivered_carrier_date=ts("2023-01-02 01:00:00"))
+    pending = dict(order(2, "2023-01-01 00:00:00"), order_approved_at=ts("2023-01-01 01:00:00"))
+    limit_passed = dict(item(1, seller_id="s1"), shipping_limit_date=ts("2023-01-02 00:00:00"))
+    t = tables(spark, sellers=[seller("s1")], orders=[handed, pending],
+               items=[limit_passed, dict(item(1, seller_id="s1", item_no=2), shipping_limit_date=ts("2023-01-03 00:00:00")),
+                      item(2, seller_id="s1")])
+    row = operations.seller_handling_time(t).collect()[0]
+    assert (row["handled_items"], row["avg_handling_time"], row["percent_shipped_late"]) == (2, 86400.0, 50.0)
+
+    pay = [{"order_id": 1, "payment_sequential": 1, "payment_type": "card", "payment_installments": 1,
+            "payment_value": money("60.00")},
+           {"order_id": 1, "payment_sequential": 2, "payment_type": "voucher", "payment_installments": 1,
+            "payment_value": money("40.00")}]
+    mix = operations.payment_mix_by_month(tables(spark, orders=[order(1, "2023-01-01 00:00:00")], payments=pay))
+    assert [(r["payment_type"], r["share_of_revenue"]) for r in mix.collect()] == [("card", Decimal("60.00")),
+                                                                                   ("voucher", Decimal("40.00"))]
+
+    base = {"customer_city": "A", "customer_postal_code": "1", "customer_country": "C", "customer_country_code": "C"}
+    buyers = tables(spark,
+                    orders=[order(1, "2023-01-05 00:00:00"), order(2, "2023-03-05 00:00:00"),
+                            order(3, "2023-01-20 00:00:00")],
+                    customers=[dict(base, customer_trx_id=1001, subscriber_id=7),
+                               dict(base, customer_trx_id=1002, subscriber_id=7),
+                               dict(base, customer_trx_id=1003, subscriber_id=8)])
+    cohort = operations.repeat_purchase_rate_by_cohort(buyers).collect()
+    assert [(r["cohort_month"], r["subscribers"], r["repeat_subscribers"], r["repeat_rate"]) for r in cohort] == [
+        (d("2023-01-01"), 2, 1, Decimal("50.00"))]

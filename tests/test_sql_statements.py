@@ -9,7 +9,18 @@ from __future__ import annotations
 import pytest
 
 from marketlens.operators import integrity, prepare
-from marketlens.plans import customers, delivery, orders, payments, products, quality, reviews, scorecards, sellers
+from marketlens.plans import (
+    customers,
+    delivery,
+    operations,
+    orders,
+    payments,
+    products,
+    quality,
+    reviews,
+    scorecards,
+    sellers,
+)
 from marketlens.sources.tables import Tables
 from tests.compare import duckdb_rows, rows_equal
 from tests.conftest import data_dir
@@ -110,6 +121,10 @@ CASES = [
     ("seller_scorecard", scorecards.seller_scorecard, scorecards.SELLER_SCORECARD_SQL, False),
     ("category_scorecard", scorecards.category_scorecard, scorecards.CATEGORY_SCORECARD_SQL, False),
     ("monthly_kpis", scorecards.monthly_kpis, scorecards.MONTHLY_KPIS_SQL, True),
+    ("seller_handling_time", operations.seller_handling_time, operations.SELLER_HANDLING_TIME_SQL, True),
+    ("payment_mix_by_month", operations.payment_mix_by_month, operations.PAYMENT_MIX_BY_MONTH_SQL, True),
+    ("repeat_purchase_rate_by_cohort", operations.repeat_purchase_rate_by_cohort,
+     operations.REPEAT_PURCHASE_RATE_BY_COHORT_SQL, True),
 ]
 
 
