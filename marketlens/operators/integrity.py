@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
@@ -98,16 +98,43 @@ def _table(t: Tables, name: str) -> DataFrame:
     }[name]()
 
 
-def rule_offenders(t: Tables, rule: KeyRule) -> DataFrame:
+class _KeyCounts:
+    """Row counts per key of (table, columns), built once and shared by every rule that needs them.
+
+    A primary-key rule, a unique rule and the parent side of several foreign-key rules often group the same table
+    by the same columns; sharing one aggregation lets Spark compute and shuffle it once.
+    """
+
+    def __init__(self, t: Tables):
+        self.t = t
+        self._cache: dict[tuple, DataFrame] = {}
+
+    def __call__(self, table: str, cols: tuple[str, ...]) -> DataFrame:
+        key = (table, cols)
+        if key not in self._cache:
+            df = _table(self.t, table)
+            self._cache[key] = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+        return self._cache[key]
+
+
+def _no_null(cols) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+
+
+def rule_offenders(t: Tables, rule: KeyRule, counts: _KeyCounts | None = None) -> DataFrame:
     """Offending keys of one rule as (rule, key_1, key_2, rows)."""
-    df = _table(t, rule.table)
+    counts = counts or _KeyCounts(t)
     cols = list(rule.cols)
+    per_key = counts(rule.table, rule.cols)
     if rule.kind == "primary":
-        bad = check_primary_key(df, cols)
+        bad = per_key.where(~_no_null(cols) | (F.col("rows") > 1))
     elif rule.kind == "unique":
-        bad = check_unique(df, cols, "rows")
+        bad = per_key.where(_no_null(cols) & (F.col("rows") > 1))
     else:
-        bad = check_foreign_key(df, cols, _table(t, rule.parent), list(rule.parent_cols))
+        parent = (counts(rule.parent, rule.parent_cols).where(_no_null(rule.parent_cols))
+                  .select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(rule.parent_cols)]))
+        cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)])
+        bad = per_key.where(_no_null(cols)).join(parent, cond, "left_anti")
     key_2 = F.col(cols[1]).cast("string") if len(cols) > 1 else F.lit(None).cast("string")
     return bad.select(F.lit(rule.name).alias("rule"), F.col(cols[0]).cast("string").alias("key_1"),
                       key_2.alias("key_2"), F.col("rows").cast("bigint").alias("rows"))
@@ -115,13 +142,15 @@ def rule_offenders(t: Tables, rule: KeyRule) -> DataFrame:
 
 def key_violations(t: Tables) -> DataFrame:
     """Keys breaking the seven primary and unique rules, with the number of rows carrying each."""
-    parts = [rule_offenders(t, r) for r in KEY_RULES if r.kind != "foreign"]
+    counts = _KeyCounts(t)
+    parts = [rule_offenders(t, r, counts) for r in KEY_RULES if r.kind != "foreign"]
     return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_orphans(t: Tables) -> DataFrame:
     """Child keys breaking the eight foreign-key rules, with the number of child rows carrying each."""
-    parts = [rule_offenders(t, r) for r in KEY_RULES if r.kind == "foreign"]
+    counts = _KeyCounts(t)
+    parts = [rule_offenders(t, r, counts) for r in KEY_RULES if r.kind == "foreign"]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -130,7 +159,8 @@ def integrity_report(t: Tables) -> DataFrame:
     spark = t.spark
     rules = spark.createDataFrame([(r.name, r.kind, i) for i, r in enumerate(KEY_RULES)],
                                   "rule string, kind string, position int")
-    offenders = reduce(DataFrame.unionByName, [rule_offenders(t, r) for r in KEY_RULES])
+    counts = _KeyCounts(t)
+    offenders = reduce(DataFrame.unionByName, [rule_offenders(t, r, counts) for r in KEY_RULES])
     totals = offenders.groupBy("rule").agg(F.sum("rows").alias("violations"))
     return (rules.join(totals, "rule", "left")
             .select("rule", "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
