@@ -69,3 +69,13 @@ def job_folder(spark: SparkSession, purpose: str, key: str) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the whole cluster")
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{root.rstrip('/')}/marketlens/{purpose}/{digest}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's ``spark.checkpoint.dir``; only where it is unset, set ``fallback`` (for local runs)."""
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(fallback)
+    spark.conf.set("spark.checkpoint.dir", fallback)
+    return fallback

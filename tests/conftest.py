@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from marketlens.session import build_session
+from marketlens.session import build_session, ensure_checkpoint_dir
 
 
 def data_dir(name: str) -> str:
@@ -18,12 +18,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    scratch = tempfile.mkdtemp(prefix="marketlens-tests-")
-    # Tests run on one machine; a cluster names shared storage in spark.checkpoint.dir instead.
-    extra["spark.checkpoint.dir"] = os.path.join(scratch, "checkpoints")
-    session = build_session("marketlens-tests", master="local[8]", shuffle_partitions=8, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", extra["spark.checkpoint.dir"])
+    session = build_session("marketlens-tests", master="local[8]", shuffle_partitions=8)
+    # Tests run on one machine: only where the session names no shared checkpoint folder, use a local one.
+    ensure_checkpoint_dir(session, os.path.join(tempfile.mkdtemp(prefix="marketlens-tests-"), "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
