@@ -140,3 +140,22 @@ def test_csv_import_round_trip(spark):
     back = load_csv(spark, path, "order_reviews")
     assert back.exceptAll(src.reviews).count() == 0
     assert src.reviews.exceptAll(back).count() == 0
+
+
+def test_order_stream_counts_a_row_arriving_ninety_days_late(spark):
+    from tests.tables import order
+    from tests.tables import tables as make_tables
+
+    work = _scratch()
+    inbox = os.path.join(work, "inbox")
+    cp, out = os.path.join(work, "cp"), os.path.join(work, "out")
+    first = make_tables(spark, orders=[order(1, "2023-06-30 12:00:00"), order(2, "2023-07-31 12:00:00")]).orders
+    late = make_tables(spark, orders=[order(3, "2023-05-02 12:00:00")]).orders
+    first.coalesce(1).write.parquet(os.path.join(work, "a"))
+    late.coalesce(1).write.parquet(os.path.join(work, "b"))
+    _move_files(os.path.join(work, "a"), inbox)
+    monthly.orders_by_month_stream(spark, inbox, cp, out, files_per_batch=1)
+    _move_files(os.path.join(work, "b"), inbox)
+    monthly.orders_by_month_stream(spark, inbox, cp, out, files_per_batch=1)
+    got = [(r["month"].isoformat(), r["orders"]) for r in monthly.orders_by_month_result(spark, out).collect()]
+    assert got == [("2023-05-01", 1), ("2023-06-01", 1), ("2023-07-01", 1)]
