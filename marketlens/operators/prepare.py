@@ -25,8 +25,14 @@ def fix_decimal_commas(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def cast_numeric(df: DataFrame, cols: list[str], dtype=COORDINATE) -> DataFrame:
-    """Read the given text columns as exact numbers. Under ANSI mode a value that is not a number fails the job."""
-    return df.withColumns({c: F.col(c).cast(dtype) for c in cols})
+    """Read the given text columns as exact numbers; a value that is not a number fails the job, whatever the
+    session's ANSI setting. NULL stays NULL."""
+    def parse(c: str):
+        parsed = F.col(c).try_cast(dtype)
+        bad = F.col(c).isNotNull() & parsed.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit(f"{c} is not a number: "), F.col(c)))).otherwise(parsed)
+
+    return df.withColumns({c: parse(c) for c in cols})
 
 
 def drop_empty_rows(df: DataFrame, cols: list[str]) -> DataFrame:
