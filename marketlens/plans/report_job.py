@@ -121,11 +121,14 @@ SCORECARDS = {
     "monthly_kpis": scorecards.monthly_kpis,
 }
 
-# Operational reports on handling times, payment mix and repeat purchases.
+# Operational reports on handling times, payment mix, repeat purchases, review answers, delivery estimates and freight.
 OPERATIONS = {
     "seller_handling_time": operations.seller_handling_time,
     "payment_mix_by_month": operations.payment_mix_by_month,
     "repeat_purchase_rate_by_cohort": operations.repeat_purchase_rate_by_cohort,
+    "review_answer_lag_by_seller": operations.review_answer_lag_by_seller,
+    "delivery_estimate_accuracy_by_month": operations.delivery_estimate_accuracy_by_month,
+    "freight_ratio_by_category": operations.freight_ratio_by_category,
 }
 
 ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}

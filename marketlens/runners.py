@@ -473,3 +473,18 @@ def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
 def repeat_purchase_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return operations.repeat_purchase_rate_by_cohort(t)
+
+
+def review_answer_lag_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.review_answer_lag_by_seller(t)
+
+
+def delivery_estimate_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.delivery_estimate_accuracy_by_month(t)
+
+
+def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.freight_ratio_by_category(t)

@@ -259,3 +259,55 @@ def test_operational_reports_on_small_cases(spark):
     cohort = operations.repeat_purchase_rate_by_cohort(buyers).collect()
     assert [(r["cohort_month"], r["subscribers"], r["repeat_subscribers"], r["repeat_rate"]) for r in cohort] == [
         (d("2023-01-01"), 2, 1, Decimal("50.00"))]
+
+
+def test_review_answer_lag_counts_review_item_pairs(spark):
+    from marketlens.plans import operations
+
+    def answered(review_id, order_id, created, answered_at):
+        return dict(review(review_id, order_id, 5, created=created), review_answer_timestamp=ts(answered_at))
+
+    unanswered = dict(review(2, 1, 3), review_answer_timestamp=None)
+    t = tables(spark, sellers=[seller("s1"), seller("s2")],
+               orders=[order(1, "2023-01-01 00:00:00"), order(2, "2023-01-01 00:00:00"),
+                       order(3, "2023-01-01 00:00:00")],
+               items=[item(1, seller_id="s1"), item(1, seller_id="s1", item_no=2), item(1, seller_id="s2", item_no=3),
+                      item(1, seller_id="unlisted", item_no=4), item(3, seller_id="s1")],
+               reviews=[answered(1, 1, "2023-02-01 00:00:00", "2023-02-02 00:00:00"), unanswered,
+                        answered(3, 2, "2023-02-01 00:00:00", "2023-02-11 00:00:00"),
+                        answered(4, 3, "2023-02-01 00:00:00", "2023-02-03 00:00:00")])
+    got = [(r["seller_id"], r["answered_pairs"], r["avg_answer_lag"])
+           for r in operations.review_answer_lag_by_seller(t).collect()]
+    assert got == [("s1", 3, 115200.0), ("s2", 1, 86400.0)]
+
+
+def test_delivery_estimate_accuracy_weighs_each_delivered_order_once(spark):
+    from marketlens.plans import operations
+
+    t = tables(spark, orders=[
+        order(1, "2023-01-02 00:00:00", arrived="2023-01-10 00:00:00", due="2023-01-12 00:00:00"),
+        order(2, "2023-01-03 00:00:00", arrived="2023-01-15 00:00:00", due="2023-01-14 00:00:00"),
+        order(3, "2023-01-04 00:00:00"),
+        order(4, "2023-01-05 00:00:00", status="shipped", arrived="2023-03-01 00:00:00", due="2023-01-06 00:00:00"),
+        order(5, "2023-02-01 00:00:00", arrived="2023-02-05 00:00:00", due="2023-02-06 00:00:00")])
+    got = [(r["month"], r["delivered_orders"], r["avg_estimate_margin"], r["max_lateness"], r["late_percent"])
+           for r in operations.delivery_estimate_accuracy_by_month(t).collect()]
+    assert got == [(d("2023-01-01"), 2, 43200.0, 86400.0, Decimal("50.00")),
+                   (d("2023-02-01"), 1, 86400.0, -86400.0, Decimal("0.00"))]
+
+
+def test_freight_share_by_category_with_free_goods_and_unknown_products(spark):
+    from marketlens.plans import operations
+
+    t = tables(spark,
+               products=[{"product_id": "a", "product_category_name": "c1"},
+                         {"product_id": "b", "product_category_name": "c2"},
+                         {"product_id": "n", "product_category_name": None}],
+               items=[item(1, "a", price="10.00", freight="1.00"), item(2, "a", price="30.00", freight="4.00"),
+                      item(3, "b", price="0.00", freight="2.00"), item(4, "n", price="20.00", freight="5.00"),
+                      item(5, "not-listed", price="99.00", freight="99.00")])
+    got = [(r["product_category_name"], r["items"], r["price_total"], r["freight_total"],
+            r["freight_percent_of_price"]) for r in operations.freight_ratio_by_category(t).collect()]
+    assert got == [(None, 1, Decimal("20.00"), Decimal("5.00"), Decimal("25.00")),
+                   ("c1", 2, Decimal("40.00"), Decimal("5.00"), Decimal("12.50")),
+                   ("c2", 1, Decimal("0.00"), Decimal("2.00"), None)]

@@ -125,6 +125,12 @@ CASES = [
     ("payment_mix_by_month", operations.payment_mix_by_month, operations.PAYMENT_MIX_BY_MONTH_SQL, True),
     ("repeat_purchase_rate_by_cohort", operations.repeat_purchase_rate_by_cohort,
      operations.REPEAT_PURCHASE_RATE_BY_COHORT_SQL, True),
+    ("review_answer_lag_by_seller", operations.review_answer_lag_by_seller,
+     operations.REVIEW_ANSWER_LAG_BY_SELLER_SQL, True),
+    ("delivery_estimate_accuracy_by_month", operations.delivery_estimate_accuracy_by_month,
+     operations.DELIVERY_ESTIMATE_ACCURACY_BY_MONTH_SQL, True),
+    ("freight_ratio_by_category", operations.freight_ratio_by_category,
+     operations.FREIGHT_RATIO_BY_CATEGORY_SQL, True),
 ]
 
 
