@@ -7,7 +7,7 @@
    files.
 3. Check the fifteen key rules in one pass. A violated primary or unique rule stops the job before anything is
    written; foreign-key orphans are only reported.
-4. Write nine tables under the output folder, replacing earlier output: ``geolocations_clean``,
+4. Write nine tables under the output folder, which must not exist yet: ``geolocations_clean``,
    ``customer_list_clean``, ``key_report`` and the six other raw tables unchanged.
 """
 

@@ -136,8 +136,8 @@ ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}
 
 def run_reports(tables: Tables, output_root: str, parallelism: int = 4,
                 reports: dict | None = None) -> DataFrame:
-    """Write every business report (or the given ``reports``) to ``output_root/<report>``, replacing earlier
-    results. Returns one row per report: its name and the number of rows it returned.
+    """Write every business report (or the given ``reports``) to ``output_root/<report>``; the folder must not
+    exist yet. Returns one row per report: its name and the number of rows it returned.
     """
     reports = REPORTS if reports is None else reports
     shared = tables.with_frames(**{name: build(tables).checkpoint(eager=True) for name, build in SHARED.items()})

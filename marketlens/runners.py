@@ -22,7 +22,7 @@ from marketlens.plans import (
 )
 from marketlens.operators import integrity, prepare
 from marketlens.plans import prepare_job, report_job
-from marketlens.session import job_folder, shared_folder
+from marketlens.session import shared_folder
 from marketlens.sources.tables import Tables
 from marketlens.streaming import monthly
 
@@ -438,13 +438,13 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_marketplace(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared tables of ``root`` written to a stable folder under the shared checkpoint location."""
-    return prepare_job.prepare_marketplace(spark, root, job_folder(spark, "prepared", root))
+    """Prepared tables of ``root`` written to a new folder under the shared checkpoint location."""
+    return prepare_job.prepare_marketplace(spark, root, shared_folder(spark, "prepared"))
 
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Every report over the tables of ``root``, written to a stable folder under the shared checkpoint location."""
-    return report_job.run_reports(open_tables(spark, root), job_folder(spark, "reports", root))
+    """Every report over the tables of ``root``, written to a new folder under the shared checkpoint location."""
+    return report_job.run_reports(open_tables(spark, root), shared_folder(spark, "reports"))
 
 
 def streaming_orders_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ cluster session only needs the same SQL settings, which ``apply_settings`` sets.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,16 +60,6 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/marketlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def job_folder(spark: SparkSession, purpose: str, key: str) -> str:
-    """A stable folder under the shared checkpoint location for ``purpose`` and ``key`` (for example an input
-    folder), so that a rerun of the same job on the same input replaces its earlier output."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the whole cluster")
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return f"{root.rstrip('/')}/marketlens/{purpose}/{digest}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's ``spark.checkpoint.dir``; only where it is unset, set ``fallback`` (for local runs)."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -56,8 +56,11 @@ def load_csv(spark: SparkSession, path: str, table: str, sep: str = ",",
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path``, replacing earlier output, and return the stored table read back."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write ``df`` as a new table at ``path`` and return the stored table read back.
+
+    Like creating a table from a query, the write fails if ``path`` already exists; earlier output is never
+    replaced or removed."""
+    df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 

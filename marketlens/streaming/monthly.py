@@ -1,9 +1,11 @@
 """Monthly order counts and payment revenue kept current while rows arrive as a stream.
 
-Both queries write through ``foreachBatch`` into one folder per micro-batch id, overwriting that folder when a batch
-is replayed after a failure. Together with the offsets and state kept in the checkpoint folder this makes the
-output exactly-once: a stop and a restart from saved progress neither loses nor double-counts a row. The current
-result is read back from those folders as an ordinary DataFrame.
+Both queries write through ``foreachBatch``. Every attempt at a micro-batch writes its rows to a new folder
+``batch_id=<id>/attempt=<unique>`` and, once that write has succeeded, a one-row commit record under ``_commits``.
+A batch replayed after a failure covers the same offsets and state version, so it writes the same rows again to a
+new attempt folder; the readers keep exactly one committed attempt per batch and ignore attempts that never
+committed. Together with the offsets and state kept in the checkpoint folder this makes the result exactly-once (a
+stop and a restart from saved progress neither loses nor double-counts a row) without ever removing output.
 
 ``orders_by_month_stream`` is a stateful aggregation in update mode. Its state is one row per month; the watermark
 lets Spark drop the state of months that can no longer receive rows, while any row arriving up to ``lateness_days``
@@ -18,6 +20,7 @@ spread over the shuffle partitions (a RocksDB state store keeps it on local disk
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +45,29 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
 
 
 def _batch_writer(output_dir: str, aggregate=None):
+    base = output_dir.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = aggregate(batch) if aggregate else batch
-        rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+        # The "a" prefix keeps the attempt a string when partition values are inferred on read.
+        folder = f"batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{base}/{folder}")
+        commit = batch.sparkSession.createDataFrame([(True,)], "committed boolean")
+        commit.write.mode("errorifexists").parquet(f"{base}/_commits/{folder}")
     return write
 
 
+def committed_batches(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows written by a stream's batches, one committed attempt per batch, with their ``batch_id``.
+
+    Spark skips folders starting with ``_`` when it lists ``output_dir``, so the commit records never mix with the
+    rows. The commit records hold one row per attempt, so choosing the attempt costs a small aggregation."""
+    base = output_dir.rstrip("/")
+    chosen = (spark.read.parquet(f"{base}/_commits").groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
+    rows = spark.read.parquet(base)
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _run(query_builder, checkpoint_dir: str, until_done: bool):
     writer = query_builder.option("checkpointLocation", checkpoint_dir)
     if until_done:
@@ -74,7 +94,7 @@ def orders_by_month_stream(spark: SparkSession, orders_path: str, checkpoint_dir
 
 def orders_by_month_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current monthly order counts: for each month, the count from the latest batch that updated it."""
-    batches = spark.read.parquet(output_dir)
+    batches = committed_batches(spark, output_dir)
     latest = batches.groupBy("month_start").agg(F.max_by("orders", "batch_id").alias("orders"))
     return (latest.select(F.to_date("month_start").alias("month"), F.col("orders").cast("bigint").alias("orders"))
             .orderBy("month"))
@@ -98,7 +118,7 @@ def revenue_by_month_stream(spark: SparkSession, payments_path: str, orders_path
 
 def revenue_by_month_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current monthly revenue: the sum of every batch's matched payments per month."""
-    batches = spark.read.parquet(output_dir)
+    batches = committed_batches(spark, output_dir)
     return (batches.groupBy("month").agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
             .orderBy("month"))
 

@@ -26,8 +26,11 @@ def test_prepare_writes_nine_tables_and_reruns_the_same(spark):
     src = data_dir("sf0.001")
     out = os.path.join(_scratch(), "prepared")
     first = {r["table_name"]: r["row_count"] for r in prepare_marketplace(spark, src, out).collect()}
-    again = {r["table_name"]: r["row_count"] for r in prepare_marketplace(spark, src, out).collect()}
+    again = {r["table_name"]: r["row_count"]
+             for r in prepare_marketplace(spark, src, os.path.join(_scratch(), "prepared")).collect()}
     assert first == again
+    with pytest.raises(Exception):
+        prepare_marketplace(spark, src, out).collect()
     raw = Tables(spark, src)
     assert first["shop_orders"] == raw.orders.count()
     assert first["order_items"] == raw.items.count()
@@ -130,6 +133,26 @@ def test_revenue_stream_matches_payments_to_orders_arriving_later(spark):
     assert got == want
 
 
+def test_replayed_and_uncommitted_stream_batches_count_once(spark):
+    out = os.path.join(_scratch(), "out")
+    month = spark.createDataFrame([("2023-01-01 00:00:00",)], "t string").select(
+        F.to_timestamp("t").alias("month_start"), F.lit(5).cast("bigint").alias("orders"))
+    write = monthly._batch_writer(out)
+    write(month, 0)
+    write(month, 0)
+    # An attempt whose commit record was never written, as after a failure between the two writes.
+    month.withColumn("orders", F.lit(99).cast("bigint")).write.parquet(f"{out}/batch_id=0/attempt=aunfinished")
+    assert [tuple(r) for r in monthly.orders_by_month_result(spark, out).collect()][0][1] == 5
+    revenue = spark.createDataFrame([("2023-01-01", "2.50")], "m string, v string").select(
+        F.to_date("m").alias("month"), F.col("v").cast("decimal(12,2)").alias("revenue"))
+    pay_out = os.path.join(_scratch(), "pay_out")
+    pay_write = monthly._batch_writer(pay_out)
+    pay_write(revenue, 0)
+    pay_write(revenue, 0)
+    pay_write(revenue, 1)
+    assert str(monthly.revenue_by_month_result(spark, pay_out).collect()[0]["revenue"]) == "5.00"
+
+
 def test_csv_import_round_trip(spark):
     work = _scratch()
     src = Tables(spark, data_dir("odd"))
