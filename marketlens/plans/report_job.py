@@ -134,13 +134,12 @@ OPERATIONS = {
 ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}
 
 
-def run_reports(tables: Tables, output_root: str, parallelism: int = 4,
+def run_reports(tables: Tables, output_root: str, parallelism: int = 8,
                 reports: dict | None = None) -> DataFrame:
     """Write every business report (or the given ``reports``) to ``output_root/<report>``; the folder must not
     exist yet. Returns one row per report: its name and the number of rows it returned.
     """
     reports = REPORTS if reports is None else reports
-    shared = tables.with_frames(**{name: build(tables).checkpoint(eager=True) for name, build in SHARED.items()})
     out = output_root.rstrip("/")
 
     def store(name: str) -> DataFrame:
@@ -148,6 +147,9 @@ def run_reports(tables: Tables, output_root: str, parallelism: int = 4,
         return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        # The shared intermediates are independent of each other; each is stored once, concurrently.
+        stored = pool.map(lambda build: build(tables).checkpoint(eager=True), SHARED.values())
+        shared = tables.with_frames(**dict(zip(SHARED, stored)))
         counts = list(pool.map(store, reports))
     return reduce(DataFrame.unionByName, counts)
 
