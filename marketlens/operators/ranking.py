@@ -7,11 +7,15 @@ the shuffle, so even a group holding a third of the rows sends at most ``n`` row
 ``rank_desc`` is a global ``rank()`` that stays distributed. A plain ``rank().over(Window.orderBy(...))`` moves all
 rows into a single partition. Here the ranked values are first collapsed to one row per distinct value, cut into
 value ranges at approximate quantiles (a bounded list of boundaries), ranked inside each range, and shifted by the
-number of rows in all higher ranges.
+number of rows in all higher ranges. There are at least as many ranges as shuffle partitions, so a cluster sized for
+its data also gets ranges sized for its tasks, and each value finds its range by binary search (``Bucketizer``).
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,23 +35,29 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int = 64, rel_er
     """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly larger (NULL values rank first).
 
     Equal values share a rank and leave gaps, exactly like SQL ``rank()`` ordered by ``value`` descending with NULLs
-    first. The work is spread over ``ranges`` value ranges; their boundaries are the only data sent to the driver.
-    ``df`` is checkpointed once, since it is read both to find the boundaries and to rank.
+    first. The work is spread over at least ``ranges`` value ranges (more when ``spark.sql.shuffle.partitions`` is
+    larger); their boundaries are the only data sent to the driver. ``df`` is checkpointed once, since it is read both
+    to find the boundaries and to rank.
     """
     df = df.checkpoint(eager=True)
+    ranges = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     probabilities = [i / ranges for i in range(1, ranges)]
+    # Infinite or NaN boundaries are dropped: the outer splits already cover them, and fewer boundaries only merge
+    # neighbouring ranges.
     bounds = sorted(set(b for b in counts.where(F.col(value).isNotNull())
-                        .approxQuantile(value, probabilities, rel_error) if b is not None))
+                        .approxQuantile(value, probabilities, rel_error) if b is not None and math.isfinite(b)))
     v = F.col(value)
-    if bounds:
-        bound_array = F.array(*[F.lit(b).cast("double") for b in bounds])
-        # Number of boundaries strictly above the value: 0 for the largest values; NULLs go before everything.
-        higher = F.size(F.filter(bound_array, lambda b: b > v.cast("double")))
-        bucket = F.when(v.isNull(), F.lit(-1)).otherwise(higher)
-    else:
-        bucket = F.when(v.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    keyed = counts.withColumn("_range", bucket)
+    as_double = counts.withColumn("_as_double", v.cast("double"))
+    # Bucket i holds values in [bounds[i-1], bounds[i]), so len(bounds) - i boundaries lie strictly above the value:
+    # 0 for the largest values. The cast to double keeps the order of the values, so ranges never cross.
+    splits = [float("-inf")] + bounds + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_as_double", outputCol="_bucket",
+                          handleInvalid="keep").transform(as_double)
+    higher = (F.lit(len(bounds)) - F.col("_bucket")).cast("int")
+    # NULL values rank before everything.
+    keyed = bucketed.withColumn("_range", F.when(v.isNull(), F.lit(-1)).otherwise(higher)).drop("_as_double",
+                                                                                               "_bucket")
     per_range = keyed.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
     # One row per range: a window over it is a window over at most ``ranges + 1`` rows.
     offsets = per_range.withColumn(

@@ -69,6 +69,19 @@ def test_distributed_rank_equals_plain_window_rank(spark, t):
         assert sorted(_rows(ours.select("product_id", "r"))) == sorted(_rows(plain.select("product_id", "r")))
 
 
+def test_distributed_rank_with_odd_doubles_and_more_ranges_than_values(spark):
+    values = [float("nan"), None, float("inf"), float("-inf"), 2.5, 2.5, 0.0, -1.0, 1e300, float("nan"), None, 7.0]
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "id string, revenue double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        ours = sorted(_rows(rank_desc(df, "revenue", "r").select("id", "r")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    plain = df.withColumn("r", F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_first())).cast("bigint"))
+    assert ours == sorted(_rows(plain.select("id", "r")))
+
+
 def test_window_rewrite_of_type_means(t):
     inst = F.col("payment_installments")
     plain = t.payments.withColumn("m", F.avg(inst).over(Window.partitionBy("payment_type")))
