@@ -1,5 +1,5 @@
 """Operational reports: seller handling time, payment mix, repeat purchases by cohort, review answer lag, delivery
-estimate accuracy and freight share by category.
+estimate accuracy, freight share by category and cancellations by seller.
 
 They use columns the business reports leave aside (approval and carrier hand-over times, shipping limits) and
 follow the same plan shapes: per-order facts joined to item rows once, sums that combine map-side, and windows only
@@ -130,6 +130,26 @@ def freight_ratio_by_category(t: Tables) -> DataFrame:
                      F.col("product_category_name").asc_nulls_last()))
 
 
+# Order statuses of orders that fell through: canceled by either side, or not fulfillable.
+FALLEN_THROUGH_STATUSES = ("canceled", "unavailable")
+
+
+def cancellation_rate_by_seller(t: Tables) -> DataFrame:
+    """Per listed seller, over its item rows of known orders: the number of items, the items whose order fell through
+    (status canceled or unavailable) and their percent of all its items, to 2 places. Highest rate first.
+
+    Each item meets one row of its order, so the join never multiplies rows, and the per-seller counts combine
+    map-side before the shuffle, so a seller holding a third of the items costs one row per map task."""
+    fell = t.orders.select("order_id", F.col("order_status").isin(*FALLEN_THROUGH_STATUSES).alias("_fell"))
+    per_seller = (t.items.select("order_id", "seller_id").join(fell, "order_id")
+                  .groupBy("seller_id").agg(F.count(F.lit(1)).alias("items"),
+                                            F.count_if(F.col("_fell")).alias("canceled_items")))
+    return (known_sellers(per_seller, t)
+            .select("seller_id", "items", "canceled_items",
+                    percent("canceled_items", "items", 2).alias("cancellation_percent"))
+            .orderBy(F.col("cancellation_percent").desc_nulls_last(), F.col("seller_id").asc_nulls_last()))
+
+
 # The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 SELLER_HANDLING_TIME_SQL = f"""
@@ -198,3 +218,14 @@ SELECT product_category_name, items, price_total, freight_total,
            AS freight_percent_of_price
 FROM per_cat ORDER BY freight_percent_of_price DESC NULLS LAST, product_category_name
 """
+
+_FELL_THROUGH = "o.order_status IN ('canceled', 'unavailable')"
+
+CANCELLATION_RATE_BY_SELLER_SQL = f"""
+SELECT i.seller_id, count(*) AS items, count(*) FILTER (WHERE {_FELL_THROUGH}) AS canceled_items,
+       {sql_text.round_ratio(f"100 * count(*) FILTER (WHERE {_FELL_THROUGH})", "count(*)", 2)} AS cancellation_percent
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE i.seller_id IN (SELECT seller_id FROM sellers_list)
+GROUP BY i.seller_id
+ORDER BY cancellation_percent DESC NULLS LAST, i.seller_id
+"""

@@ -121,7 +121,8 @@ SCORECARDS = {
     "monthly_kpis": scorecards.monthly_kpis,
 }
 
-# Operational reports on handling times, payment mix, repeat purchases, review answers, delivery estimates and freight.
+# Operational reports on handling times, payment mix, repeat purchases, review answers, delivery estimates, freight
+# and cancellations.
 OPERATIONS = {
     "seller_handling_time": operations.seller_handling_time,
     "payment_mix_by_month": operations.payment_mix_by_month,
@@ -129,6 +130,7 @@ OPERATIONS = {
     "review_answer_lag_by_seller": operations.review_answer_lag_by_seller,
     "delivery_estimate_accuracy_by_month": operations.delivery_estimate_accuracy_by_month,
     "freight_ratio_by_category": operations.freight_ratio_by_category,
+    "cancellation_rate_by_seller": operations.cancellation_rate_by_seller,
 }
 
 ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}

@@ -488,3 +488,8 @@ def delivery_estimate_accuracy_by_month(spark: SparkSession, root: str) -> DataF
 def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return operations.freight_ratio_by_category(t)
+
+
+def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return operations.cancellation_rate_by_seller(t)

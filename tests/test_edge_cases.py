@@ -311,3 +311,18 @@ def test_freight_share_by_category_with_free_goods_and_unknown_products(spark):
     assert got == [(None, 1, Decimal("20.00"), Decimal("5.00"), Decimal("25.00")),
                    ("c1", 2, Decimal("40.00"), Decimal("5.00"), Decimal("12.50")),
                    ("c2", 1, Decimal("0.00"), Decimal("2.00"), None)]
+
+
+def test_cancellation_rate_counts_items_of_fallen_through_orders(spark):
+    from marketlens.plans import operations
+
+    t = tables(spark, sellers=[seller("s1"), seller("s2")],
+               orders=[order(1, "2023-01-01 00:00:00"), order(2, "2023-01-01 00:00:00", status="canceled"),
+                       order(3, "2023-01-01 00:00:00", status="unavailable"),
+                       dict(order(4, "2023-01-01 00:00:00"), order_status=None)],
+               items=[item(1, seller_id="s1"), item(2, seller_id="s1"), item(2, seller_id="s1", item_no=2),
+                      item(3, seller_id="s2"), item(4, seller_id="s2"), item(9, seller_id="s2"),
+                      item(2, seller_id="unlisted")])
+    got = [(r["seller_id"], r["items"], r["canceled_items"], r["cancellation_percent"])
+           for r in operations.cancellation_rate_by_seller(t).collect()]
+    assert got == [("s1", 3, 2, Decimal("66.67")), ("s2", 2, 1, Decimal("50.00"))]

@@ -131,6 +131,8 @@ CASES = [
      operations.DELIVERY_ESTIMATE_ACCURACY_BY_MONTH_SQL, True),
     ("freight_ratio_by_category", operations.freight_ratio_by_category,
      operations.FREIGHT_RATIO_BY_CATEGORY_SQL, True),
+    ("cancellation_rate_by_seller", operations.cancellation_rate_by_seller,
+     operations.CANCELLATION_RATE_BY_SELLER_SQL, True),
 ]
 
 
