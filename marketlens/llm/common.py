@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 import marketlens
 
+#: The columns of a table of documents.
+DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table ``root/<name>.parquet``."""
@@ -24,7 +27,8 @@ def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str) -
     """
     names = df.sparkSession.createDataFrame([], schema).schema.names
     types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
-             "boolean": pa.bool_(), "array<double>": pa.list_(pa.float64()), "binary": pa.binary()}
+             "boolean": pa.bool_(), "array<double>": pa.list_(pa.float64()), "array<bigint>": pa.list_(pa.int64()),
+              "binary": pa.binary()}
     kinds = [types[kind] for _, kind in df.sparkSession.createDataFrame([], schema).dtypes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

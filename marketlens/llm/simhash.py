@@ -105,17 +105,19 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``print`` (signed 64-bit) and ``component_id``, the smallest key reachable over links, for every row.
+    """``key``, ``digest`` (a hash of the text), ``print`` (signed 64-bit) and ``component_id``, the smallest key
+    reachable over links, for every row.
 
     Null and empty texts have fingerprint 0 and are linked like any other; null keys never name a component unless
     all its keys are null.
     """
-    def rows(ids, texts):
-        for i, value in zip(ids, texts):
+    def rows(ids, texts, digests):
+        for i, value, digest in zip(ids, texts, digests):
             bits = fingerprint(value, words)
-            yield i, bits - (1 << 64) if bits >> 63 else bits
+            yield i, digest, bits - (1 << 64) if bits >> 63 else bits
 
-    marked = map_rows(docs.select(key, text), rows, f"{key} bigint, print bigint").checkpoint()
+    marked = map_rows(docs.select(key, text, F.xxhash64(text)), rows,
+                      f"{key} bigint, digest bigint, print bigint").checkpoint()
     prints = marked.groupBy("print").agg(F.min(key).alias("first")).checkpoint()
     parts = connected_components(link_fingerprints(prints))
     joined = prints.join(parts, prints["print"] == parts["node"], "left").select(
@@ -131,6 +133,9 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One row of ``docs`` for each duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each duplicate group: the one with the smallest id, and of those with the smallest hash
+    of the text. Rows that repeat it exactly go too."""
+    row = F.struct("doc_id", "digest")
+    kept = near_duplicates(docs).groupBy("component_id").agg(F.min(row).alias("kept")).select("kept")
+    marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    return marked.dropDuplicates(["_row"]).join(kept, F.col("_row") == F.col("kept"), "left_semi").select(docs.columns)

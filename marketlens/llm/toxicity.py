@@ -14,17 +14,22 @@ rows that the models did not count turns it into a probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import fold, map_rows, read_table
+from marketlens.llm.common import DOCUMENT, fold, map_rows, read_table
 from marketlens.llm.logistic import fit_logistic
 
 ORDER = 5
 DISCOUNT = 0.75
+CLASS_DISCOUNT = 2.0  # in the class models: a sequence seen once or twice is no evidence by itself
 CELL_BITS = 21
-TOP_WORDS = 3
+TOP_WORDS = 8
+THRESHOLD = 0.3  # from this score on, a document is toxic
+STRONG = 4.0  # a word's log ratio that counts as strong evidence
 
 
 def _codes(text: str | None) -> np.ndarray:
@@ -85,16 +90,16 @@ def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") ->
     known = grams.withColumn("context", F.expr(f"substr(gram, 1, {ORDER - 1})"))
     for name in ("toxic", "ordinary"):
         known = (known.withColumn(f"{name}_total", F.sum(name).over(context))
-                 .withColumn(f"{name}_kinds", F.sum(F.signum(name)).over(context)))
+                 .withColumn(f"{name}_freed", F.sum(F.least(name, F.lit(CLASS_DISCOUNT))).over(context)))
     known = known.join(_shared_model(grams).withColumnRenamed("gram", "shorter"),
                        F.expr("substr(gram, 2)") == F.col("shorter"))
 
     def freed(name: str):
-        share = DISCOUNT * F.col(f"{name}_kinds") / F.col(f"{name}_total")
+        share = F.col(f"{name}_freed") / F.col(f"{name}_total")
         return F.when(F.col(f"{name}_total") > 0, share).otherwise(F.lit(1.0))
 
     def likelihood(name: str):
-        own = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.greatest(f"{name}_total", F.lit(1))
+        own = F.greatest(F.col(name) - CLASS_DISCOUNT, F.lit(0.0)) / F.greatest(f"{name}_total", F.lit(1))
         return own + freed(name) * F.col("p")
 
     ratios = known.select(
@@ -118,60 +123,65 @@ def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") ->
 
 
 def evidence(table: np.ndarray, text: str | None) -> list[float]:
-    """The text's log ratio per character, and the log ratios of its TOP_WORDS most toxic words (zeros if fewer)."""
+    """The text's log ratio per character, its length in words, the share of strongly toxic words, and the log ratios
+    of its TOP_WORDS most toxic words (zeros if fewer). Length and share are damped, so long texts compare with short
+    ones."""
     codes = _codes(text)
     if len(codes) <= ORDER:
-        return [0.0] * (1 + TOP_WORDS)
+        return [0.0] * (3 + TOP_WORDS)
     ratio = table[0][_cells(codes, ORDER)]
     unseen = np.flatnonzero(np.isnan(ratio))
     ratio[unseen] = table[1][_cells(codes[:-1], ORDER - 1)[unseen]]
     starts = np.flatnonzero(codes[ORDER - 2:-2] == 32)
     words = np.add.reduceat(ratio.astype(np.float64), starts)
     best = np.sort(words)[::-1][:TOP_WORDS].tolist()
-    return [float(ratio.mean()), *best, *[0.0] * (TOP_WORDS - len(best))]
+    strong = float((words > STRONG).sum() / np.sqrt(len(words)))
+    return [float(ratio.mean()), float(np.log1p(len(words))), strong, *best, *[0.0] * (TOP_WORDS - len(best))]
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, held: DataFrame, threshold: float = 0.3,
-                   sample: int = 20_000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
-    """``key``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``, whole texts.
+def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = 20_000, key: str = "doc_id",
+                    text: str = "text", label: str = "toxic") -> Callable[[str | None], float]:
+    """A function from a whole text to its toxicity, 0 to 1, that tasks can call.
 
     The models count all of ``labelled``. The curve is fitted on up to ``sample`` rows of ``held``, which should be
     other labelled rows. Null and empty texts carry no evidence and get the curve's value for none.
     """
-    spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(fit_models(labelled, text, label))
-    features = "array<double>"
+    table = labelled.sparkSession.sparkContext.broadcast(fit_models(labelled, text, label))
     points = map_rows(
-        held.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key)).limit(sample).select(text, label),
+        held.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(sample).select(text, label),
         lambda texts, labels: ((evidence(table.value, t), int(y)) for t, y in zip(texts, labels)),
-        f"x {features}, y int").toArrow().to_pydict()
-    curve = fit_logistic(np.array(points["x"], dtype=float).reshape(-1, 1 + TOP_WORDS), np.array(points["y"], dtype=float))
-
-    def rows(keys, texts):
-        for k, value in zip(keys, texts):
-            score = float(curve(np.array([evidence(table.value, value)]))[0])
-            yield k, score, int(score >= threshold)
+        "x array<double>, y int").toArrow().to_pydict()
+    curve = fit_logistic(np.array(points["x"], dtype=float).reshape(-1, 3 + TOP_WORDS), np.array(points["y"], dtype=float))
+    return lambda value: float(curve(np.array([evidence(table.value, value)]))[0])
 
-    return map_rows(docs.select(key, text), rows, f"{key} bigint, score double, predicted int")
 
-
-def _labelled(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def _document_scorer(spark: SparkSession, root: str) -> Callable[[str | None], float]:
+    """The scorer learnt from the stored documents and labels, without the labels of one fold in four."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    return docs.select("doc_id", "text").join(labels, "doc_id").withColumn("fold", fold("doc_id", 4))
-
-
-def _scored(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    labelled = _labelled(spark, read_table(spark, root, "documents"), root)
-    return score_toxicity(docs, labelled.where("fold in (0, 1)"), labelled.where("fold = 3"))
+    labelled = read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+    labelled = labelled.withColumn("fold", fold("doc_id", 4))
+    return toxicity_scorer(labelled.where("fold in (0, 1)"), labelled.where("fold = 3"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document. Labels of one fold in four are held out and never learnt from."""
-    docs = read_table(spark, root, "documents")
-    return _scored(spark, docs, root).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
+    score = _document_scorer(spark, root)
+
+    def rows(keys, texts):
+        for key, text in zip(keys, texts):
+            found = score(text)
+            yield key, found, int(found >= THRESHOLD)
+
+    scored = map_rows(read_table(spark, root, "documents").select("doc_id", "text"), rows,
+                      "doc_id bigint, score double, predicted int")
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without the rows predicted toxic; a row stays if any row with its id is not toxic."""
-    toxic = _scored(spark, docs, root).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the toxic ones."""
+    score = _document_scorer(spark, root)
+
+    def rows(*columns):
+        return (row for row in zip(*columns) if score(row[1]) < THRESHOLD)
+
+    return map_rows(docs.select("doc_id", "text", "lang", "source", "n_chars"), rows, DOCUMENT)
