@@ -13,6 +13,7 @@ import marketlens
 
 #: The columns of a table of documents.
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read_table
+from marketlens.llm.common import DOCUMENT_COLUMNS, read_table
 
 LEADING = 2
 SEGMENTS = 3
@@ -85,4 +85,5 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without recurring lines, and ``n_chars`` counted anew."""
-    return drop_recurring(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    left = drop_recurring(docs.select(*DOCUMENT_COLUMNS))
+    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)

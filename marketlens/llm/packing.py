@@ -81,14 +81,15 @@ def cut_stock(counts: np.ndarray, size: int, rounds: int = 400) -> list[Pattern]
         return []
     row, need = {int(n): i for i, n in enumerate(lengths)}, counts[lengths].astype(float)
     basis = np.diag((size // lengths).astype(float))
+    inverse = np.diag(1 / basis.diagonal())
     for i, n in enumerate(lengths.tolist()):  # pairs that fill a sequence replace the rarer length's own pattern
         j = row.get(size - n, i)
         if j > i:
             rare, common = (i, j) if need[i] <= need[j] else (j, i)
             basis[:, rare] = 0
             basis[[rare, common], rare] = 1
-    inverse = np.linalg.inv(basis)
-    copies = inverse @ need
+            inverse[[rare, common], rare] = 1, -inverse[common, common]
+    copies = (inverse * need).sum(axis=1)
     prices = np.full(size, -np.inf)
     for _ in range(rounds):
         prices[lengths] = inverse.sum(axis=0)
@@ -96,7 +97,7 @@ def cut_stock(counts: np.ndarray, size: int, rounds: int = 400) -> list[Pattern]
         if value <= 1 + 1e-7:
             break
         column = uses[lengths].astype(float)
-        change = inverse @ column
+        change = (inverse * column).sum(axis=1)
         ratio = np.full(len(change), np.inf)
         np.divide(copies, change, out=ratio, where=change > 1e-9)
         out = int(ratio.argmin())

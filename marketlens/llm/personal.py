@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm.common import DOCUMENT, map_rows, read_table
+from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, map_rows, read_table
 
 
 class Span(NamedTuple):
@@ -151,4 +151,4 @@ def mask_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
             masked = mask_personal(text)
             yield key, masked, lang, source, None if masked is None else len(masked)
 
-    return map_rows(docs.select("doc_id", "text", "lang", "source", "n_chars"), rows, DOCUMENT)
+    return map_rows(docs.select(*DOCUMENT_COLUMNS), rows, DOCUMENT)

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_rows, read_table
+from marketlens.llm.common import DOCUMENT_COLUMNS, map_rows, read_table
 from marketlens.llm.components import connected_components
 
 # First bit and width of the three segments.
@@ -135,6 +135,7 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of ``docs`` for each duplicate group: the one with the smallest id, and of those with the smallest hash
     of the text. Rows that repeat it exactly go too."""
+    docs = docs.select(*DOCUMENT_COLUMNS)
     row = F.struct("doc_id", "digest")
     kept = near_duplicates(docs).groupBy("component_id").agg(F.min(row).alias("kept")).select("kept")
     marked = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("digest")))

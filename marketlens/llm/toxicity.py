@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import DOCUMENT, fold, map_rows, read_table
+from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, fold, map_rows, read_table
 from marketlens.llm.logistic import fit_logistic
 
 ORDER = 5
@@ -184,4 +184,4 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     def rows(*columns):
         return (row for row in zip(*columns) if score(row[1]) < THRESHOLD)
 
-    return map_rows(docs.select("doc_id", "text", "lang", "source", "n_chars"), rows, DOCUMENT)
+    return map_rows(docs.select(*DOCUMENT_COLUMNS), rows, DOCUMENT)
