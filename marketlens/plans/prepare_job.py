@@ -7,8 +7,9 @@
    files.
 3. Check the fifteen key rules in one pass. A violated primary or unique rule stops the job before anything is
    written; foreign-key orphans are only reported.
-4. Write nine tables under the output folder, which must not exist yet: ``geolocations_clean``,
-   ``customer_list_clean``, ``key_report`` and the six other raw tables unchanged.
+4. Write nine tables: ``geolocations_clean``, ``customer_list_clean``, ``key_report`` and the six other raw tables
+   unchanged. Each run writes a new version under the output folder and publishes it when all tables are complete, so
+   it replaces earlier output in one step and readers never see half of it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.integrity import KEY_RULES, integrity_report
 from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
-from marketlens.sources.tables import Tables, materialize
+from marketlens.sources.tables import Tables, materialize, new_version, publish
 
 
 class KeyRuleViolation(RuntimeError):
@@ -42,7 +43,8 @@ UNCHANGED = [
 def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str, parallelism: int = 4) -> DataFrame:
     """Run the preparation job from ``source_root`` into ``output_root``.
 
-    Returns one row per written table with its name and the number of rows written.
+    Returns one row per written table with its name and the number of rows written. ``Tables.prepared`` reads the
+    latest output.
     """
     raw = Tables(spark, source_root)
     clean_geo = raw.clean_geolocations.checkpoint(eager=True)
@@ -55,7 +57,7 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
         rules = ", ".join(f"{r['rule']} ({r['violations']} rows)" for r in failed)
         raise KeyRuleViolation(f"key rules violated, nothing written: {rules}")
 
-    out = output_root.rstrip("/")
+    out = new_version(output_root)
     outputs = {"geolocations_clean": clean_geo, "customer_list_clean": clean_customers, "key_report": report}
     for attr, name in UNCHANGED:
         outputs[name] = getattr(tables, attr)
@@ -67,6 +69,7 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
     # The writes are independent jobs; running a few at once keeps the executors busy between their stages.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(store, outputs))
+    publish(spark, out)
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -28,7 +28,7 @@ from marketlens.plans import (
     scorecards,
     sellers,
 )
-from marketlens.sources.tables import Tables, materialize
+from marketlens.sources.tables import Tables, materialize, new_version, publish
 
 # Intermediate tables read by many reports, computed once per run and stored in the checkpoint location.
 SHARED = {
@@ -121,9 +121,10 @@ SCORECARDS = {
     "monthly_kpis": scorecards.monthly_kpis,
 }
 
-# Operational reports on handling times, payment mix, repeat purchases, review answers, delivery estimates, freight
+# Operational reports on lateness, handling times, payment mix, repeat purchases, review answers, delivery estimates, freight
 # and cancellations.
 OPERATIONS = {
+    "review_score_by_delivery_lateness": reviews.review_score_by_delivery_lateness,
     "seller_handling_time": operations.seller_handling_time,
     "payment_mix_by_month": operations.payment_mix_by_month,
     "repeat_purchase_rate_by_cohort": operations.repeat_purchase_rate_by_cohort,
@@ -138,11 +139,12 @@ ALL_REPORTS = {**REPORTS, **SCORECARDS, **OPERATIONS}
 
 def run_reports(tables: Tables, output_root: str, parallelism: int = 8,
                 reports: dict | None = None) -> DataFrame:
-    """Write every business report (or the given ``reports``) to ``output_root/<report>``; the folder must not
-    exist yet. Returns one row per report: its name and the number of rows it returned.
+    """Write every business report (or the given ``reports``), each to its own folder in a new version under
+    ``output_root``. The version replaces earlier results when all reports are complete; ``current_version`` names it.
+    Returns one row per report: its name and the number of rows it returned.
     """
     reports = REPORTS if reports is None else reports
-    out = output_root.rstrip("/")
+    out = new_version(output_root)
 
     def store(name: str) -> DataFrame:
         stored = materialize(reports[name](shared), f"{out}/{name}")
@@ -153,6 +155,7 @@ def run_reports(tables: Tables, output_root: str, parallelism: int = 8,
         stored = pool.map(lambda build: build(tables).checkpoint(eager=True), SHARED.values())
         shared = tables.with_frames(**dict(zip(SHARED, stored)))
         counts = list(pool.map(store, reports))
+    publish(tables.spark, out)
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -43,6 +43,20 @@ def review_score_distribution(t: Tables) -> DataFrame:
             .orderBy(F.col("review_score").asc_nulls_last()))
 
 
+def review_score_by_delivery_lateness(t: Tables) -> DataFrame:
+    """Review rows and their mean score by how many days, rounded up, delivered orders arrived after the estimate."""
+    late = F.ceil(F.expr("timestampdiff(MICROSECOND, order_estimated_delivery_date, order_delivered_customer_date)")
+                  / F.lit(86_400_000_000.0))
+    delivered = (t.orders.where(F.col("order_status") == "delivered").select("order_id", late.alias("days"))
+                 .where(F.col("days").isNotNull()))
+    lateness = (F.when(F.col("days") < 0, "early").when(F.col("days") == 0, "on time").when(F.col("days") <= 3, "1-3")
+                .when(F.col("days") <= 7, "4-7").otherwise("8+"))
+    score = F.col("review_score")
+    return (t.reviews.select("order_id", "review_score").join(delivered, "order_id")
+            .groupBy(lateness.alias("lateness"))
+            .agg(F.count(F.lit(1)).alias("reviews"), ratio_double(F.sum(score), F.count(score)).alias("mean_review_score")))
+
+
 def top_products_by_review(t: Tables, n: int = 20) -> DataFrame:
     """The ``n`` products with the best mean score of their orders' reviews, rounded to 3 places before sorting."""
     scored = product_review_sums(t).select(
@@ -145,3 +159,18 @@ SELLERS_BELOW_RATING_SQL = f"""
 SELECT * FROM (SELECT i.seller_id, {_ROUNDED_SCORE} AS avg_score FROM {_SELLER_PAIRS} GROUP BY i.seller_id) s
 WHERE avg_score < CAST(2.2 AS DECIMAL(10,3))
 """
+
+REVIEW_SCORE_BY_DELIVERY_LATENESS_SQL = """
+WITH late AS (
+  SELECT order_id, ceil(epoch_us(order_delivered_customer_date) / 86400000000.0
+                        - epoch_us(order_estimated_delivery_date) / 86400000000.0) AS days
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+)
+SELECT CASE WHEN days < 0 THEN 'early' WHEN days = 0 THEN 'on time' WHEN days <= 3 THEN '1-3'
+            WHEN days <= 7 THEN '4-7' ELSE '8+' END AS lateness,
+       count(*) AS reviews, avg(review_score) AS mean_review_score
+FROM late JOIN order_reviews USING (order_id)
+WHERE days IS NOT NULL
+GROUP BY 1
+"""

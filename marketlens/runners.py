@@ -493,3 +493,8 @@ def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return operations.cancellation_rate_by_seller(t)
+
+
+def review_score_by_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return reviews.review_score_by_delivery_lateness(t)

@@ -66,5 +66,4 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if current:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback

@@ -7,7 +7,11 @@ are built from it on demand and stay lazy, so Catalyst can prune columns and pus
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.sources import schemas
 
@@ -64,6 +68,25 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 
+def new_version(root: str) -> str:
+    """A new folder under ``root`` for the output of one run. Later runs have greater names."""
+    return f"{root.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a complete version the current one of its folder. It takes the place of earlier output, which stays on
+    disk for readers that still use it; a run that fails never publishes."""
+    root = version.rpartition("/")[0]
+    spark.createDataFrame([(version.rpartition("/")[2],)], "version string").coalesce(1).write.mode("append").parquet(
+        f"{root}/published")
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the latest published version under ``root``."""
+    root = root.rstrip("/")
+    return f"{root}/{spark.read.parquet(f'{root}/published').agg(F.max('version')).first()[0]}"
+
+
 class Tables:
     """The marketplace tables a report reads, opened lazily.
 
@@ -87,6 +110,16 @@ class Tables:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         return cls(spark, frames=frames)
 
+    @classmethod
+    def prepared(cls, spark: SparkSession, root: str, raw_root: str) -> "Tables":
+        """The current output of the preparation job under ``root``. The raw customer and location lists, which some
+        reports and key rules need besides the clean ones, are read from ``raw_root``."""
+        stored, raw = current_version(spark, root), cls(spark, raw_root)
+        return cls(spark, stored, frames={
+            "customers": raw.customers, "geolocations": raw.geolocations,
+            "clean_customers": spark.read.parquet(f"{stored}/customer_list_clean.parquet"),
+            "clean_geolocations": spark.read.parquet(f"{stored}/geolocations_clean.parquet")})
+
     def _table(self, attr: str) -> DataFrame:
         if attr not in self._frames:
             name = TABLE_NAMES[attr]

@@ -326,3 +326,17 @@ def test_cancellation_rate_counts_items_of_fallen_through_orders(spark):
     got = [(r["seller_id"], r["items"], r["canceled_items"], r["cancellation_percent"])
            for r in operations.cancellation_rate_by_seller(t).collect()]
     assert got == [("s1", 3, 2, Decimal("66.67")), ("s2", 2, 1, Decimal("50.00"))]
+
+
+def test_review_score_by_lateness_counts_days_from_the_estimate(spark):
+    from marketlens.plans.reviews import review_score_by_delivery_lateness
+    from tests.tables import order, review, tables
+
+    due = "2023-06-10 00:00:00"
+    arrivals = ["2023-06-09 00:00:00", "2023-06-09 00:00:01", due, "2023-06-10 00:00:01", "2023-06-13 00:00:00",
+                "2023-06-13 00:00:01", "2023-06-17 00:00:01", None]
+    orders = [order(i, "2023-06-01 10:00:00", arrived=at, due=due) for i, at in enumerate(arrivals)]
+    orders.append(order(8, "2023-06-01 10:00:00", status="canceled", arrived=due, due=due))
+    reviews = [review(i, i, 1 + i % 5) for i in range(9)] + [review(9, 2, 5)]
+    found = {tuple(r) for r in review_score_by_delivery_lateness(tables(spark, orders=orders, reviews=reviews)).collect()}
+    assert found == {("early", 1, 1.0), ("on time", 3, 10 / 3), ("1-3", 2, 4.5), ("4-7", 1, 1.0), ("8+", 1, 2.0)}

@@ -13,7 +13,7 @@ from marketlens.plans import payments, report_job
 from marketlens.plans.orders import orders_by_month
 from marketlens.plans.prepare_job import KeyRuleViolation, prepare_marketplace
 from marketlens.sources import schemas
-from marketlens.sources.tables import Tables, load_csv, scan_table
+from marketlens.sources.tables import Tables, current_version, load_csv, scan_table
 from marketlens.streaming import monthly
 from tests.conftest import data_dir
 
@@ -26,19 +26,26 @@ def test_prepare_writes_nine_tables_and_reruns_the_same(spark):
     src = data_dir("sf0.001")
     out = os.path.join(_scratch(), "prepared")
     first = {r["table_name"]: r["row_count"] for r in prepare_marketplace(spark, src, out).collect()}
-    again = {r["table_name"]: r["row_count"]
-             for r in prepare_marketplace(spark, src, os.path.join(_scratch(), "prepared")).collect()}
+    before = current_version(spark, out)
+    again = {r["table_name"]: r["row_count"] for r in prepare_marketplace(spark, src, out).collect()}
     assert first == again
-    with pytest.raises(Exception):
-        prepare_marketplace(spark, src, out).collect()
+    assert current_version(spark, out) > before
     raw = Tables(spark, src)
     assert first["shop_orders"] == raw.orders.count()
     assert first["order_items"] == raw.items.count()
     assert first["customer_list_clean"] == raw.clean_customers.count()
     assert first["geolocations_clean"] == raw.geolocations.na.drop(how="all").count()
     assert first["key_report"] == 15
-    stored = spark.read.parquet(os.path.join(out, "key_report.parquet"))
+    stored = spark.read.parquet(os.path.join(current_version(spark, out), "key_report.parquet"))
     assert stored.count() == 15
+    prepared = Tables.prepared(spark, out, src)
+    reports = ("customers_by_city", "customer_count", "top_sellers_by_orders")
+    some = {name: report_job.REPORTS[name] for name in reports}
+    results = os.path.join(_scratch(), "reports")
+    for _ in range(2):
+        counts = {r["report"]: r["row_count"] for r in report_job.run_reports(prepared, results, reports=some).collect()}
+        assert counts == {name: report(raw).count() for name, report in some.items()}
+    assert integrity_report(prepared).count() == 15
 
 
 def test_prepare_stops_before_writing_when_a_primary_key_fails(spark):
@@ -73,7 +80,7 @@ def test_run_reports_counts_equal_single_runs(spark):
     assert set(counts) == set(report_job.REPORTS)
     for name in ("customer_count", "seller_revenue_growth", "payments_with_type_mean", "product_revenue_rank"):
         assert counts[name] == report_job.REPORTS[name](Tables(spark, data_dir("sf0.001"))).count()
-        assert spark.read.parquet(os.path.join(out, name)).count() == counts[name]
+        assert spark.read.parquet(os.path.join(current_version(spark, out), name)).count() == counts[name]
 
 
 def _split(spark, src_table: str, folder: str, pieces: int, order_col: str | None = None) -> list[str]:
