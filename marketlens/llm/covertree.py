@@ -23,8 +23,10 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.vectors import stack, unit_vectors
 
 RADII = (1.0, 0.5, 0.25, 0.125)
+PAIRED_FROM = 2  # the level from which single pairs of nodes are followed
 SLACK = 2e-3  # more than the error of a distance taken in single precision
-MOST = 1_000_000  # node pairs compared at once
+MOST = 200_000  # node pairs visited at once
+PART = 25_000  # and compared at once, which bounds the memory of a task
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -68,6 +70,14 @@ class Tree:
                 self.below.append((nodes[order], np.cumsum(count) - count, count))
 
 
+def _cosines(a: Tree, b: Tree, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The cosine of row ``p[i]`` of ``a`` and row ``q[i]`` of ``b``, in double precision."""
+    found = np.empty(len(p))
+    for i in range(0, len(p), PART):
+        found[i:i + PART] = (a.units[p[i:i + PART]] * b.units[q[i:i + PART]]).sum(axis=1)
+    return found
+
+
 def _children(a: Tree, b: Tree, depth: int, p: np.ndarray, q: np.ndarray):
     """Every pair of a child of ``p`` and a child of ``q``, in parts of bounded size."""
     (nodes_a, start_a, count_a), (nodes_b, start_b, count_b) = a.below[depth], b.below[depth]
@@ -85,19 +95,18 @@ def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, l
     vectors."""
     limit = np.sqrt(2 - 2 * cosine)
     links_a, links_b = np.zeros(len(a.units), dtype=np.int64), np.zeros(len(b.units), dtype=np.int64)
-    joins, last = [], len(a.levels) - 1
+    joins, last = [(np.zeros(0, dtype=np.int64),) * 2], len(a.levels) - 1
 
     def visit(depth: int, p: np.ndarray, q: np.ndarray, distance: np.ndarray | None) -> None:
         if depth == last:
-            match = np.concatenate([(a.units[p[i:i + 100_000]] * b.units[q[i:i + 100_000]]).sum(axis=1) >= cosine
-                                    for i in range(0, len(p), 100_000)] or [np.zeros(0, dtype=bool)])
+            match = _cosines(a, b, p, q) >= cosine
             p, q = p[match], q[match]
             np.add.at(links_a, p, 1)
             np.add.at(links_b, q, 1)
             joins.append((p, q))
             return
         if distance is None:
-            distance = np.sqrt(((a.units[p] - b.units[q]) ** 2).sum(axis=1))
+            distance = np.sqrt(np.maximum(2 - 2 * _cosines(a, b, p, q), 0))
         spread = a.reach[depth][p] + b.reach[depth][q]
         whole = distance + spread <= limit - SLACK
         if whole.any():
@@ -118,11 +127,19 @@ def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, l
             for x, y in _children(a, b, depth, p[left], q[left]):
                 visit(depth + 1, x, y, None)
 
-    tops_a, tops_b = np.unique(a.levels[0]), np.unique(b.levels[0])
-    distance = _distances(a.units[tops_a], b.units[tops_b])
-    near = distance <= limit + a.reach[0][tops_a][:, None] + b.reach[0][tops_b] + SLACK
+    # The upper levels have few nodes, whose distances one matrix product gives; nodes without a near partner are
+    # dropped with all below them.
+    open_a, open_b = np.ones(len(a.units), dtype=bool), np.ones(len(b.units), dtype=bool)
+    for depth in range(PAIRED_FROM + 1):
+        nodes_a, nodes_b = np.unique(a.levels[depth][open_a]), np.unique(b.levels[depth][open_b])
+        if depth < PAIRED_FROM and 2 * (len(nodes_a) + len(nodes_b)) > len(a.units) + len(b.units):
+            continue  # a level that hardly groups anything saves nothing
+        distance = _distances(a.units[nodes_a], b.units[nodes_b])
+        near = distance <= (limit + SLACK + a.reach[depth][nodes_a][:, None] + b.reach[depth][nodes_b]).astype(np.float32)
+        open_a = np.isin(a.levels[depth], nodes_a[near.any(axis=1)])
+        open_b = np.isin(b.levels[depth], nodes_b[near.any(axis=0)])
     p, q = np.nonzero(near)
-    visit(0, tops_a[p], tops_b[q], distance[p, q])
+    visit(PAIRED_FROM, nodes_a[p], nodes_b[q], distance[p, q])
     return links_a, links_b, joins
 
 
