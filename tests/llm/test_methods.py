@@ -132,6 +132,16 @@ def test_recurring_lines_go_but_for_the_first(spark):
                      4: (own[3], 1), 5: (own[4], 0), 6: ("", 1)}
 
 
+def test_short_lines_recur_from_two_documents_on(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    wrapped = "so it goes on\nand is wrapped\n\nat few\nwords\nto\nthe end"
+    own = "first own line", "second line here", "third is different"
+    texts = [f"{own[0]}\n{wrapped}\n{notice}", f"{own[1]}\nto\n{notice}", f"{wrapped}\n{own[2]}\nto"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in lines.drop_recurring(docs).collect()}
+    assert found == {0: texts[0], 1: f"{own[1]}\nto", 2: f"\n{own[2]}\nto"}
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     link = '<link href="{}" rel="canonical">'
     rows = [(1, "http://good.example.com/en/1", link.format("https://bad.net/1")), (2, "https://bad.net/1?utm_source=x", ""),
