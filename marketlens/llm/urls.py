@@ -4,7 +4,8 @@ A rule names a host and the start of a path. It fits that host and its subdomain
 decides. A page that no rule fits may be another address of one that a rule blocks: addresses are equivalent if they
 differ only in scheme, fragment or tracking parameters, or if a page declares another as its canonical address or
 redirects to it. Connected components over these links form groups of aliases. A group with a blocked address is
-blocked, unless another of its addresses is explicitly allowed: an allow rule takes precedence.
+blocked, unless another of its addresses is explicitly allowed: an allow rule takes precedence. Rules count for every
+address of a group, also for those that pages only link to.
 """
 
 from __future__ import annotations
@@ -52,12 +53,27 @@ def with_rule(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url: str
     return found.withColumn("rule", chosen).withColumn("ruled", ruled)
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with ``.`` and ``..`` segments resolved."""
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    folder = F.when(path.rlike(r"/\.\.?$"), F.concat(path, F.lit("/"))).otherwise(path)
+    parts = F.aggregate(F.split(F.substr(folder, F.lit(2)), "/"), F.array().cast("array<string>"), step)
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(parts, "/"))).otherwise(path)
+
+
 def _declared(html: Column, url: Column, pattern: str) -> Column:
-    """The url that a page names, made absolute; null if there is none or it isn't a web address."""
+    """The url that a page names, resolved against the page's own; null if there is none or it isn't a web address."""
     target = F.regexp_extract(html, pattern, 1)
-    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    return (F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(site, target)).when(target.contains("://"), target))
+    site, path = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), path_of(url)
+    named, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^(.*/)", 1))
+    full = F.when(named == "", path).when(named.startswith("/"), named).otherwise(F.concat(folder, named))
+    return (F.when(target == "", None).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+            .when(site != "", F.concat(site, _without_dots(full), rest)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, key: str = "page_id",
@@ -69,12 +85,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     links = F.array(_declared(F.col(html), F.col(url), CANONICAL), _declared(F.col(html), F.col(url), REDIRECT))
     found = with_rule(pages, rules, url).select(
         key, "host", "path", "rule", "ruled", F.when(F.col("host") != "", address(F.col(url))).alias("address"))
-    edges = (pages.where(F.col(html).rlike(r"(?i)canonical|refresh"))
+    edges = (pages.where(F.col(html).rlike(r"(?i)canonical|refresh") & (host_of(F.col(url)) != ""))
              .select(address(F.col(url)).alias("a"), F.explode(F.array_distinct(links)).alias("target"))
              .where(F.col("target").isNotNull()).select("a", address(F.col("target")).alias("b")))
     groups = connected_components(edges)
+    linked = groups.select(F.explode(F.array("node", "component")).alias("address")).distinct()
+    linked = with_rule(linked.withColumn("full", F.concat(F.lit("http://"), "address")), rules, "full")
     # One row for each address, so a site with very many pages is not gathered anywhere.
-    known = found.where("address is not null").groupBy("address").agg(
+    known = found.where("address is not null").select("address", "ruled").union(linked.select("address", "ruled"))
+    known = known.groupBy("address").agg(
         F.max(F.when(F.col("ruled") == "allow", 2).when(F.col("ruled") == "block", 1).otherwise(0)).alias("best"),
         F.max(F.col("ruled").isNull()).alias("open"))
     placed = known.join(groups, known["address"] == groups["node"], "left").select(

@@ -152,6 +152,20 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_rules_count_for_addresses_that_pages_only_link_to(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [(1, "http://a.example.com/1", canonical.format("https://gone.net/1")),
+            (2, "http://a.example.com/2", refresh.format("//gone.net/2")),
+            (3, "http://b.net/3", ""), (4, "http://a.example.com/4", canonical.format("http://b.net/3")),
+            (5, "http://a.example.com/5", canonical.format("http://b.net/3") + refresh.format("http://free.org/fr/5")),
+            (6, "http://a.example.com/x/6", refresh.format("../de/home.html")), (7, "http://a.example.com", refresh.format("de/7")),
+            (8, "http://a.example.com/x/8", refresh.format("home.html?to=http://gone.net/")),
+            (9, "http://a.example.com/x/home.html?to=http://gone.net/", canonical.format("http://gone.net/9")),
+            (10, "http://a.example.com/10", canonical.format("mailto:someone"))]
+    found = urls.judge_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3, 6, 7, 8, 9}
+
+
 def test_personal_data_with_checksums_and_context():
     # Invented addresses and numbers; the card and the account only have right check digits.
     text = ("Mail a.b@host.example, or c@d. IP 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111, not 4111111111111112; "
