@@ -34,7 +34,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
-SECRET = re.compile(r"[=:] ?[\"']?([A-Za-z0-9_/+-]{16,128})(?![A-Za-z0-9_/+-])")
+# Parts joined by dots, at least one of them 16 characters long.
+SECRET = re.compile(r"[=:] ?[\"']?(?=[A-Za-z0-9_/+.-]*?[A-Za-z0-9_/+-]{16})([A-Za-z0-9_/+-]++(?:\.[A-Za-z0-9_/+-]++)*+)")
 CONTEXT = {
     "email": re.compile(r"mail|contact|write|reply", re.I),
     "ip": re.compile(r"\bip\b|address|server|host|login", re.I),

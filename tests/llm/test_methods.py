@@ -178,3 +178,10 @@ def test_personal_data_with_checksums_and_context():
     assert personal.find_personal("value=abcdef0123456789abcd") == []
     assert re.search("<card>.*<phone>", personal.mask_personal(text))
     assert personal.mask_personal("nothing here") == "nothing here"
+
+
+def test_long_and_dotted_secrets_are_masked_whole():
+    # Made-up tokens.
+    for token in ("a1b2c3d4e5" * 30, "eyJhbGciOiJub25lIn0." + "eyJzdWIiOiIxMjM0In0." + "c2lnbmF0dXJl", "ab12." + "Zx9_" * 50):
+        assert personal.mask_personal(f"token={token}. Next") == "token=<secret>. Next"
+    assert personal.mask_personal("token: see part1.of.the.manual") == "token: see part1.of.the.manual"
