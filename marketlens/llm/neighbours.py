@@ -6,7 +6,8 @@ compares itself with every vector in the ranges around its own, and the finds of
 
 Nothing is left out of the index. The window is a share of the table, since in data without structure near and far
 vectors differ little in any few coordinates; clustered data need much less. Ranges hold a bounded number of vectors
-at every table size, and equal vectors are spread over ranges by their ids.
+at every table size. Equal vectors stand on the curves once, with their smallest ids, so however many there are, they
+take no room from others. Different vectors of one cell are ordered differently on each curve.
 """
 
 from __future__ import annotations
@@ -54,29 +55,32 @@ class Curves:
         turns = [np.linalg.qr(random.normal(size=(width, width)))[0] for _ in range(-(-count * axes // width))]
         self.axes = np.hstack(turns)[:, :count * axes].reshape(width, count, axes).transpose(1, 0, 2)
         self.shifts = random.uniform(-0.5, 0.5, size=(count, 1, axes))
+        self.columns, self.curves = (random.integers(2 ** 63, size=n, dtype=np.uint64) * 2 + 1 for n in (width, count))
 
-    def keys(self, units: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """One row of keys for each curve; the low 31 bits come from the id and order vectors of one cell."""
+    def keys(self, units: np.ndarray) -> np.ndarray:
+        """One row of keys for each curve; the low 31 bits come from the whole vector and order those of one cell."""
         spread = np.einsum("nw,cwa->cna", units, self.axes) * np.sqrt(units.shape[1])
         cells = np.clip((np.tanh(0.7 * (spread + self.shifts)) + 1) * 2 ** (BITS - 1), 0, 2 ** BITS - 1)
-        ties = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
-        return np.stack([hilbert_index(c) << 31 | ties for c in cells.astype(np.int64)])
+        bits = units.view(np.uint64)
+        mixed = ((bits ^ bits >> np.uint64(29)) * self.columns).sum(axis=1, dtype=np.uint64)
+        mixed ^= mixed >> np.uint64(32)
+        ties = (mixed * self.curves[:, None] >> np.uint64(33)).astype(np.int64)
+        return np.stack([hilbert_index(c) << 31 | t for c, t in zip(cells.astype(np.int64), ties)])
 
 
 def _nearest(found: int):
     def compare(base: pa.Table, queries: pa.Table) -> pa.Table:
-        ids, asked = base["id"].to_numpy(), queries["id"].to_numpy()
+        ids, asked = base["ids"].to_pylist(), queries["id"].to_pylist()
         rows: list[tuple] = []
         if len(ids) and len(asked):
             all_units, units = stack(base["unit"].to_pylist()), stack(queries["unit"].to_pylist())
             rough = units @ all_units.T
-            rough[asked[:, None] == ids] = -np.inf
-            for i, row in enumerate(rough):
-                least = np.partition(row, -found)[-found] - 1e-12 if len(row) > found else -2.0
-                near = np.flatnonzero(row >= max(least, -2.0))
-                scores = (all_units[near] * units[i]).sum(axis=1)
-                order = np.lexsort((ids[near], -scores))[:found]
-                rows += zip([int(asked[i])] * len(order), ids[near][order].tolist(), scores[order].tolist())
+            for i, row in enumerate(rough):  # one more than asked for, as the query itself is among them
+                least = np.partition(row, -found - 1)[-found - 1] - 1e-12 if len(row) > found + 1 else -2.0
+                near = np.flatnonzero(row >= least)
+                scores = (all_units[near] * units[i]).sum(axis=1).tolist()
+                best = sorted((-score, other) for n, score in zip(near, scores) for other in ids[n] if other != asked[i])
+                rows += ((asked[i], other, -score) for score, other in best[:found])
         columns = zip(*rows) if rows else ([], [], [])
         return pa.table({n: pa.array(c, t) for n, c, t in
                          zip(("query_id", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
@@ -94,16 +98,19 @@ def nearest_neighbours(table: DataFrame, queries, found: int = 5, curves: int =
     about ``sample`` keys. Ties go to the smaller id. Vectors that cannot be compared take no part.
     """
     units = unit_vectors(table, key, vector).withColumnRenamed(key, "id").checkpoint()
-    total = units.count()
-    first = units.select("unit").first()
+    smallest = Window.partitionBy("unit").orderBy("id")
+    merged = (units.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= found + 1)
+              .groupBy("unit").agg(F.collect_list("id").alias("ids")).select("ids", "unit").checkpoint())
+    total = merged.count()
+    first = merged.select("unit").first()
     order = Curves(len(first["unit"]) // 8 if first else 1, curves, axes)
 
-    def placed(ids, vectors):
-        for i, *keys in zip(ids, *order.keys(stack(vectors), np.array(ids)).tolist()) if ids else ():
-            yield from ((i, curve, k) for curve, k in enumerate(keys))
+    def placed(vectors):
+        for curve, keys in enumerate(order.keys(stack(vectors)).tolist()) if vectors else ():
+            yield from ((curve, k) for k in keys)
 
-    shown = units.where(F.pmod(F.xxhash64("id"), F.lit(-(-total // sample) or 1)) == 0)
-    sampled = map_rows(shown, placed, "id bigint, curve int, place bigint").select("curve", "place").toArrow()
+    shown = merged.where(F.pmod(F.xxhash64("unit"), F.lit(-(-total // sample) or 1)) == 0).select("unit")
+    sampled = map_rows(shown, placed, "curve int, place bigint").toArrow()
     ranges = max(1, -(-total // range_rows))
     borders = [np.quantile(sampled["place"].to_numpy()[sampled["curve"].to_numpy() == c],
                            np.arange(1, ranges) / ranges, method="nearest") if len(sampled) else np.zeros(0)
@@ -113,16 +120,15 @@ def nearest_neighbours(table: DataFrame, queries, found: int = 5, curves: int =
     def spread(around: int):
         def rows(ids, vectors):
             if ids:
-                for curve, keys in enumerate(order.keys(stack(vectors), np.array(ids))):
+                for curve, keys in enumerate(order.keys(stack(vectors))):
                     for i, unit, at in zip(ids, vectors, np.searchsorted(borders[curve], keys, side="right").tolist()):
                         for r in range(max(0, at - around), min(ranges, at + around + 1)):
                             yield curve * ranges + r, i, unit
         return rows
 
-    schema = "cell bigint, id bigint, unit binary"
     share_package(table.sparkSession)
-    asked = map_rows(units.where(queries(F.col("id"))), spread(reach), schema)
-    near = (map_rows(units, spread(0), schema).groupBy("cell").cogroup(asked.groupBy("cell"))
+    asked = map_rows(units.where(queries(F.col("id"))), spread(reach), "cell bigint, id bigint, unit binary")
+    near = (map_rows(merged, spread(0), "cell bigint, ids array<bigint>, unit binary").groupBy("cell").cogroup(asked.groupBy("cell"))
             .applyInArrow(_nearest(found), "query_id bigint, vec_id bigint, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

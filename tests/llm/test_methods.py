@@ -185,3 +185,13 @@ def test_long_and_dotted_secrets_are_masked_whole():
     for token in ("a1b2c3d4e5" * 30, "eyJhbGciOiJub25lIn0." + "eyJzdWIiOiIxMjM0In0." + "c2lnbmF0dXJl", "ab12." + "Zx9_" * 50):
         assert personal.mask_personal(f"token={token}. Next") == "token=<secret>. Next"
     assert personal.mask_personal("token: see part1.of.the.manual") == "token: see part1.of.the.manual"
+
+
+def test_copies_of_a_vector_find_the_smallest_ids(spark):
+    random_ = np.random.default_rng(4)
+    vectors = random_.normal(size=(900, 16))
+    vectors[1::3] = vectors[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    near = neighbours.nearest_neighbours(table, lambda key: key % 99 == 1, range_rows=20).collect()
+    found = {q: [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] for q in range(1, 900, 99)}
+    assert found == {q: [i for i in range(1, 20, 3) if i != q][:5] for q in found}
