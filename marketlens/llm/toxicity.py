@@ -6,8 +6,8 @@ of different contexts a sequence follows. An expression that neither class knows
 and only evidence separates them.
 
 Where neither class has seen a sequence, the shared part cancels from the ratio of the two likelihoods, so scoring
-needs one number for each known sequence and one for each known context. These are stored in tables of fixed size,
-2 ** CELL_BITS numbers each: counts always cover all rows given, and the broadcast has the same bound at every size.
+needs one number for each known sequence and one for each known context. Each is kept under a 64-bit key of its own, so
+no sequence takes the value of another, and the tables grow with the number of different sequences: 12 bytes for each.
 A text's evidence is its log-likelihood ratio per character and that of its most toxic words; a logistic curve fitted on labelled
 rows that the models did not count turns it into a probability.
 """
@@ -15,6 +15,7 @@ rows that the models did not count turns it into a probability.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,6 @@ from marketlens.llm.logistic import fit_logistic
 ORDER = 5
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0  # in the class models: a sequence seen once or twice is no evidence by itself
-CELL_BITS = 21
 TOP_WORDS = 8
 THRESHOLD = 0.3  # from this score on, a document is toxic
 STRONG = 4.0  # a word's log ratio that counts as strong evidence
@@ -38,13 +38,27 @@ def _codes(text: str | None) -> np.ndarray:
     return np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
 
 
-def _cells(codes: np.ndarray, size: int) -> np.ndarray:
-    """The table cell of each run of ``size`` characters."""
+def _keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """The key of each run of ``size`` characters."""
     key = np.zeros(len(codes) - size + 1, dtype=np.uint64)
     for i in range(size):
         key = (key ^ codes[i:len(codes) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         key ^= key >> np.uint64(29)
-    return (key >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return key
+
+
+class Ratios(NamedTuple):
+    """Log ratios of known runs of characters, by ascending key."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def of(self, asked: np.ndarray) -> np.ndarray:
+        """The ratio of each key; NaN for unknown ones."""
+        if not len(self.keys):
+            return np.full(len(asked), np.nan, dtype=np.float32)
+        at = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
+        return np.where(self.keys[at] == asked, self.values[at], np.float32(np.nan))
 
 
 def sequence_counts(labelled: DataFrame, text: str = "text", label: str = "toxic") -> DataFrame:
@@ -83,8 +97,8 @@ def _shared_model(grams: DataFrame) -> DataFrame:
     return shared
 
 
-def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") -> np.ndarray:
-    """Two rows of 2 ** CELL_BITS log ratios: of known sequences (NaN elsewhere), and of known contexts."""
+def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[Ratios, Ratios]:
+    """The log ratios of all known sequences, and of all known contexts."""
     grams = sequence_counts(labelled, text, label).checkpoint()
     context = Window.partitionBy("context")
     known = grams.withColumn("context", F.expr(f"substr(gram, 1, {ORDER - 1})"))
@@ -103,35 +117,39 @@ def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") ->
         return own + freed(name) * F.col("p")
 
     ratios = known.select(
-        "gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"),
-        (F.col("toxic") + F.col("ordinary")).cast("double").alias("weight"),
+        "gram", "context", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"),
         F.log(freed("toxic") / freed("ordinary")).alias("unseen"))
 
-    def rows(names, ratio, weight, unseen):
-        for gram, r, w, u in zip(names, ratio, weight, unseen):
-            codes = np.array([ord(c) for c in gram], dtype=np.uint64)
-            yield int(_cells(codes, ORDER)[0]), r, w
-            yield int(_cells(codes[:-1], ORDER - 1)[0]) + 2 ** CELL_BITS, u, w
+    contexts = ratios.groupBy("context").agg(F.first("unseen").alias("unseen"))
+
+    def rows(names, values):
+        for name, value in zip(names, values):
+            key = _keys(np.array([ord(c) for c in name], dtype=np.uint64), len(name))
+            yield len(name), int(key.view(np.int64)[0]), value
+
+    found = map_rows(ratios.select("gram", "ratio").union(contexts), rows, "size int, key bigint, ratio double")
+    found = found.select("size", "key", F.col("ratio").cast("float")).toArrow()
+    sizes, keys, values = (found[name].to_numpy() for name in ("size", "key", "ratio"))
+
+    def of_size(size: int) -> Ratios:
+        own = keys[sizes == size].view(np.uint64)
+        order = np.argsort(own)
+        return Ratios(own[order], values[sizes == size][order])
 
-    cells = (map_rows(ratios, rows, "cell bigint, ratio double, weight double").groupBy("cell")
-             .agg((F.sum(F.col("ratio") * F.col("weight")) / F.sum("weight")).cast("float").alias("ratio")))
-    found = cells.toArrow()
-    table = np.full(2 ** (CELL_BITS + 1), np.nan, dtype=np.float32)
-    table[found["cell"].to_numpy()] = found["ratio"].to_numpy()
-    table[2 ** CELL_BITS:] = np.nan_to_num(table[2 ** CELL_BITS:])
-    return table.reshape(2, -1)
+    return of_size(ORDER), of_size(ORDER - 1)
 
 
-def evidence(table: np.ndarray, text: str | None) -> list[float]:
+def evidence(models: tuple[Ratios, Ratios], text: str | None) -> list[float]:
     """The text's log ratio per character, its length in words, the share of strongly toxic words, and the log ratios
     of its TOP_WORDS most toxic words (zeros if fewer). Length and share are damped, so long texts compare with short
     ones."""
     codes = _codes(text)
     if len(codes) <= ORDER:
         return [0.0] * (3 + TOP_WORDS)
-    ratio = table[0][_cells(codes, ORDER)]
+    sequences, contexts = models
+    ratio = sequences.of(_keys(codes, ORDER))
     unseen = np.flatnonzero(np.isnan(ratio))
-    ratio[unseen] = table[1][_cells(codes[:-1], ORDER - 1)[unseen]]
+    ratio[unseen] = np.nan_to_num(contexts.of(_keys(codes[:-1], ORDER - 1)[unseen]))
     starts = np.flatnonzero(codes[ORDER - 2:-2] == 32)
     words = np.add.reduceat(ratio.astype(np.float64), starts)
     best = np.sort(words)[::-1][:TOP_WORDS].tolist()
@@ -146,13 +164,13 @@ def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = 20_000,
     The models count all of ``labelled``. The curve is fitted on up to ``sample`` rows of ``held``, which should be
     other labelled rows. Null and empty texts carry no evidence and get the curve's value for none.
     """
-    table = labelled.sparkSession.sparkContext.broadcast(fit_models(labelled, text, label))
+    models = labelled.sparkSession.sparkContext.broadcast(fit_models(labelled, text, label))
     points = map_rows(
         held.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(sample).select(text, label),
-        lambda texts, labels: ((evidence(table.value, t), int(y)) for t, y in zip(texts, labels)),
+        lambda texts, labels: ((evidence(models.value, t), int(y)) for t, y in zip(texts, labels)),
         "x array<double>, y int").toArrow().to_pydict()
     curve = fit_logistic(np.array(points["x"], dtype=float).reshape(-1, 3 + TOP_WORDS), np.array(points["y"], dtype=float))
-    return lambda value: float(curve(np.array([evidence(table.value, value)]))[0])
+    return lambda value: float(curve(np.array([evidence(models.value, value)]))[0])
 
 
 def _document_scorer(spark: SparkSession, root: str) -> Callable[[str | None], float]:

@@ -195,3 +195,14 @@ def test_copies_of_a_vector_find_the_smallest_ids(spark):
     near = neighbours.nearest_neighbours(table, lambda key: key % 99 == 1, range_rows=20).collect()
     found = {q: [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] for q in range(1, 900, 99)}
     assert found == {q: [i for i in range(1, 20, 3) if i != q][:5] for q in found}
+
+
+def test_every_known_sequence_keeps_its_own_ratio(spark):
+    maker = random.Random(12)
+    signs = [chr(c) for c in range(0x4E00, 0x9000)]
+    texts = [("".join(maker.choices(signs, k=2000)), i % 2) for i in range(60)]
+    sequences, contexts = toxicity.fit_models(spark.createDataFrame(texts, "text string, toxic int"))
+    known = {codes[i:i + 5].tobytes() for t, _ in texts for codes in [toxicity._codes(t)] for i in range(len(codes) - 4)}
+    assert len(sequences.keys) == len(set(sequences.keys.tolist())) == len(known)
+    strange = toxicity._keys(toxicity._codes("".join(maker.choices(signs, k=50_000))), 5)
+    assert np.isnan(sequences.of(strange)[5:-5]).all()
