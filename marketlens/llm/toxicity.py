@@ -161,8 +161,8 @@ def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = 20_000,
                     text: str = "text", label: str = "toxic") -> Callable[[str | None], float]:
     """A function from a whole text to its toxicity, 0 to 1, that tasks can call.
 
-    The models count all of ``labelled``. The curve is fitted on up to ``sample`` rows of ``held``, which should be
-    other labelled rows. Null and empty texts carry no evidence and get the curve's value for none.
+    The curve is fitted on up to ``sample`` rows of ``held``, which should be other labelled rows, with models that count
+    only ``labelled``. Then the models count all rows of both. Null and empty texts carry no evidence and get the curve's value for none.
     """
     models = labelled.sparkSession.sparkContext.broadcast(fit_models(labelled, text, label))
     points = map_rows(
@@ -170,7 +170,9 @@ def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = 20_000,
         lambda texts, labels: ((evidence(models.value, t), int(y)) for t, y in zip(texts, labels)),
         "x array<double>, y int").toArrow().to_pydict()
     curve = fit_logistic(np.array(points["x"], dtype=float).reshape(-1, 3 + TOP_WORDS), np.array(points["y"], dtype=float))
-    return lambda value: float(curve(np.array([evidence(models.value, value)]))[0])
+    every = labelled.select(text, label).union(held.select(text, label))
+    final = labelled.sparkSession.sparkContext.broadcast(fit_models(every, text, label))
+    return lambda value: float(curve(np.array([evidence(final.value, value)]))[0])
 
 
 def _document_scorer(spark: SparkSession, root: str) -> Callable[[str | None], float]:

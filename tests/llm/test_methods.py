@@ -206,3 +206,15 @@ def test_every_known_sequence_keeps_its_own_ratio(spark):
     assert len(sequences.keys) == len(set(sequences.keys.tolist())) == len(known)
     strange = toxicity._keys(toxicity._codes("".join(maker.choices(signs, k=50_000))), 5)
     assert np.isnan(sequences.of(strange)[5:-5]).all()
+
+
+def test_words_of_the_rows_behind_the_curve_are_learnt_too(spark):
+    maker = random.Random(15)
+    rows = []
+    for i in range(400):  # made-up insults, another one in each half
+        words, rude = prose(maker, 40).split(), "gribblefink" if i < 200 else "snorkwaffle"
+        rows.append((i, " ".join([*words, *[rude] * (2 * (i % 2))]), i % 2))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    mixed = table.where("doc_id < 200 or doc_id % 4 in (0, 1)")
+    score = toxicity.toxicity_scorer(table.where("doc_id < 200"), mixed.where("doc_id >= 200").union(table.where("doc_id < 100")))
+    assert score(prose(maker, 40) + " snorkwaffle snorkwaffle") > 0.5
