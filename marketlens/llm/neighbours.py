@@ -89,12 +89,13 @@ def _nearest(found: int):
 
 
 def nearest_neighbours(table: DataFrame, queries, found: int = 5, curves: int = 6, axes: int = 3,
-                       window: float = 0.12, range_rows: int = 2048, sample: int = 50_000,
+                       window: float = 0.12, range_rows: int = 2048, block: int = 16_384, sample: int = 50_000,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the nearest vectors found for the rows where ``queries``,
     a condition on ``key``, holds. All other rows are candidates.
 
-    ``window`` is the share of each order that a query looks at on either side. The borders of the ranges come from
+    ``window`` is the share of each order that a query looks at on either side. Queries are compared in blocks of about
+    ``block``, each with its own copy of the candidates, so no task holds more at once in a larger table. The borders of the ranges come from
     about ``sample`` keys. Ties go to the smaller id. Vectors that cannot be compared take no part.
     """
     units = unit_vectors(table, key, vector).withColumnRenamed(key, "id").checkpoint()
@@ -117,18 +118,25 @@ def nearest_neighbours(table: DataFrame, queries, found: int = 5, curves: int =
                for c in range(curves)]
     reach = int(np.ceil(window * ranges)) if ranges > 1 else 0
 
-    def spread(around: int):
+    wanted = units.where(queries(F.col("id")))
+    blocks = max(1, -(-wanted.count() // block))
+
+    def spread(around: int, blocks_of):
         def rows(ids, vectors):
             if ids:
                 for curve, keys in enumerate(order.keys(stack(vectors))):
                     for i, unit, at in zip(ids, vectors, np.searchsorted(borders[curve], keys, side="right").tolist()):
                         for r in range(max(0, at - around), min(ranges, at + around + 1)):
-                            yield curve * ranges + r, i, unit
+                            for b in blocks_of(i):
+                                yield (curve * ranges + r) * blocks + b, i, unit
         return rows
 
+    def own_block(i: int) -> tuple[int]:
+        return ((i * 0x9E3779B97F4A7C15 % 2 ** 64 >> 33) % blocks,)
+
     share_package(table.sparkSession)
-    asked = map_rows(units.where(queries(F.col("id"))), spread(reach), "cell bigint, id bigint, unit binary")
-    near = (map_rows(merged, spread(0), "cell bigint, ids array<bigint>, unit binary").groupBy("cell").cogroup(asked.groupBy("cell"))
+    asked = map_rows(wanted, spread(reach, own_block), "cell bigint, id bigint, unit binary")
+    near = (map_rows(merged, spread(0, lambda _: range(blocks)), "cell bigint, ids array<bigint>, unit binary").groupBy("cell").cogroup(asked.groupBy("cell"))
             .applyInArrow(_nearest(found), "query_id bigint, vec_id bigint, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

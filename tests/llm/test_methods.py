@@ -208,6 +208,21 @@ def test_every_known_sequence_keeps_its_own_ratio(spark):
     assert np.isnan(sequences.of(strange)[5:-5]).all()
 
 
+def test_groups_of_compared_vectors_hold_few_queries(spark, monkeypatch):
+    compare = neighbours._nearest(5)
+
+    def bounded(base, queries):
+        if len(queries) > 60:
+            raise ValueError(f"{len(queries)} queries in one group")
+        return compare(base, queries)
+
+    table = spark.createDataFrame([(i, np.random.default_rng(i).normal(size=16).tolist()) for i in range(300)],
+                                  "vec_id bigint, embedding array<double>")
+    whole = neighbours.nearest_neighbours(table, lambda key: key >= 0).collect()
+    monkeypatch.setattr(neighbours, "_nearest", lambda found: bounded)
+    assert sorted(neighbours.nearest_neighbours(table, lambda key: key >= 0, block=30).collect()) == sorted(whole)
+
+
 def test_words_of_the_rows_behind_the_curve_are_learnt_too(spark):
     maker = random.Random(15)
     rows = []
