@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import marketlens
+from marketlens.session import shared_folder
 
 #: The columns of a table of documents.
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -21,10 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str, at_once: int | None = None) -> DataFrame:
     """Apply ``rows(*columns)`` to each Arrow batch of ``df``; it yields the output rows as tuples in schema order.
 
-    Only one batch is held at a time, so memory does not grow with the partition.
+    Only one batch is held at a time, so memory does not grow with the partition. Where rows are large or give many
+    others, ``at_once`` cuts batches into parts of at most that many rows.
     """
     names = df.sparkSession.createDataFrame([], schema).schema.names
     types = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
@@ -33,7 +36,7 @@ def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str) -
     kinds = [types[kind] for _, kind in df.sparkSession.createDataFrame([], schema).dtypes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, at_once or len(b)) for b in batches for i in range(0, len(b), at_once or len(b))):
             found = list(rows(*(column.to_pylist() for column in batch.columns)))
             columns = zip(*found) if found else [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -59,3 +62,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The JSON text of a tokenizer file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the cluster's shared storage for tables that only the steps inside read; it is removed after."""
+    path = shared_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder and read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

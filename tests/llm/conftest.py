@@ -10,7 +10,7 @@ SCHEMAS = {
                  "digest string, doc string, places string, kept int, label int, fold int",
     "labels": "doc_id bigint, quality int, toxic int, text string, fold int",
     "pages": "page_id bigint, url string, html string, host string, address string, rule string, a string",
-    "embeddings": "vec_id bigint, embedding array<float>, id bigint, unit string, size int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int, id bigint, unit string, size int, code string",
 }
 
 

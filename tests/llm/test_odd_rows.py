@@ -7,7 +7,10 @@ import pytest
 import corpus_pipeline
 from marketlens.llm import (
     bpe,
+    codes,
     covertree,
+    divergence,
+    likelihood,
     lines,
     neighbours,
     packing,
@@ -19,7 +22,8 @@ from marketlens.llm import (
 )
 
 ON_DOCUMENTS = [bpe.encoded_documents, lines.document_lines, packing.packed_documents, personal.document_personal_data,
-                quality.document_quality, simhash.document_duplicates, toxicity.document_toxicity]
+                quality.document_quality, simhash.document_duplicates, toxicity.document_toxicity,
+                likelihood.document_likelihood]
 LONG = "word and number 17 " * 20_000
 DOCUMENTS = [(None, "no id"), (1, None), (2, ""), (3, " \n\t "), (4, "same text here"), (4, "same text here"),
              (4, "other text, same id"), (5, LONG), (6, "x" * 50_000), (7, "emoji 👍🏽 and \u0000 and <|endoftext|>"),
@@ -38,6 +42,15 @@ def test_documents(spark, stored, operator):
     assert operator(spark, stored()).collect() == []
 
 
+def test_sources(spark, stored):
+    rows = [(1, None, None, None), (2, "word " * 40, "en", "a"), (2, "Word, word", "en", "b"), (3, "word", "en", "b")] + [
+        (i, "word", "en", "c") for i in range(40)]
+    found = {tuple(r) for r in divergence.document_divergence(spark, stored(documents=rows)).collect()}
+    assert found == {("en", a, "pair", b, 0, i) for a, others in (("a", "bc"), ("b", "ac"), ("c", "ab"))
+                     for i, b in enumerate(others, 1)}
+    assert divergence.document_divergence(spark, stored()).collect() == []
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, stored):
     packed = corpus_pipeline.run(spark, stored(documents=DOCUMENTS, labels=LABELS)).collect()
     assert {r.doc_id for r in packed} <= {d[0] for d in DOCUMENTS}
@@ -64,6 +77,8 @@ def test_embeddings(spark, stored):
     near = neighbours.embedding_neighbours(spark, root).collect()
     found = {q: [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 50)}
     assert found == {0: [5, 6, 8, 50], 50: [8, 6, 0, 5]}
+    assert {r.vec_id: r.label_error for r in codes.embedding_codes(spark, root).collect()} == dict.fromkeys([0, 2, 5, 50, 6, 7, 8], 0)
+    assert codes.embedding_codes(spark, stored()).collect() == []
     assert covertree.embedding_duplicates(spark, stored()).collect() == []
     assert neighbours.embedding_neighbours(spark, stored()).collect() == []
 
