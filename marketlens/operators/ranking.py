@@ -40,6 +40,16 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int = 64, rel_er
     to find the boundaries and to rank.
     """
     df = df.checkpoint(eager=True)
+    ranked = (larger_counts(df, value, ranges, rel_error)
+              .select(F.col("value").alias("_value"), (F.col("larger") + 1).cast("bigint").alias(rank_col)))
+    return df.join(ranked, F.col(value).eqNullSafe(F.col("_value")), "inner").drop("_value")
+
+
+def larger_counts(df: DataFrame, value: str, ranges: int = 64, rel_error: float = 0.001) -> DataFrame:
+    """Each distinct ``value`` of ``df`` with the number of ``rows`` that have it and of those with a ``larger`` one.
+
+    NULL counts as larger than everything. ``df`` is read twice, so it should be stored or cheap to compute.
+    """
     ranges = max(ranges, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     probabilities = [i / ranges for i in range(1, ranges)]
@@ -55,7 +65,7 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int = 64, rel_er
     bucketed = Bucketizer(splits=splits, inputCol="_as_double", outputCol="_bucket",
                           handleInvalid="keep").transform(as_double)
     higher = (F.lit(len(bounds)) - F.col("_bucket")).cast("int")
-    # NULL values rank before everything.
+    # NULL values come before everything.
     keyed = bucketed.withColumn("_range", F.when(v.isNull(), F.lit(-1)).otherwise(higher)).drop("_as_double",
                                                                                                "_bucket")
     per_range = keyed.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
@@ -66,7 +76,25 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int = 64, rel_er
                    F.lit(0)),
     ).select("_range", "_offset")
     within = Window.partitionBy("_range").orderBy(v.desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked_values = (keyed.join(F.broadcast(offsets), "_range")
-                     .withColumn("_higher", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
-                     .select(v.alias("_value"), (F.col("_offset") + F.col("_higher") + 1).cast("bigint").alias(rank_col)))
-    return df.join(ranked_values, v.eqNullSafe(F.col("_value")), "inner").drop("_value")
+    return (keyed.join(F.broadcast(offsets), "_range")
+            .withColumn("_higher", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
+            .select(v.alias("value"), F.col("_rows").alias("rows"), (F.col("_offset") + F.col("_higher")).alias("larger")))
+
+
+def score_by_share(df: DataFrame, values: dict[str, str], groups: int = 5) -> DataFrame:
+    """Score columns of ``df`` from 1 to ``groups`` by the share of rows with a strictly smaller value.
+
+    ``values`` maps each column, which holds no NULL, to the name of its score. A score is 1 + floor(groups * b / n) for b
+    of n rows with a smaller value, so equal values always share a score. Only the lowest value of each score is looked
+    for; these few values then score every row without another join. ``df`` is checkpointed once.
+    """
+    df = df.checkpoint(eager=True)
+    n = df.count()
+    scores = {}
+    for value, name in values.items():
+        smaller = (F.lit(n) - F.col("larger") - F.col("rows")) * groups
+        lowest = larger_counts(df, value).agg(*(F.min(F.when(smaller >= F.lit(n) * k, F.col("value"))).alias(f"from_{k + 1}")
+                                                for k in range(1, groups))).first()
+        reached = [F.when(F.col(value) >= F.lit(bound), 1).otherwise(0) for bound in lowest if bound is not None]
+        scores[name] = sum(reached, F.lit(1)).cast("int")
+    return df.withColumns(scores)

@@ -8,11 +8,12 @@ reduced before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.exact import month_start, ratio_double
 from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
-from marketlens.operators.ranking import top_k
+from marketlens.operators.ranking import score_by_share, top_k
 from marketlens.plans.payments import paid_per_order
 from marketlens.sources.tables import Tables
 
@@ -151,6 +152,36 @@ def customer_profile(t: Tables) -> DataFrame:
         "lifetime_value", "first_purchase", "last_purchase")
 
 
+def customer_rfm_scores(t: Tables) -> DataFrame:
+    """Every buying subscriber scored from 1 to 5 by last purchase, number of orders and lifetime value.
+
+    A score is 1 plus the whole part of 5 times the share of subscribers with a smaller value, so 5 is best and equal
+    values always score alike. A subscriber without payments has spent 0.
+    """
+    profile = customer_profile(t).select(
+        "subscriber_id", F.unix_micros(F.col("last_purchase").cast("timestamp")).alias("_last"), F.col("total_orders").alias("_orders"),
+        F.coalesce("lifetime_value", F.lit(0).cast("decimal(22,2)")).alias("_spent"))
+    scored = score_by_share(profile, {"_last": "recency_score", "_orders": "frequency_score", "_spent": "monetary_score"})
+    return scored.select("subscriber_id", "recency_score", "frequency_score", "monetary_score")
+
+
+def customer_retention(t: Tables) -> DataFrame:
+    """Per month of first purchase and number of months later: how many of those subscribers bought, and their percentage.
+
+    Purchases are reduced to one row per subscriber and month first, so a very active subscriber has few rows when the
+    first month is looked up. Months in which nobody of a cohort bought have no row.
+    """
+    active = _order_pairs(t).select("subscriber_id", month_start("order_purchase_timestamp").alias("_month")).distinct()
+    first = F.min("_month").over(Window.partitionBy("subscriber_id"))
+    later = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    counts = (active.withColumn("cohort_month", first).groupBy("cohort_month", later.cast("int").alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # Everybody is active in the first month, so the largest count of a cohort is its size.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (counts.withColumn("percent_active", ratio_double(F.col("active_customers") * 100, size))
+            .orderBy("cohort_month", "months_later"))
+
+
 # The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 _CLEAN = f"clean AS ({DEDUPE_CUSTOMERS_SQL})"
@@ -256,3 +287,25 @@ SELECT pr.subscriber_id, count(*) AS total_orders,
 FROM pairs pr LEFT JOIN paid pd ON pr.subscriber_id = pd.subscriber_id
 GROUP BY pr.subscriber_id
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH profile AS ({CUSTOMER_PROFILE_SQL})
+SELECT subscriber_id,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY coalesce(lifetime_value, 0)) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM profile
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH bought AS (
+    SELECT c.subscriber_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month
+    FROM shop_orders o JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id),
+cohorts AS (SELECT subscriber_id, min(month) AS cohort_month FROM bought GROUP BY subscriber_id),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, b.month) AS INTEGER) AS months_later,
+       count(DISTINCT b.subscriber_id) AS active_customers, 100.0 * count(DISTINCT b.subscriber_id) / any_value(s.customers)
+       AS percent_active
+FROM bought b JOIN cohorts USING (subscriber_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -9,13 +9,14 @@ reduced before its rows move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
-from marketlens.functions.exact import mean_seconds, percent, ratio_double
+from marketlens.functions.exact import mean_seconds, micros_between, percent, ratio_double, sum_micros
+from marketlens.operators.joins import join_measured
 from marketlens.operators.pairs import order_spans
-from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
+from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
 from marketlens.sources.tables import Tables
@@ -130,6 +131,52 @@ def top_orders_by_freight(t: Tables, n: int = 10) -> DataFrame:
     return top_k(totals, n, F.col("order_freight_value").desc_nulls_last(), F.col("order_id").asc_nulls_last())
 
 
+EARTH_RADIUS_KM = 6371
+
+
+def great_circle_km(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> Column:
+    """Distance between two places in degrees on a sphere; NULL if a coordinate is."""
+    a, b, c, d = (F.radians(F.col(x)) for x in (latitude, longitude, to_latitude, to_longitude))
+    square = F.pow(F.sin((c - a) / 2), 2) + F.cos(a) * F.cos(c) * F.pow(F.sin((d - b) / 2), 2)
+    return F.when(square.isNotNull(), F.asin(F.least(F.sqrt(square), F.lit(1.0))) * 2 * EARTH_RADIUS_KM)
+
+
+def place_positions(t: Tables) -> DataFrame:
+    """Mean position of each place, a postal code with a city, over its locations with both coordinates."""
+    located = t.clean_geolocations.where(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
+    return located.groupBy(F.col("geo_postal_code").alias("postal_code"), F.col("geolocation_city").alias("city")).agg(
+        F.avg(F.col("geo_lat").cast("double")).alias("latitude"), F.avg(F.col("geo_lon").cast("double")).alias("longitude"))
+
+
+def delivery_lanes(t: Tables) -> DataFrame:
+    """Items, freight, delivery time, late share and distance per pair of seller and customer country.
+
+    Every match of an item with a raw customer row counts, whatever the order's status. Items are summed per seller and
+    customer place before they meet sellers and positions: that is all a distance depends on, and a busy seller is left
+    with one row for each place it sends to. Items of unknown places are skipped in the distance alone.
+    """
+    arrived = F.col("order_delivered_customer_date")
+    place = ["customer_country", "customer_postal_code", "customer_city"]
+    orders = t.orders.select("order_id", "customer_trx_id", micros_between("order_purchase_timestamp", arrived).alias("_us"),
+                             (arrived > F.col("order_estimated_delivery_date")).cast("int").alias("_late"))
+    bought = orders.join(t.customers.select("customer_trx_id", *place), "customer_trx_id").drop("customer_trx_id")
+    sent = (t.items.select("order_id", "seller_id", "freight_value").join(bought, "order_id").groupBy("seller_id", *place)
+            .agg(F.count(F.lit(1)).alias("_items"), F.sum("freight_value").alias("_freight"), F.count("freight_value").alias("_freights"),
+                 sum_micros("_us").alias("_us"), F.count("_us").alias("_arrived"), F.sum("_late").alias("_late")))
+    sellers = t.sellers.select("seller_id", "seller_country", "seller_postal_code", "seller_city")
+    lanes, positions = sent.join(sellers, "seller_id"), place_positions(t).checkpoint(eager=True)
+    for side in ("seller", "customer"):
+        own = positions.select(F.col("postal_code").alias(f"{side}_postal_code"), F.col("city").alias(f"{side}_city"),
+                               F.col("latitude").alias(f"_{side}_latitude"), F.col("longitude").alias(f"_{side}_longitude"))
+        lanes = join_measured(lanes, own, [f"{side}_postal_code", f"{side}_city"], "left")
+    km = great_circle_km("_seller_latitude", "_seller_longitude", "_customer_latitude", "_customer_longitude")
+    return lanes.withColumn("_km", km).groupBy("seller_country", "customer_country").agg(
+        F.sum("_items").alias("items"), ratio_double(F.sum("_freight"), F.sum("_freights")).alias("mean_freight_value"),
+        mean_seconds(F.sum("_us"), F.sum("_arrived")).alias("mean_delivery_time"),
+        ratio_double(F.sum("_late") * 100, F.sum("_arrived")).alias("percent_late"),
+        ratio_double(F.sum(F.col("_km") * F.col("_items")), F.sum(F.when(F.col("_km").isNotNull(), F.col("_items")))).alias("mean_distance_km"))
+
+
 # The reports above stated in plain SQL (DuckDB dialect), joining orders and items row by row.
 
 _DELIVERY_US = sql_text.micros("o.order_purchase_timestamp", "o.order_delivered_customer_date")
@@ -202,3 +249,20 @@ TOP_ORDERS_BY_FREIGHT_SQL = """
 SELECT order_id, CAST(sum(freight_value) AS DECIMAL(22,2)) AS order_freight_value
 FROM order_items GROUP BY order_id ORDER BY order_freight_value DESC, order_id LIMIT 10
 """
+
+DELIVERY_LANES_SQL = f"""
+WITH places AS (
+    SELECT geo_postal_code AS code, geolocation_city AS city, avg(CAST(geo_lat AS DOUBLE)) AS lat, avg(CAST(geo_lon AS DOUBLE)) AS lon
+    FROM ({CLEAN_GEOLOCATIONS_SQL}) g WHERE geo_lat IS NOT NULL AND geo_lon IS NOT NULL GROUP BY 1, 2)
+SELECT s.seller_country, c.customer_country, count(*) AS items, avg(i.freight_value) AS mean_freight_value,
+       avg({sql_text.micros("o.order_purchase_timestamp", "o.order_delivered_customer_date")}) / 1e6 AS mean_delivery_time,
+       100.0 * avg(CAST(o.order_delivered_customer_date > o.order_estimated_delivery_date AS INTEGER)) AS percent_late,
+       avg(CASE WHEN a.lat IS NOT NULL AND b.lat IS NOT NULL THEN 6371 * acos(least(1, greatest(-1,
+           sin(radians(a.lat)) * sin(radians(b.lat))
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon - b.lon))))) END) AS mean_distance_km
+FROM order_items i JOIN sellers_list s ON i.seller_id = s.seller_id JOIN shop_orders o ON i.order_id = o.order_id
+JOIN customer_list c ON o.customer_trx_id = c.customer_trx_id
+LEFT JOIN places a ON a.code = s.seller_postal_code AND a.city = s.seller_city
+LEFT JOIN places b ON b.code = c.customer_postal_code AND b.city = c.customer_city
+GROUP BY 1, 2
+"""

@@ -6,6 +6,9 @@ a number bounded by the time span and not by the data volume.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +48,11 @@ def orders_by_month(t: Tables) -> DataFrame:
 
 
 def multi_seller_orders(t: Tables) -> DataFrame:
-    """Orders whose items come from more than one distinct seller, most sellers first."""
-    per_order = (t.items.select("order_id", "seller_id").distinct()
+    """Orders whose items come from more than one distinct seller, most sellers first.
+
+    Items are partitioned by order once, which serves both finding an order's sellers and counting them.
+    """
+    per_order = (t.items.select("order_id", "seller_id").repartition("order_id").distinct()
                  .groupBy("order_id").agg(F.count("seller_id").alias("number_sellers")))
     return (per_order.where(F.col("number_sellers") > 1)
             .orderBy(F.desc("number_sellers"), F.col("order_id").asc_nulls_last()))
@@ -89,6 +95,44 @@ def order_growth_by_year_month(t: Tables) -> DataFrame:
             .orderBy("year", "month"))
 
 
+def order_conflicts(t: Tables) -> DataFrame:
+    """Orders whose status and times contradict each other, one row for each problem of an order.
+
+    A delivered order should have an arrival time and no other order should; purchase, approval, hand-over to the carrier
+    and arrival should not go back in time. Missing times are passed over and equal ones are fine.
+    """
+    arrival = F.col("order_delivered_customer_date")
+    delivered = F.coalesce(F.col("order_status") == "delivered", F.lit(False))
+    steps = [F.col(_PURCHASED), F.col("order_approved_at"), F.col("order_delivered_carrier_date"), arrival]
+    # greatest() passes over NULLs, so each time is compared with the latest known one before it.
+    goes_back = [steps[1] < steps[0], steps[2] < F.greatest(*steps[:2]), steps[3] < F.greatest(*steps[:3])]
+    problems = F.array_compact(F.array(
+        F.when(delivered & arrival.isNull(), F.lit("delivered without arrival")),
+        F.when(~delivered & arrival.isNotNull(), F.lit("arrival without delivery")),
+        F.when(reduce(or_, (F.coalesce(step, F.lit(False)) for step in goes_back)), F.lit("steps out of order"))))
+    return t.orders.select("order_id", F.explode(problems).alias("problem"), "order_status")
+
+
+def payment_mismatches(t: Tables) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their items, with both totals and the difference.
+
+    Rows that an export repeats count once: items by order and item number, payments by order and sequence number. Each
+    table is partitioned by order before its copies are removed, so the rows move once for both steps and the join.
+    """
+    def per_order(rows: DataFrame, number: str, amount, total: str) -> DataFrame:
+        once = (rows.select("order_id", number, amount.alias("_amount")).repartition("order_id")
+                .groupBy("order_id", number).agg(F.max("_amount").alias("_amount")))
+        return once.groupBy("order_id").agg(F.sum("_amount").cast("decimal(22,2)").alias(total))
+
+    items = per_order(t.items, "order_item_id", F.col("price") + F.col("freight_value"), "items_total")
+    paid = per_order(t.payments, "payment_sequential", F.col("payment_value"), "paid_total")
+    nothing = F.lit(0).cast("decimal(22,2)")
+    totals = (t.orders.select("order_id", "order_status").join(items, "order_id", "left").join(paid, "order_id", "left")
+              .withColumns({total: F.coalesce(total, nothing) for total in ("items_total", "paid_total")}))
+    return (totals.withColumn("difference", (F.col("paid_total") - F.col("items_total")).cast("decimal(22,2)"))
+            .where(F.col("difference") != 0))
+
+
 # The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 ORDER_COUNT_SQL = "SELECT count(*) AS total_orders FROM shop_orders"
@@ -139,3 +183,32 @@ SELECT year, month, total_orders, {_GROWTH} AS growth_rate,
            AS cum_sum
 FROM lagged ORDER BY year, month
 """
+
+ORDER_CONFLICTS_SQL = """
+WITH times AS (
+    SELECT order_id, order_status, order_delivered_customer_date AS arrival, unnest([1, 2, 3, 4]) AS step,
+           unnest([order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date]) AS at
+    FROM shop_orders)
+SELECT order_id, 'delivered without arrival' AS problem, order_status FROM shop_orders
+WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL
+UNION ALL
+SELECT order_id, 'arrival without delivery', order_status FROM shop_orders
+WHERE order_status IS DISTINCT FROM 'delivered' AND order_delivered_customer_date IS NOT NULL
+UNION ALL
+SELECT DISTINCT a.order_id, 'steps out of order', a.order_status
+FROM times a JOIN times b ON a.order_id = b.order_id AND a.step < b.step AND b.at < a.at
+"""
+
+PAYMENT_MISMATCHES_SQL = """
+WITH items AS (
+    SELECT order_id, sum(amount) AS total FROM (
+        SELECT order_id, order_item_id, max(price + freight_value) AS amount FROM order_items GROUP BY 1, 2) i GROUP BY 1),
+paid AS (
+    SELECT order_id, sum(amount) AS total FROM (
+        SELECT order_id, payment_sequential, max(payment_value) AS amount FROM order_payments GROUP BY 1, 2) p GROUP BY 1)
+SELECT order_id, order_status, CAST(coalesce(i.total, 0) AS DECIMAL(22,2)) AS items_total,
+       CAST(coalesce(p.total, 0) AS DECIMAL(22,2)) AS paid_total,
+       CAST(coalesce(p.total, 0) - coalesce(i.total, 0) AS DECIMAL(22,2)) AS difference
+FROM shop_orders LEFT JOIN items i USING (order_id) LEFT JOIN paid p USING (order_id)
+WHERE coalesce(p.total, 0) <> coalesce(i.total, 0)
+"""

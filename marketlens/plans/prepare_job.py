@@ -46,7 +46,14 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
     Returns one row per written table with its name and the number of rows written. ``Tables.prepared`` reads the
     latest output.
     """
-    raw = Tables(spark, source_root)
+    out = new_version(output_root)
+    written = write_prepared(Tables(spark, source_root), out, parallelism)
+    publish(spark, out)
+    return written
+
+
+def write_prepared(raw: Tables, folder: str, parallelism: int = 4) -> DataFrame:
+    """Check the ``raw`` tables and write the prepared ones to the new ``folder``; their names and row counts."""
     clean_geo = raw.clean_geolocations.checkpoint(eager=True)
     clean_customers = raw.clean_customers.checkpoint(eager=True)
     tables = raw.with_frames(clean_geolocations=clean_geo, clean_customers=clean_customers)
@@ -57,20 +64,17 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
         rules = ", ".join(f"{r['rule']} ({r['violations']} rows)" for r in failed)
         raise KeyRuleViolation(f"key rules violated, nothing written: {rules}")
 
-    out = new_version(output_root)
     outputs = {"geolocations_clean": clean_geo, "customer_list_clean": clean_customers, "key_report": report}
     for attr, name in UNCHANGED:
         outputs[name] = getattr(tables, attr)
 
     def store(name: str) -> DataFrame:
-        stored = materialize(outputs[name], f"{out}/{name}.parquet")
+        stored = materialize(outputs[name], f"{folder}/{name}.parquet")
         return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
 
     # The writes are independent jobs; running a few at once keeps the executors busy between their stages.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        counts = list(pool.map(store, outputs))
-    publish(spark, out)
-    return reduce(DataFrame.unionByName, counts)
+        return reduce(DataFrame.unionByName, list(pool.map(store, outputs)))
 
 
 # The job's summary stated in plain SQL (DuckDB dialect), for input where every key rule holds.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, ratio_double, round_mean
+from marketlens.operators.joins import join_measured
 from marketlens.operators.ranking import rank_desc, top_k, top_per_group
 from marketlens.sources.tables import Tables
 
@@ -141,6 +142,36 @@ def freight_by_category(t: Tables) -> DataFrame:
             .orderBy(F.col("mean_freight_value").desc_nulls_last(), F.col(_CATEGORY).asc_nulls_last()))
 
 
+def products_bought_together(t: Tables, block: int = 1000) -> DataFrame:
+    """Every pair of products contained in the same order, with the number of such orders and its lift.
+
+    The lift compares that number with the one expected if products fell into orders independently. Pairs are made by
+    joining an order's products with each other. An order with more than ``block`` products is cut into blocks, and each
+    pair of its blocks is joined under a key of its own, so no task makes all pairs of a very large order.
+    """
+    held = (t.items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+            .select("order_id", "product_id").distinct().checkpoint(eager=True))
+    sizes = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("_products"))
+    large = sizes.where(F.col("_products") > block).select("order_id", F.ceil(F.col("_products") / block).cast("int").alias("_blocks"))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    cut = (join_measured(held, large, "order_id", "left")
+           .withColumn("_block", F.pmod(F.hash("product_id"), blocks)).withColumn("_last", blocks - 1))
+    # A pair of blocks meets where the first one's products are on the left and the second one's on the right.
+    left = cut.select("order_id", F.col("product_id").alias("_one"), F.col("_block").alias("_low"),
+                      F.explode(F.sequence("_block", "_last")).alias("_high"))
+    right = cut.select("order_id", F.col("product_id").alias("_other"), F.col("_block").alias("_high"),
+                       F.explode(F.sequence(F.lit(0), "_block")).alias("_low"))
+    pairs = (left.join(right, ["order_id", "_low", "_high"])
+             .where((F.col("_low") < F.col("_high")) | (F.col("_one") < F.col("_other")))
+             .groupBy(F.least("_one", "_other").alias("product_a"), F.greatest("_one", "_other").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("orders")))
+    alone = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(alone.select(F.col("product_id").alias(f"product_{side}"), F.col("_orders").alias(f"_{side}")), f"product_{side}")
+    lift = F.col("orders").cast("double") * sizes.count() / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
 # The reports above stated in plain SQL (DuckDB dialect); the tests compare each plan with its statement.
 
 _SOLD = "order_items i JOIN products p ON i.product_id = p.product_id"
@@ -226,3 +257,13 @@ FREIGHT_BY_CATEGORY_SQL = f"""
 SELECT p.product_category_name, avg(i.freight_value) AS mean_freight_value
 FROM {_SOLD} GROUP BY 1 ORDER BY mean_freight_value DESC, 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_items),
+alone AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM order_items) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN alone x ON x.product_id = a.product_id JOIN alone y ON y.product_id = b.product_id
+GROUP BY 1, 2
+"""

@@ -143,20 +143,25 @@ def run_reports(tables: Tables, output_root: str, parallelism: int = 8,
     ``output_root``. The version replaces earlier results when all reports are complete; ``current_version`` names it.
     Returns one row per report: its name and the number of rows it returned.
     """
-    reports = REPORTS if reports is None else reports
     out = new_version(output_root)
+    written = write_reports(tables, out, parallelism, reports)
+    publish(tables.spark, out)
+    return written
+
+
+def write_reports(tables: Tables, folder: str, parallelism: int = 8, reports: dict | None = None) -> DataFrame:
+    """Write the reports to the new ``folder``, each to its own; their names and row counts."""
+    reports = REPORTS if reports is None else reports
 
     def store(name: str) -> DataFrame:
-        stored = materialize(reports[name](shared), f"{out}/{name}")
+        stored = materialize(reports[name](shared), f"{folder}/{name}")
         return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         # The shared intermediates are independent of each other; each is stored once, concurrently.
         stored = pool.map(lambda build: build(tables).checkpoint(eager=True), SHARED.values())
         shared = tables.with_frames(**dict(zip(SHARED, stored)))
-        counts = list(pool.map(store, reports))
-    publish(tables.spark, out)
-    return reduce(DataFrame.unionByName, counts)
+        return reduce(DataFrame.unionByName, list(pool.map(store, reports)))
 
 
 def _report_sql() -> dict[str, str]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
-from marketlens.functions.exact import ratio_double, round_mean
+from marketlens.functions.exact import month_start, ratio_double, round_mean
 from marketlens.operators.pairs import order_review_totals, pair_sums, review_totals
 from marketlens.operators.ranking import top_k
 from marketlens.plans.sellers import known_sellers
@@ -110,6 +110,41 @@ def sellers_below_rating(t: Tables, threshold: float | str | Decimal = "2.2") ->
     return _rounded_seller_scores(t).where(F.col("avg_score") < limit)
 
 
+def review_word_scores(t: Tables) -> DataFrame:
+    """Every word of the review comments with the number of reviews that hold it, one-star ones among them, and their
+    mean score.
+
+    A word is a run of letters and combining marks that begins with a letter, in lower case. A review counts once for each
+    of its words, however often it holds it. The counts combine before they move, so common words are no burden.
+    """
+    words = F.regexp_extract_all(F.lower("review_comment_message_en"), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    score = F.col("review_score")
+    return (t.reviews.select(F.explode(F.array_distinct(words)).alias("word"), "review_score").groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(score == 1).alias("one_star_reviews"),
+                 ratio_double(F.sum(score), F.count(score)).alias("mean_review_score")))
+
+
+def seller_rating_trend(t: Tables, threshold: float | str | Decimal = "2.2") -> DataFrame:
+    """Per seller and month of review: pairs of reviews and items, their mean score, the mean over all months so far,
+    and whether that running mean is strictly below ``threshold``.
+
+    Scores are summed per order and month, then per seller and month. Running sums need only those rows, at most one for
+    each month of a seller. Both means are rounded once, to 3 places.
+    """
+    month = month_start("review_creation_date").alias("month")
+    per_order = t.reviews.groupBy("order_id", month).agg(
+        F.count(F.lit(1)).alias("_pairs"), F.count("review_score").alias("_scored"), F.sum("review_score").alias("_sum"))
+    months = (t.items.select("order_id", "seller_id").join(per_order, "order_id").groupBy("seller_id", "month")
+              .agg(*(F.sum(name).alias(name) for name in ("_pairs", "_scored", "_sum"))))
+    so_far = Window.partitionBy("seller_id").orderBy("month")
+    running = round_mean(F.sum("_sum").over(so_far), F.sum("_scored").over(so_far), 3, precision=10)
+    return (known_sellers(months, t)
+            .select("seller_id", "month", F.col("_pairs").alias("reviews"), round_mean("_sum", "_scored", 3, precision=10).alias("month_score"),
+                    running.alias("running_score"))
+            .withColumn("below_threshold", F.coalesce(F.col("running_score") < F.lit(Decimal(str(threshold))), F.lit(False)))
+            .orderBy("seller_id", "month"))
+
+
 # The reports above stated in plain SQL (DuckDB dialect), building the (review, item) pairs explicitly.
 
 _SELLER_PAIRS = """
@@ -174,3 +209,24 @@ FROM late JOIN order_reviews USING (order_id)
 WHERE days IS NOT NULL
 GROUP BY 1
 """
+
+REVIEW_WORD_SCORES_SQL = r"""
+WITH words AS (
+    SELECT unnest(list_distinct(regexp_extract_all(lower(review_comment_message_en), '\p{L}[\p{L}\p{M}]*'))) AS word, review_score
+    FROM order_reviews)
+SELECT word, count(*) AS reviews, count(*) FILTER (review_score = 1) AS one_star_reviews, avg(review_score) AS mean_review_score
+FROM words GROUP BY word
+"""
+
+_RUNNING = "OVER (PARTITION BY seller_id ORDER BY month)"
+SELLER_RATING_TREND_SQL = f"""
+WITH months AS (
+    SELECT i.seller_id, {sql_text.month_start("r.review_creation_date")} AS month, count(*) AS reviews,
+           count(r.review_score) AS scored, sum(r.review_score) AS total
+    FROM {_SELLER_PAIRS} GROUP BY 1, 2),
+summed AS (SELECT *, sum(total) {_RUNNING} AS all_total, sum(scored) {_RUNNING} AS all_scored FROM months)
+SELECT seller_id, month, reviews, {sql_text.round_ratio("total", "scored", 3, 10)} AS month_score,
+       {sql_text.round_ratio("all_total", "all_scored", 3, 10)} AS running_score,
+       coalesce(running_score < CAST(2.2 AS DECIMAL(10,3)), false) AS below_threshold
+FROM summed ORDER BY seller_id, month
+"""

@@ -21,11 +21,21 @@ def known_sellers(df: DataFrame, t: Tables) -> DataFrame:
 
 
 def top_sellers_by_orders(t: Tables, n: int = 10) -> DataFrame:
-    """The ``n`` seller names with the most distinct orders; sellers sharing a name are merged."""
-    seller_orders = t.items.select("seller_id", "order_id").distinct()
-    named = (seller_orders.join(t.sellers.select("seller_id", "seller_name"), "seller_id")
-             .select("seller_name", "order_id").distinct()
-             .groupBy("seller_name").agg(F.count("order_id").alias("number_orders")))
+    """The ``n`` seller names with the most distinct orders; sellers sharing a name are merged.
+
+    Orders are counted per seller first, so no order moves to the task of a busy seller. That counts an order twice if two
+    of its sellers share a name; only orders with several sellers are looked at again to take that back.
+    """
+    sold = t.items.select("order_id", "seller_id").repartition("order_id").distinct()
+    names = t.sellers.select("seller_id", "seller_name")
+    per_name = (sold.groupBy("seller_id").agg(F.count("order_id").alias("_orders")).join(names, "seller_id")
+                .groupBy("seller_name").agg(F.sum("_orders").alias("_orders")))
+    several = sold.withColumn("_sellers", F.count(F.lit(1)).over(Window.partitionBy("order_id"))).where(F.col("_sellers") > 1)
+    repeated = (several.where(F.col("order_id").isNotNull()).join(names, "seller_id").groupBy("seller_name", "order_id")
+                .agg((F.count(F.lit(1)) - 1).alias("_again")).where(F.col("_again") > 0)
+                .groupBy("seller_name").agg(F.sum("_again").alias("_again")))
+    named = (per_name.join(repeated, per_name["seller_name"].eqNullSafe(repeated["seller_name"]), "left")
+             .select(per_name["seller_name"], (F.col("_orders") - F.coalesce("_again", F.lit(0))).alias("number_orders")))
     return top_k(named, n, F.desc("number_orders"), F.col("seller_name").asc_nulls_last())
 
 

@@ -1,11 +1,13 @@
 """Every report and check as a function of ``(spark, root)``.
 
 ``root`` is a folder holding the raw tables as ``<root>/<table>.parquet``. Each function opens the tables lazily with
-their fixed schemas and returns the report's DataFrame with default parameters; nothing runs until an action.
+their fixed schemas and returns the report's DataFrame with default parameters; reports run when an action asks for them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import (
@@ -22,429 +24,123 @@ from marketlens.plans import (
 )
 from marketlens.operators import integrity, prepare
 from marketlens.plans import prepare_job, report_job
-from marketlens.session import shared_folder
+from marketlens.session import output_folder, shared_folder
 from marketlens.sources.tables import Tables
 from marketlens.streaming import monthly
 
 
-def open_tables(spark: SparkSession, root: str) -> Tables:
-    """The marketplace tables stored under ``root``."""
-    return Tables(spark, root)
-
-
-def customer_count(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_count(t)
-
-
-def customer_cities(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_cities(t)
-
-
-def customers_by_city(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customers_by_city(t)
-
-
-def frequent_customers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.frequent_customers(t)
-
-
-def frequent_customers_by_transactions(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.frequent_customers_by_transactions(t)
-
-
-def top_cities_by_orders(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.top_cities_by_orders(t)
-
-
-def top_transactions_by_spend(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.top_transactions_by_spend(t)
-
-
-def customers_without_review(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customers_without_review(t)
-
-
-def new_customers_by_year_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.new_customers_by_year_month(t)
-
-
-def new_customers_by_month_label(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.new_customers_by_month_label(t)
-
-
-def customer_types(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_types(t)
-
-
-def customer_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_type_counts(t)
-
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_lifetime_value(t)
-
-
-def customer_order_span(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_order_span(t)
-
-
-def customer_profile(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return customers.customer_profile(t)
-
-
-def order_count(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.order_count(t)
-
-
-def orders_by_status(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.orders_by_status(t)
-
-
-def orders_by_year_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.orders_by_year_month(t)
-
-
-def orders_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.orders_by_month(t)
-
-
-def multi_seller_orders(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.multi_seller_orders(t)
-
-
-def mean_order_size(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.mean_order_size(t)
-
-
-def order_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.order_growth_by_month(t)
-
-
-def order_growth_by_year_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return orders.order_growth_by_year_month(t)
-
-
-def top_payment_types(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.top_payment_types(t)
-
-
-def total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.total_revenue(t)
-
-
-def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.revenue_by_month(t)
-
-
-def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.revenue_trend(t)
-
-
-def revenue_by_year_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.revenue_by_year_month(t)
-
-
-def installment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.installment_distribution(t)
-
-
-def installments_by_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.installments_by_payment_type(t)
-
-
-def payments_with_type_mean(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.payments_with_type_mean(t)
-
-
-def top_countries_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.top_countries_by_revenue(t)
-
-
-def mean_payment_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.mean_payment_by_month(t)
-
-
-def cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return payments.cumulative_revenue(t)
-
-
-def units_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.units_by_category(t)
-
-
-def top_categories_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_categories_by_revenue(t)
-
-
-def mean_price_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.mean_price_by_category(t)
-
-
-def top_product_margins(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_product_margins(t)
-
-
-def top_categories_by_mean_margin(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_categories_by_mean_margin(t)
-
-
-def top_categories_by_profit(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_categories_by_profit(t)
-
-
-def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_products_by_revenue(t)
-
-
-def product_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.product_revenue_rank(t)
-
-
-def top_category_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_category_by_month(t)
-
-
-def top_categories_by_revenue_per_product(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.top_categories_by_revenue_per_product(t)
-
-
-def priciest_products_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.priciest_products_by_category(t)
-
-
-def freight_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return products.freight_by_category(t)
-
-
-def top_sellers_by_orders(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return sellers.top_sellers_by_orders(t)
-
-
-def revenue_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return sellers.revenue_by_seller(t)
-
-
-def seller_mean_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return sellers.seller_mean_monthly_sales(t)
-
-
-def seller_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return sellers.seller_revenue_growth(t)
-
-
-def mean_review_score(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.mean_review_score(t)
-
-
-def review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.review_score_distribution(t)
-
-
-def top_products_by_review(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.top_products_by_review(t)
-
-
-def top_categories_by_review(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.top_categories_by_review(t)
-
-
-def one_star_reviews_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.one_star_reviews_by_seller(t)
-
-
-def seller_ratings(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.seller_ratings(t)
-
-
-def best_rated_sellers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.best_rated_sellers(t)
-
-
-def worst_rated_sellers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.worst_rated_sellers(t)
-
-
-def sellers_below_rating(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.sellers_below_rating(t)
-
-
-def delivery_time_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.delivery_time_by_category(t)
-
-
-def delivery_time_by_seller_country(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.delivery_time_by_seller_country(t)
-
-
-def max_delay_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.max_delay_by_category(t)
-
-
-def seller_mean_delay(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.seller_mean_delay(t)
-
-
-def seller_mean_delay_when_late(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.seller_mean_delay_when_late(t)
-
-
-def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.late_delivery_rate(t)
-
-
-def late_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.late_rate_by_seller(t)
-
-
-def freight_by_seller_country(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.freight_by_seller_country(t)
-
-
-def freight_by_customer_country(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.freight_by_customer_country(t)
-
-
-def top_orders_by_freight(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return delivery.top_orders_by_freight(t)
-
-
-def uncategorized_product_count(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return quality.uncategorized_product_count(t)
-
-
-def uncategorized_product_sellers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return quality.uncategorized_product_sellers(t)
-
-
-def reviews_before_purchase(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return quality.reviews_before_purchase(t)
-
-
-def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return scorecards.seller_scorecard(t)
-
-
-def category_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return scorecards.category_scorecard(t)
-
-
-def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return scorecards.monthly_kpis(t)
-
-
-def clean_geolocations(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return prepare.clean_geolocations(t.geolocations)
-
-
-def dedupe_customers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return prepare.dedupe_customers(t.customers)
-
-
-def duplicate_subscribers(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return prepare.duplicate_subscribers(t.customers)
-
-
-def key_violations(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return integrity.key_violations(t)
-
-
-def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return integrity.foreign_key_orphans(t)
-
-
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return integrity.integrity_report(t)
+def over_tables(report: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``report`` as a function of a session and the folder of its tables."""
+    return lambda spark, root: report(Tables(spark, root))
+
+
+customer_count = over_tables(customers.customer_count)
+customer_cities = over_tables(customers.customer_cities)
+customers_by_city = over_tables(customers.customers_by_city)
+frequent_customers = over_tables(customers.frequent_customers)
+frequent_customers_by_transactions = over_tables(customers.frequent_customers_by_transactions)
+top_cities_by_orders = over_tables(customers.top_cities_by_orders)
+top_transactions_by_spend = over_tables(customers.top_transactions_by_spend)
+customers_without_review = over_tables(customers.customers_without_review)
+new_customers_by_year_month = over_tables(customers.new_customers_by_year_month)
+new_customers_by_month_label = over_tables(customers.new_customers_by_month_label)
+customer_types = over_tables(customers.customer_types)
+customer_type_counts = over_tables(customers.customer_type_counts)
+customer_lifetime_value = over_tables(customers.customer_lifetime_value)
+customer_order_span = over_tables(customers.customer_order_span)
+customer_profile = over_tables(customers.customer_profile)
+order_count = over_tables(orders.order_count)
+orders_by_status = over_tables(orders.orders_by_status)
+orders_by_year_month = over_tables(orders.orders_by_year_month)
+orders_by_month = over_tables(orders.orders_by_month)
+multi_seller_orders = over_tables(orders.multi_seller_orders)
+mean_order_size = over_tables(orders.mean_order_size)
+order_growth_by_month = over_tables(orders.order_growth_by_month)
+order_growth_by_year_month = over_tables(orders.order_growth_by_year_month)
+top_payment_types = over_tables(payments.top_payment_types)
+total_revenue = over_tables(payments.total_revenue)
+revenue_by_month = over_tables(payments.revenue_by_month)
+revenue_trend = over_tables(payments.revenue_trend)
+revenue_by_year_month = over_tables(payments.revenue_by_year_month)
+installment_distribution = over_tables(payments.installment_distribution)
+installments_by_payment_type = over_tables(payments.installments_by_payment_type)
+payments_with_type_mean = over_tables(payments.payments_with_type_mean)
+top_countries_by_revenue = over_tables(payments.top_countries_by_revenue)
+mean_payment_by_month = over_tables(payments.mean_payment_by_month)
+cumulative_revenue = over_tables(payments.cumulative_revenue)
+units_by_category = over_tables(products.units_by_category)
+top_categories_by_revenue = over_tables(products.top_categories_by_revenue)
+mean_price_by_category = over_tables(products.mean_price_by_category)
+top_product_margins = over_tables(products.top_product_margins)
+top_categories_by_mean_margin = over_tables(products.top_categories_by_mean_margin)
+top_categories_by_profit = over_tables(products.top_categories_by_profit)
+top_products_by_revenue = over_tables(products.top_products_by_revenue)
+product_revenue_rank = over_tables(products.product_revenue_rank)
+top_category_by_month = over_tables(products.top_category_by_month)
+top_categories_by_revenue_per_product = over_tables(products.top_categories_by_revenue_per_product)
+priciest_products_by_category = over_tables(products.priciest_products_by_category)
+freight_by_category = over_tables(products.freight_by_category)
+top_sellers_by_orders = over_tables(sellers.top_sellers_by_orders)
+revenue_by_seller = over_tables(sellers.revenue_by_seller)
+seller_mean_monthly_sales = over_tables(sellers.seller_mean_monthly_sales)
+seller_revenue_growth = over_tables(sellers.seller_revenue_growth)
+mean_review_score = over_tables(reviews.mean_review_score)
+review_score_distribution = over_tables(reviews.review_score_distribution)
+top_products_by_review = over_tables(reviews.top_products_by_review)
+top_categories_by_review = over_tables(reviews.top_categories_by_review)
+one_star_reviews_by_seller = over_tables(reviews.one_star_reviews_by_seller)
+seller_ratings = over_tables(reviews.seller_ratings)
+best_rated_sellers = over_tables(reviews.best_rated_sellers)
+worst_rated_sellers = over_tables(reviews.worst_rated_sellers)
+sellers_below_rating = over_tables(reviews.sellers_below_rating)
+delivery_time_by_category = over_tables(delivery.delivery_time_by_category)
+delivery_time_by_seller_country = over_tables(delivery.delivery_time_by_seller_country)
+max_delay_by_category = over_tables(delivery.max_delay_by_category)
+seller_mean_delay = over_tables(delivery.seller_mean_delay)
+seller_mean_delay_when_late = over_tables(delivery.seller_mean_delay_when_late)
+late_delivery_rate = over_tables(delivery.late_delivery_rate)
+late_rate_by_seller = over_tables(delivery.late_rate_by_seller)
+freight_by_seller_country = over_tables(delivery.freight_by_seller_country)
+freight_by_customer_country = over_tables(delivery.freight_by_customer_country)
+top_orders_by_freight = over_tables(delivery.top_orders_by_freight)
+uncategorized_product_count = over_tables(quality.uncategorized_product_count)
+uncategorized_product_sellers = over_tables(quality.uncategorized_product_sellers)
+reviews_before_purchase = over_tables(quality.reviews_before_purchase)
+seller_scorecard = over_tables(scorecards.seller_scorecard)
+category_scorecard = over_tables(scorecards.category_scorecard)
+monthly_kpis = over_tables(scorecards.monthly_kpis)
+clean_geolocations = over_tables(lambda t: prepare.clean_geolocations(t.geolocations))
+dedupe_customers = over_tables(lambda t: prepare.dedupe_customers(t.customers))
+duplicate_subscribers = over_tables(lambda t: prepare.duplicate_subscribers(t.customers))
+key_violations = over_tables(integrity.key_violations)
+foreign_key_orphans = over_tables(integrity.foreign_key_orphans)
+integrity_report = over_tables(integrity.integrity_report)
+seller_handling_time = over_tables(operations.seller_handling_time)
+payment_mix_by_month = over_tables(operations.payment_mix_by_month)
+repeat_purchase_rate_by_cohort = over_tables(operations.repeat_purchase_rate_by_cohort)
+review_answer_lag_by_seller = over_tables(operations.review_answer_lag_by_seller)
+delivery_estimate_accuracy_by_month = over_tables(operations.delivery_estimate_accuracy_by_month)
+freight_ratio_by_category = over_tables(operations.freight_ratio_by_category)
+cancellation_rate_by_seller = over_tables(operations.cancellation_rate_by_seller)
+review_score_by_delivery_lateness = over_tables(reviews.review_score_by_delivery_lateness)
+customer_rfm_scores = over_tables(customers.customer_rfm_scores)
+customer_retention = over_tables(customers.customer_retention)
+order_conflicts = over_tables(orders.order_conflicts)
+payment_mismatches = over_tables(orders.payment_mismatches)
+products_bought_together = over_tables(products.products_bought_together)
+review_word_scores = over_tables(reviews.review_word_scores)
+seller_rating_trend = over_tables(reviews.seller_rating_trend)
+delivery_lanes = over_tables(delivery.delivery_lanes)
 
 
 def prepare_marketplace(spark: SparkSession, root: str) -> DataFrame:
-    """Prepared tables of ``root`` written to a new folder under the shared checkpoint location."""
-    return prepare_job.prepare_marketplace(spark, root, shared_folder(spark, "prepared"))
+    """Prepared tables of ``root``, written to shared storage in place of those of an earlier run."""
+    return prepare_job.prepare_marketplace(spark, root, output_folder(spark, "prepared", root))
 
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Every report over the tables of ``root``, written to a new folder under the shared checkpoint location."""
-    return report_job.run_reports(open_tables(spark, root), shared_folder(spark, "reports"))
+    """Every report over the tables of ``root``, written to shared storage in place of those of an earlier run."""
+    return report_job.run_reports(Tables(spark, root), output_folder(spark, "reports", root))
 
 
 def streaming_orders_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -458,43 +154,3 @@ def streaming_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     return monthly.streaming_revenue_by_month(spark, f"{base}/order_payments.parquet", f"{base}/shop_orders.parquet",
                                               shared_folder(spark, "streaming/revenue_by_month"))
-
-
-def seller_handling_time(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.seller_handling_time(t)
-
-
-def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.payment_mix_by_month(t)
-
-
-def repeat_purchase_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.repeat_purchase_rate_by_cohort(t)
-
-
-def review_answer_lag_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.review_answer_lag_by_seller(t)
-
-
-def delivery_estimate_accuracy_by_month(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.delivery_estimate_accuracy_by_month(t)
-
-
-def freight_ratio_by_category(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.freight_ratio_by_category(t)
-
-
-def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return operations.cancellation_rate_by_seller(t)
-
-
-def review_score_by_delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return reviews.review_score_by_delivery_lateness(t)

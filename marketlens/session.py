@@ -6,7 +6,10 @@ cluster session only needs the same SQL settings, which ``apply_settings`` sets.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +50,13 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
     return apply_settings(builder.getOrCreate())
 
 
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the whole cluster")
+    return f"{root.rstrip('/')}/marketlens"
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the cluster's shared checkpoint location.
 
@@ -54,10 +64,28 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     driver can reach. Jobs write checkpoints, streaming progress and intermediate tables there, never to a
     machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the whole cluster")
-    return f"{root.rstrip('/')}/marketlens/{purpose}/{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared checkpoint location for results made from ``source``; the same on every call."""
+    return f"{_shared_root(spark)}/{purpose}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in shared storage for tables that only the steps inside read; it is removed after them."""
+    path = shared_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -10,8 +10,9 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from marketlens.sources import schemas
 
@@ -38,26 +39,34 @@ def scan_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
 
 
 def load_csv(spark: SparkSession, path: str, table: str, sep: str = ",",
-             timestamp_format: str = "yyyy-MM-dd HH:mm:ss", date_format: str = "yyyy-MM-dd",
-             multiline: bool = True) -> DataFrame:
+             timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]", date_format: str = "yyyy-MM-dd",
+             multiline: bool = True, null: str = "\\N", escape: str = "\\") -> DataFrame:
     """Import a raw CSV export with a header line into its typed table.
 
-    A malformed value fails the read. ``\\N`` marks NULL, so a quoted empty field stays empty text and empty
-    comments and location fields survive the import as they were exported. Free text such as review comments can
-    hold line breaks inside quotes, which ``multiline`` allows; Spark then reads each file in one task, so large
-    exports should arrive as many files.
+    The header must name the table's columns in order, and a value that doesn't fit its column's type fails the read, also
+    an amount with more decimals than the column has. ``null`` marks NULL, so a quoted empty field stays empty text; it
+    must be a text that no value has. ``escape`` stands before a quote inside a value (a quote, where quotes are doubled).
+    Spaces, backslashes and line breaks stay as they are. Free text such as review comments can hold line breaks inside
+    quotes, which ``multiline`` allows; Spark then reads each file in one task, so large exports should arrive as folders
+    of many files.
     """
-    return (spark.read.schema(schemas.RAW_TABLES[table])
-            .option("header", "true")
-            .option("sep", sep)
-            .option("mode", "FAILFAST")
-            .option("multiLine", "true" if multiline else "false")
-            .option("nullValue", "\\N")
-            .option("emptyValue", "")
-            .option("timestampNTZFormat", timestamp_format)
-            .option("dateFormat", date_format)
+    schema = schemas.RAW_TABLES[table]
+    amounts = [field for field in schema if isinstance(field.dataType, DecimalType)]
+    wide = StructType([StructField(f.name, DecimalType(38, 18) if f in amounts else f.dataType) for f in schema])
+    rows = (spark.read.schema(wide)
+            .options(header="true", sep=sep, mode="FAILFAST", multiLine=str(multiline), enforceSchema="false", nullValue=null,
+                     emptyValue="", escape=escape, lineSep="\n", ignoreLeadingWhiteSpace="false",
+                     ignoreTrailingWhiteSpace="false", timestampNTZFormat=timestamp_format, dateFormat=date_format)
             .csv(path))
 
+    def fitting(field: StructField) -> Column:
+        value = F.col(field.name)
+        short = value.try_cast(field.dataType)
+        wrong = F.concat(F.lit(f"{table}.{field.name} doesn't fit {field.dataType.simpleString()}: "), value.cast("string"))
+        return F.when(value.isNull() | (short == value), short).otherwise(F.raise_error(wrong).cast(field.dataType))
+
+    return rows.withColumns({field.name: fitting(field) for field in amounts}) if amounts else rows
+
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table at ``path`` and return the stored table read back.
@@ -114,7 +123,11 @@ class Tables:
     def prepared(cls, spark: SparkSession, root: str, raw_root: str) -> "Tables":
         """The current output of the preparation job under ``root``. The raw customer and location lists, which some
         reports and key rules need besides the clean ones, are read from ``raw_root``."""
-        stored, raw = current_version(spark, root), cls(spark, raw_root)
+        return cls.stored(spark, current_version(spark, root), cls(spark, raw_root))
+
+    @classmethod
+    def stored(cls, spark: SparkSession, stored: str, raw: "Tables") -> "Tables":
+        """The prepared tables in the folder ``stored``, with the customer and location lists of ``raw``."""
         return cls(spark, stored, frames={
             "customers": raw.customers, "geolocations": raw.geolocations,
             "clean_customers": spark.read.parquet(f"{stored}/customer_list_clean.parquet"),

@@ -133,6 +133,14 @@ CASES = [
      operations.FREIGHT_RATIO_BY_CATEGORY_SQL, True),
     ("cancellation_rate_by_seller", operations.cancellation_rate_by_seller,
      operations.CANCELLATION_RATE_BY_SELLER_SQL, True),
+    ("products_bought_together", products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("review_word_scores", reviews.review_word_scores, reviews.REVIEW_WORD_SCORES_SQL, False),
+    ("customer_rfm_scores", customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL, False),
+    ("delivery_lanes", delivery.delivery_lanes, delivery.DELIVERY_LANES_SQL, False),
+    ("seller_rating_trend", reviews.seller_rating_trend, reviews.SELLER_RATING_TREND_SQL, True),
+    ("payment_mismatches", orders.payment_mismatches, orders.PAYMENT_MISMATCHES_SQL, False),
+    ("customer_retention", customers.customer_retention, customers.CUSTOMER_RETENTION_SQL, True),
+    ("order_conflicts", orders.order_conflicts, orders.ORDER_CONFLICTS_SQL, False),
 ]
 
 
