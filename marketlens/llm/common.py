@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import marketlens
-from marketlens.session import shared_folder
 
 #: The columns of a table of documents.
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -64,22 +62,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-@contextmanager
-def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the cluster's shared storage for tables that only the steps inside read; it is removed after."""
-    path = shared_folder(spark, purpose)
-    try:
-        yield path
-    finally:
-        remove_folder(spark, path)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller made itself."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def store(df: DataFrame, path: str) -> DataFrame:
     """``df`` written as Parquet to a new folder and read from there."""
     df.write.parquet(path)

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_rows, passing_folder, read_table, share_package, store
+from marketlens.llm.common import map_rows, read_table, share_package, store
 from marketlens.operators.ranking import top_per_group
+from marketlens.session import passing_folder
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
