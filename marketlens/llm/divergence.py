@@ -13,6 +13,7 @@ Shares of terms in a source are smoothed and kept as whole billionths, so all re
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,11 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                 uses[lang, source].update(chunks)
                 held[lang, source].update(set(chunks))
             for (lang, source), found in uses.items():
-                size, chunks = len(found), list(found)
+                size, docs_of = len(found), held[lang, source]
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([lang] * size, pa.string()), "source": pa.array([source] * size, pa.string()),
-                    "chunk": pa.array(chunks, pa.binary()), "uses": pa.array(list(found.values()), pa.int64()),
-                    "docs": pa.array([held[lang, source][chunk] for chunk in chunks], pa.int64())})
+                    "chunk": pa.array(list(found), pa.binary()), "uses": pa.array(list(found.values()), pa.int64()),
+                    "docs": pa.array(list(map(docs_of.__getitem__, found)), pa.int64())})
 
     share_package(docs.sparkSession)
     counted = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
@@ -66,7 +67,7 @@ def _listed(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
     The filter that the tasks share has a fixed size. The more chunks there are, the more others pass it.
     """
-    place = F.xxhash64("chunk").bitwiseAND(2 ** FILTER_BITS - 1)
+    place = F.crc32(F.col("chunk").cast("binary")).bitwiseAND(2 ** FILTER_BITS - 1)
     bits = np.zeros((2 ** FILTER_BITS // 2 ** 15, 2 ** 12), dtype=np.uint8)
     for row in (chunks.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(2 ** 15 - 1).alias("bit"))
                 .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator()):
@@ -76,8 +77,7 @@ def _listed(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     def rows(langs, texts):
         asked = [set(text.split()) for text in texts]
         every = list(set().union(*asked))
-        places = np.array([xxhash.xxh64_intdigest(chunk, 42) for chunk in every], dtype=np.uint64) & np.uint64(2 ** FILTER_BITS - 1)
-        places = places.astype(np.int64)
+        places = np.fromiter(map(crc32, every), np.int64, len(every)) & (2 ** FILTER_BITS - 1)
         wanted = {every[i] for i in np.flatnonzero(shared.value[places >> 3] >> (places & 7) & 1)}
         for lang, text, held in zip(langs, texts, asked):
             found = held & wanted
@@ -85,18 +85,18 @@ def _listed(docs: DataFrame, chunks: DataFrame) -> DataFrame:
                 text_id = xxhash.xxh3_128_digest(text)
                 yield from ((lang, text_id, chunk) for chunk in found)
 
-    found = map_rows(docs.select("lang", F.col("text").cast("binary")), rows, "lang string, text_id binary, chunk binary",
-                     at_once=2000)
+    found = map_rows(docs.select("lang", F.col("text").cast("binary")), rows, "lang string, text_id binary, chunk binary")
     return found.withColumn("chunk", F.col("chunk").cast("string"))
 
 
-def common_terms(docs: DataFrame, counts: DataFrame, terms: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang`` and ``term`` for terms that at least ``least`` of the language's rows hold."""
-    by_lang = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")).join(terms, "chunk")
-    bounds = by_lang.groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high"))
-    bounds = bounds.where(F.col("high") >= least).checkpoint()
-    open_terms = bounds.where(F.col("low") < least).select("lang", "term")
-    open_chunks = by_lang.join(open_terms, ["lang", "term"]).select("lang", "chunk", "term").distinct().checkpoint()
+def common_terms(docs: DataFrame, by_lang: DataFrame, terms: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
+    """``lang`` and ``term`` for terms that at least ``least`` of the language's rows hold.
+
+    ``by_lang`` has the number of rows (``docs``) for each ``lang`` and ``chunk``, and ``terms`` the terms of each chunk.
+    """
+    bounds = (by_lang.join(terms, "chunk").groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high"))
+              .where(F.col("high") >= least).checkpoint())
+    open_chunks = terms.join(bounds.where(F.col("low") < least).select("lang", "term"), "term").distinct().checkpoint()
     # Rows with equal texts list the same chunks, so they are counted under one id.
     copies = _listed(docs, open_chunks).groupBy("lang", "text_id", "chunk").agg(F.count("*").alias("copies"))
     decided = (copies.join(open_chunks, ["lang", "chunk"]).groupBy("lang", "term", "text_id").agg(F.max("copies").alias("docs"))
@@ -160,8 +160,9 @@ def compare_sources(docs: DataFrame, least: int = MIN_DOCUMENTS, top: int = TOP_
     docs = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source", "text")))
     with passing_folder(spark, "divergence") as folder:
         counts = store(chunk_counts(docs), f"{folder}/counts")
-        terms = store(counts.select("chunk").distinct().select("chunk", terms_of("chunk").alias("term")), f"{folder}/terms")
-        kept = common_terms(docs, counts, terms, least).checkpoint()
+        by_lang = store(counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")), f"{folder}/by_lang")
+        terms = store(by_lang.select("chunk").distinct().select("chunk", terms_of("chunk").alias("term")), f"{folder}/terms")
+        kept = common_terms(docs, by_lang, terms, least).checkpoint()
         uses = (counts.join(terms.join(kept, "term"), ["lang", "chunk"]).groupBy("lang", "source", "term")
                 .agg(F.sum("uses").alias("uses")).checkpoint())
 
