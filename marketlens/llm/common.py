@@ -34,7 +34,7 @@ def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str, a
     kinds = [types[kind] for _, kind in df.sparkSession.createDataFrame([], schema).dtypes]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, at_once or len(b)) for b in batches for i in range(0, len(b), at_once or len(b))):
+        for batch in parts(batches, at_once) if at_once else batches:
             found = list(rows(*(column.to_pylist() for column in batch.columns)))
             columns = zip(*found) if found else [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -43,6 +43,11 @@ def map_rows(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str, a
     return df.mapInArrow(run, schema)
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, without copying them."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver has it, if it isn't installed for them."""
     home, environment = os.path.dirname(os.path.dirname(marketlens.__file__)), spark.sparkContext.environment

@@ -18,10 +18,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, fold, map_rows, read_table
+from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, fold, map_rows, parts, read_table
 from marketlens.llm.logistic import fit_logistic
 
 ORDER = 5
@@ -29,6 +30,7 @@ DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0  # in the class models: a sequence seen once or twice is no evidence by itself
 TOP_WORDS = 8
 THRESHOLD = 0.3  # from this score on, a document is toxic
+SAMPLE = 20_000  # most labelled rows that the models and the curve are fitted on
 STRONG = 4.0  # a word's log ratio that counts as strong evidence
 
 
@@ -99,7 +101,11 @@ def _shared_model(grams: DataFrame) -> DataFrame:
 
 def fit_models(labelled: DataFrame, text: str = "text", label: str = "toxic") -> tuple[Ratios, Ratios]:
     """The log ratios of all known sequences, and of all known contexts."""
-    grams = sequence_counts(labelled, text, label).checkpoint()
+    return models_of(sequence_counts(labelled, text, label).checkpoint())
+
+
+def models_of(grams: DataFrame) -> tuple[Ratios, Ratios]:
+    """The log ratios of the counted sequences, and of their contexts."""
     context = Window.partitionBy("context")
     known = grams.withColumn("context", F.expr(f"substr(gram, 1, {ORDER - 1})"))
     for name in ("toxic", "ordinary"):
@@ -157,30 +163,36 @@ def evidence(models: tuple[Ratios, Ratios], text: str | None) -> list[float]:
     return [float(ratio.mean()), float(np.log1p(len(words))), strong, *best, *[0.0] * (TOP_WORDS - len(best))]
 
 
-def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = 20_000, key: str = "doc_id",
+def toxicity_scorer(labelled: DataFrame, held: DataFrame, sample: int = SAMPLE, key: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> Callable[[str | None], float]:
     """A function from a whole text to its toxicity, 0 to 1, that tasks can call.
 
     The curve is fitted on up to ``sample`` rows of ``held``, which should be other labelled rows, with models that count
-    only ``labelled``. Then the models count all rows of both. Null and empty texts carry no evidence and get the curve's value for none.
+    only ``labelled``. Then the counts of both are added up for the final models, so each text is counted once. Null and
+    empty texts carry no evidence and get the curve's value for none.
     """
-    models = labelled.sparkSession.sparkContext.broadcast(fit_models(labelled, text, label))
+    context = labelled.sparkSession.sparkContext
+    first, more = (sequence_counts(rows, text, label).checkpoint() for rows in (labelled, held))
+    models = context.broadcast(models_of(first))
     points = map_rows(
-        held.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(sample).select(text, label),
-        lambda texts, labels: ((evidence(models.value, t), int(y)) for t, y in zip(texts, labels)),
-        "x array<double>, y int").toArrow().to_pydict()
+        held.where(F.col(label).isNotNull()).select(key, text, label),
+        lambda keys, texts, labels: ((k, evidence(models.value, t), int(y)) for k, t, y in zip(keys, texts, labels)),
+        "id bigint, x array<double>, y int", at_once=500)
+    points = points.orderBy(F.xxhash64("id"), "x").limit(sample).toArrow().to_pydict()
     curve = fit_logistic(np.array(points["x"], dtype=float).reshape(-1, 3 + TOP_WORDS), np.array(points["y"], dtype=float))
-    every = labelled.select(text, label).union(held.select(text, label))
-    final = labelled.sparkSession.sparkContext.broadcast(fit_models(every, text, label))
+    both = first.union(more).groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    final = context.broadcast(models_of(both.checkpoint()))
     return lambda value: float(curve(np.array([evidence(final.value, value)]))[0])
 
 
 def _document_scorer(spark: SparkSession, root: str) -> Callable[[str | None], float]:
-    """The scorer learnt from the stored documents and labels, without the labels of one fold in four."""
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    labelled = read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
-    labelled = labelled.withColumn("fold", fold("doc_id", 4))
-    return toxicity_scorer(labelled.where("fold in (0, 1)"), labelled.where("fold = 3"))
+    """The scorer learnt from up to SAMPLE labelled documents, none of them in the fold that is held out."""
+    label_fold = fold("doc_id", 4)
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull() & (label_fold != 2))
+    # At most SAMPLE short rows, so they can go to every task and no text moves.
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE)
+    labelled = read_table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return toxicity_scorer(labelled.where(label_fold != 3), labelled.where(label_fold == 3))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -193,15 +205,17 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
             yield key, found, int(found >= THRESHOLD)
 
     scored = map_rows(read_table(spark, root, "documents").select("doc_id", "text"), rows,
-                      "doc_id bigint, score double, predicted int")
+                      "doc_id bigint, score double, predicted int", at_once=500)
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", "predicted")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without the toxic ones."""
+    """``docs`` without the toxic ones. Null and empty texts are not toxic by themselves: they get the score of a text
+    without evidence."""
     score = _document_scorer(spark, root)
 
-    def rows(*columns):
-        return (row for row in zip(*columns) if score(row[1]) < THRESHOLD)
+    def keep(batches):
+        for part in parts(batches, 200):
+            yield part.filter(pa.array([score(text) < THRESHOLD for text in part.column("text").to_pylist()], pa.bool_()))
 
-    return map_rows(docs.select(*DOCUMENT_COLUMNS), rows, DOCUMENT)
+    return docs.select(*DOCUMENT_COLUMNS).mapInArrow(keep, DOCUMENT)
