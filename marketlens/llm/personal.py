@@ -12,9 +12,11 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, map_rows, read_table
+from marketlens.llm.common import DOCUMENT, DOCUMENT_COLUMNS, map_rows, parts, read_table, share_package
 
 
 class Span(NamedTuple):
@@ -27,27 +29,32 @@ class Span(NamedTuple):
 
 
 BASE = ("email", "ip", "card", "phone")
-KINDS = (*BASE, "iban", "secret", "access_key")
+KINDS = (*BASE, "iban", "secret", "access_key", "private_key")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 # Parts joined by dots, at least one of them 16 characters long.
 SECRET = re.compile(r"[=:] ?[\"']?(?=[A-Za-z0-9_/+.-]*?[A-Za-z0-9_/+-]{16})([A-Za-z0-9_/+-]++(?:\.[A-Za-z0-9_/+-]++)*+)")
+# A password that its name stands right before can be short; one digit or sign tells it from an ordinary word.
+PASSWORD = re.compile(r"(?:password|passwd|pwd|passphrase) ?[=:] ?[\"']?(?=[^\s\"']*[0-9!@#$%^&*])([^\s\"',;]{6,})", re.I)
+BEARER = re.compile(r"\bBearer ([A-Za-z0-9_/+=.~-]{8,})")
+PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[A-Za-z0-9+/=\s:,-]*?-----END \1PRIVATE KEY-----")
 CONTEXT = {
     "email": re.compile(r"mail|contact|write|reply", re.I),
     "ip": re.compile(r"\bip\b|address|server|host|login", re.I),
     "card": re.compile(r"card|visa|credit|payment", re.I),
     "phone": re.compile(r"phone|call|mobile|tel\b|fax", re.I),
     "iban": re.compile(r"iban|account|bank|konto", re.I),
-    "secret": re.compile(r"passw|token|secret|api.?key|credential", re.I),
+    "secret": re.compile(r"passw|passphrase|\bpwd|token|secret|api.?key|credential|bearer", re.I),
     "access_key": re.compile(r"aws|access|secret", re.I),
+    "private_key": re.compile(r"ssh|rsa|pem|certificate", re.I),
 }
 # Score of a confirmed find without and with a context word. Below LEAST it is left out.
 SCORES = {"email": (0.9, 1.0), "ip": (0.6, 0.9), "card": (0.8, 1.0), "phone": (0.7, 0.95), "iban": (0.9, 1.0),
-          "secret": (0.2, 0.9), "access_key": (0.9, 1.0)}
+          "secret": (0.2, 0.9), "access_key": (0.9, 1.0), "private_key": (0.95, 1.0)}
 LEAST = 0.5
 NEARBY = 40
 
@@ -93,14 +100,20 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         if 9 <= len(digits(m[0])) <= 15:
             yield "phone", *m.span()
     for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod_97(account):
-            yield "iban", *m.span()
-    for m in SECRET.finditer(text):
-        if digits(m[1]):
-            yield "secret", *m.span(1)
+        # Capitals that follow look like more of the number, so it ends at the last place where its checksum holds.
+        for end in (m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 14, -1) if m[0][i] == " ")):
+            account = text[m.start():end].replace(" ", "")
+            if len(account) >= 15 and mod_97(account):
+                yield "iban", m.start(), end
+                break
+    secrets = {m.span(1) for m in SECRET.finditer(text) if digits(m[1])}
+    # The names before these two are context enough, and near enough to be found as such.
+    secrets |= {m.span(1) for pattern in (PASSWORD, BEARER) for m in pattern.finditer(text)}
+    yield from (("secret", *span) for span in secrets)
     for m in ACCESS_KEY.finditer(text):
         yield "access_key", *m.span()
+    for m in PRIVATE_KEY.finditer(text):
+        yield "private_key", *m.span()
 
 
 def find_personal(text: str | None) -> list[Span]:
@@ -146,10 +159,12 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with personal data masked in ``text``, and ``n_chars`` counted anew."""
-    def rows(keys, texts, langs, sources, _):
-        for key, text, lang, source in zip(keys, texts, langs, sources):
-            masked = mask_personal(text)
-            yield key, masked, lang, source, None if masked is None else len(masked)
-
-    return map_rows(docs.select(*DOCUMENT_COLUMNS), rows, DOCUMENT)
+    """``docs`` with personal data masked in ``text``, and ``n_chars`` counted anew. Null texts stay null."""
+    def mask(batches):
+        for part in parts(batches, 200):
+            texts = pa.array([mask_personal(text) for text in part.column("text").to_pylist()], pa.string())
+            columns = {**dict(zip(part.schema.names, part.columns)), "text": texts, "n_chars": pc.utf8_length(texts).cast(pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    share_package(spark)
+    return docs.select(*DOCUMENT_COLUMNS).mapInArrow(mask, DOCUMENT)

@@ -187,6 +187,17 @@ def test_long_and_dotted_secrets_are_masked_whole():
     assert personal.mask_personal("token: see part1.of.the.manual") == "token: see part1.of.the.manual"
 
 
+def test_short_passwords_bearer_tokens_keys_and_accounts_before_capitals():
+    # Made-up secrets; the accounts only have right check digits.
+    masked = {
+        "password: hunter2": "password: <secret>", "Authorization: Bearer abc.DEF-123": "Authorization: Bearer <secret>",
+        "password: see the manual": "password: see the manual",
+        "a -----BEGIN RSA PRIVATE KEY-----\nMIIabc+/=\n-----END RSA PRIVATE KEY----- b": "a <private_key> b",
+        "IBAN: BE68 5390 0754 7034 BIC KREDBEBB": "IBAN: <iban> BIC KREDBEBB", "AT61 1904 3002 3457 3201 EUR 5": "<iban> EUR 5",
+        "ES91 2100 0418 4502 0005 1332 BIC": "<iban> BIC", "BE69 5390 0754 7034 BIC": "BE69 5390 0754 7034 BIC"}
+    assert {text: personal.mask_personal(text) for text in masked} == masked
+
+
 def test_copies_of_a_vector_find_the_smallest_ids(spark):
     random_ = np.random.default_rng(4)
     vectors = random_.normal(size=(900, 16))
