@@ -21,8 +21,9 @@ from marketlens.llm.common import map_rows, read_table, tokenizer_file
 
 PIECE = re.compile(" *[^ ]+| +")
 # Places inside a piece that no token reaches over: a letter before a stop, comma or line break, and a word that
-# follows a single line break.
-BREAK = re.compile(r"(?<=[^\W\d_])(?=[.,\n])|(?<=\S\n)(?=\w)")
+# follows a single line break. Letters that normalisation can turn into a letter and a combining mark don't count, as the
+# mark joins the sign after it. These ranges of Latin, Greek and Cyrillic letters hold none.
+BREAK = re.compile(r"(?<=[^\W\d_])(?<=[A-Za-z\u00C0-\u012F\u0131-\u024F\u0370-\u052F])(?=[.,\n])|(?<=\S\n)(?=\w)")
 
 
 class _Pieces(dict):

@@ -41,6 +41,22 @@ def test_token_ids_equal_the_tokenizer_library(text):
     assert packing.token_ids(packing._ranks(), text).tolist() == [*expected, 0]
 
 
+def test_every_letter_before_punctuation_encodes_as_the_library_does():
+    words, plain = bpe.tokenizer_file("word_bpe_49k.json"), tokenizer("word_bpe_49k.json")
+    letters = [chr(c) for c in (*range(0x3400), *range(0xA000, 0xD800, 37), *range(0xF900, 0x11000), *range(0x1D100, 0x1D200)) if chr(c).isalpha()]
+    texts = [f"{before}{letter}{sign}b" for letter in letters for before, sign in (("", "."), ("a", ","), ("a", "\n"), (" ", ".\n"))]
+    for text, found in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(bpe.encode_text(words, text), dtype="<u4").tolist() == found.ids, ascii(text)
+
+
+def test_random_texts_encode_as_the_library_does():
+    maker, words, plain = random.Random(21), bpe.tokenizer_file("word_bpe_49k.json"), tokenizer("word_bpe_49k.json")
+    signs = "aB1 .,\n'\"-_éİßǅΣςЙ\u095C\u09DF\u0A36\u05E9\u05C1\uFB2A東\u3000\u0301\u200D\U0001F44D\t\r\xA0"
+    texts = ["".join(maker.choices(signs, k=maker.randint(1, 60))) for _ in range(20_000)]
+    for text, found in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(bpe.encode_text(words, text), dtype="<u4").tolist() == found.ids, ascii(text)
+
+
 def test_packing_places_every_token_once(spark):
     maker = random.Random(3)
     docs = [(i, prose(maker, maker.choice([5, 40, 90, 90, 300]))) for i in range(400)]
