@@ -2,7 +2,7 @@
 
 Toxic documents go, lines that recur across documents go, one document of each near-duplicate group stays, personal
 data is masked, and the rest is packed into training sequences. Each stage writes its result as Parquet to a folder of
-its own in the cluster's shared checkpoint folder, and the next one reads it from there.
+its own in the cluster's shared checkpoint folder, and the next one reads it from there. Only the last result stays.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from marketlens.llm.packing import pack_kept
 from marketlens.llm.personal import mask_documents
 from marketlens.llm.simhash import keep_one_of_each
 from marketlens.llm.toxicity import drop_toxic
-from marketlens.session import shared_folder
+from marketlens.session import remove_folder, shared_folder
 
 STAGES = [
     ("toxicity", drop_toxic),
@@ -34,4 +34,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs

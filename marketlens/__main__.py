@@ -1,6 +1,7 @@
 """Command line for the marketplace jobs.
 
     python -m marketlens prepare SOURCE OUTPUT       # load, repair, deduplicate, validate and write the tables
+    python -m marketlens refresh EXPORTS OUTPUT      # from raw CSV exports to prepared tables and stored reports
     python -m marketlens reports TABLES OUTPUT       # write every business report under OUTPUT
     python -m marketlens report NAME TABLES          # show one report
     python -m marketlens check TABLES                # show the violation count of every key rule
@@ -16,6 +17,7 @@ import argparse
 
 from marketlens.operators.integrity import integrity_report
 from marketlens.plans.prepare_job import prepare_marketplace
+from marketlens.plans.refresh_job import refresh_marketplace
 from marketlens.plans.report_job import ALL_REPORTS, REPORTS, run_reports
 from marketlens.session import build_session
 from marketlens.sources.tables import Tables
@@ -28,6 +30,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("prepare", help="prepare the raw tables")
     p.add_argument("source")
     p.add_argument("output")
+    f = sub.add_parser("refresh", help="import CSV exports, prepare them and write every report")
+    f.add_argument("exports")
+    f.add_argument("output")
     r = sub.add_parser("reports", help="write every report")
     r.add_argument("tables")
     r.add_argument("output")
@@ -45,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("marketlens")
     if args.command == "prepare":
         prepare_marketplace(spark, args.source, args.output).show(truncate=False)
+    elif args.command == "refresh":
+        refresh_marketplace(spark, args.exports, args.output).show(len(REPORTS) + 9, truncate=False)
     elif args.command == "reports":
         run_reports(Tables(spark, args.tables), args.output).show(len(REPORTS), truncate=False)
     elif args.command == "report":
