@@ -13,8 +13,8 @@ after rows purchased later still counts.
 
 ``revenue_by_month_stream`` matches payments to orders with a stream-stream join on ``order_id``, so a payment that
 arrives before its order waits in state until the order arrives, and the result does not depend on arrival order.
-Payments carry no event time, so that join state cannot be bounded by a watermark; it is keyed by ``order_id`` and
-spread over the shuffle partitions (a RocksDB state store keeps it on local disk of the executors).
+Payments carry no event time, so that join state cannot be bounded by a watermark; it is keyed by ``order_id``, spread
+over the shuffle partitions and kept in RocksDB, on disk instead of in the executors' memory.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from marketlens.sources import schemas
 
 _MONTH_DAYS_MARGIN = 32
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _stream_path(path: str) -> str:
@@ -113,7 +115,12 @@ def revenue_by_month_stream(spark: SparkSession, payments_path: str, orders_path
         return batch.groupBy("month").agg(F.sum("payment_value").alias("revenue"))
 
     builder = matched.writeStream.outputMode("append").foreachBatch(_batch_writer(output_dir, per_month))
-    return _run(builder, checkpoint_dir, until_done)
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)  # a query keeps the store that it starts with
+    try:
+        return _run(builder, checkpoint_dir, until_done)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def revenue_by_month_result(spark: SparkSession, output_dir: str) -> DataFrame:
