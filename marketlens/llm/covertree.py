@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import map_rows, read_table, share_package
 from marketlens.llm.components import connected_components
-from marketlens.llm.vectors import stack, unit_vectors
+from marketlens.llm.vectors import for_each_width, stack, unit_vectors
 
 RADII = (1.0, 0.5, 0.25, 0.125)
 PAIRED_FROM = 2  # the level from which single pairs of nodes are followed
 SLACK = 2e-3  # more than the error of a distance taken in single precision
 MOST = 200_000  # node pairs visited at once
 PART = 25_000  # and compared at once, which bounds the memory of a task
+LINKS = "id bigint, links bigint, low bigint"
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -193,9 +194,23 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, block_rows: int = 4096,
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row of ``table``.
 
     Links hold between vectors with at least this ``cosine``. The top level has one centre for each ``block_rows``
-    vectors, up to ``centres``. Vectors that cannot be compared have no links and are kept.
+    vectors, up to ``centres``. Vectors that cannot be compared have no links and are kept; those with different numbers
+    of components are not compared with each other.
     """
     units = unit_vectors(table, key, vector).withColumnRenamed(key, "id").checkpoint()
+    share_package(table.sparkSession)
+    found = for_each_width(units, lambda own, _: _links(own, cosine, block_rows, centres), LINKS)
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
+    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    return (table.select(key).join(links, F.col(key) == links["id"], "left")
+            .join(groups, F.col(key) == groups["node"], "left")
+            .select(key, F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce("component", key).alias("component_id"))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+
+
+def _links(units: DataFrame, cosine: float, block_rows: int, centres: int) -> DataFrame:
+    """For each vector and pair of blocks, its number of links and the smallest id that they join it to."""
     total = units.count()
     wanted = min(centres, -(-total // block_rows))
     tops = stack([r["unit"] for r in units.orderBy(F.xxhash64("id"), "unit").limit(wanted).collect()] or [bytes(8)])
@@ -224,18 +239,10 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, block_rows: int = 4096,
                 for b in range(int(start[other]), int(start[other] + parts[other])):
                     yield min(own, b) * blocks + max(own, b), own, *row
 
-    share_package(table.sparkSession)
     trees = (map_rows(placed, block_of, "block bigint, top int, id bigint, unit binary").groupBy("block")
              .applyInArrow(_build, "block bigint, top int, id bigint, unit binary, levels binary").checkpoint())
-    found = (map_rows(trees, pairs, "pair bigint, block bigint, id bigint, unit binary, levels binary")
-             .groupBy("pair").applyInArrow(_compare(cosine), "id bigint, links bigint, low bigint").checkpoint())
-    groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    return (table.select(key).join(links, F.col(key) == links["id"], "left")
-            .join(groups, F.col(key) == groups["node"], "left")
-            .select(key, F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", key).alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+    return (map_rows(trees, pairs, "pair bigint, block bigint, id bigint, unit binary, levels binary")
+            .groupBy("pair").applyInArrow(_compare(cosine), LINKS).checkpoint())
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +13,26 @@ from marketlens.llm.common import map_rows
 
 
 def unit_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``key`` and ``unit``, the vector at length 1 as binary 64-bit floats, for every row that can be compared.
-
-    Left out are null and zero vectors, those with a null or non-finite component, and those whose number of
-    components is not the most common one (the larger, if two are as common).
+    """``key``, ``unit``, the vector at length 1 as binary 64-bit floats, and ``width``, its number of components, for
+    every row that can be compared: not for null, empty and zero vectors and those with a null or non-finite component.
     """
-    sized = table.select(key, vector, F.size(vector).alias("size"))
-    common = sized.where("size > 0").groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).first()
-
-    def rows(keys, values, _):
+    def rows(keys, values):
         for k, value in zip(keys, values):
             x = np.array(value, dtype=float)
             largest = np.abs(x).max()
             if np.isfinite(largest) and largest > 0:
                 x /= largest
-                yield k, (x / np.sqrt(x @ x)).tobytes()
+                yield k, (x / np.sqrt(x @ x)).tobytes(), len(x)
+
+    return map_rows(table.select(key, vector).where(F.size(vector) > 0), rows, f"{key} bigint, unit binary, width int")
+
 
-    return map_rows(sized.where(F.col("size") == (common["size"] if common else -1)), rows, f"{key} bigint, unit binary")
+def for_each_width(units: DataFrame, compare: Callable[[DataFrame, int], DataFrame], schema: str) -> DataFrame:
+    """The rows of ``compare(units of one width, width)`` for all widths together, as vectors of different widths have no
+    cosine. A table holds as many widths as models that made its vectors, mostly one."""
+    widths = sorted(r["width"] for r in units.select("width").distinct().collect())
+    found = [compare(units.where(F.col("width") == width).drop("width"), width) for width in widths]
+    return reduce(DataFrame.union, found) if found else units.sparkSession.createDataFrame([], schema)
 
 
 def stack(units: list[bytes]) -> np.ndarray:

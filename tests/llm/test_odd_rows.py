@@ -69,15 +69,16 @@ def test_stages_keep_the_columns_of_documents(spark, stored):
 def test_embeddings(spark, stored):
     nan = float("nan")
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [1.0, None]), (5, [2.0, 0.0]),
-            (50, [0.0, 1.0]), (6, [3.0, 0.01]), (7, []), (8, [0.6, 0.8])]
+            (50, [0.0, 1.0]), (6, [3.0, 0.01]), (7, []), (8, [0.6, 0.8]), (9, [0.0, 0.0, 1.0]), (100, [0.0, 0.0, 2.0]), (11, [1.0, 0.0, 0.0])]
     root = stored(embeddings=rows)
     groups = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in covertree.embedding_duplicates(spark, root).collect()}
     assert groups == {0: (2, 0, True), 5: (2, 0, False), 6: (2, 0, False),
+                      9: (1, 9, True), 100: (1, 9, False), 11: (0, 11, True),
                       **{i: (0, i, True) for i in (1, 2, 3, 4, 7, 8, 50)}}
     near = neighbours.embedding_neighbours(spark, root).collect()
-    found = {q: [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 50)}
-    assert found == {0: [5, 6, 8, 50], 50: [8, 6, 0, 5]}
-    assert {r.vec_id: r.label_error for r in codes.embedding_codes(spark, root).collect()} == dict.fromkeys([0, 2, 5, 50, 6, 7, 8], 0)
+    found = {q: [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 50, 100)}
+    assert found == {0: [5, 6, 8, 50], 50: [8, 6, 0, 5], 100: [9, 11]}
+    assert {r.vec_id: r.label_error for r in codes.embedding_codes(spark, root).collect()} == dict.fromkeys([0, 2, 5, 50, 6, 7, 8, 9, 100, 11], 0)
     assert codes.embedding_codes(spark, stored()).collect() == []
     assert covertree.embedding_duplicates(spark, stored()).collect() == []
     assert neighbours.embedding_neighbours(spark, stored()).collect() == []
