@@ -7,7 +7,7 @@ subscriber who appears on a third of all rows still moves only one candidate row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.sources.schemas import COORDINATE
@@ -51,6 +51,28 @@ def clean_geolocations(geolocations: DataFrame) -> DataFrame:
     return cast_numeric(fix_decimal_commas(kept, coords), coords).select(*LOCATION_COLUMNS)
 
 
+def _plain(city: str) -> Column:
+    """The city in lower case, without white space at its ends."""
+    return F.lower(F.regexp_replace(city, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+
+
+def repair_customer_cities(customers: DataFrame, geolocations: DataFrame) -> DataFrame:
+    """``customers`` with cities written as in the location list, so that both match again.
+
+    A city that the list has for the customer's postal code stays. Otherwise it takes the spelling of the only listed
+    city there that differs in letter case or outer white space alone; with none or several such cities it stays too.
+    Every row stays, and repairing the output again changes nothing.
+    """
+    listed = (geolocations.where("geo_postal_code is not null and geolocation_city is not null")
+              .groupBy(F.col("geo_postal_code").alias("_code"), _plain("geolocation_city").alias("_plain"))
+              .agg(F.collect_set("geolocation_city").alias("_cities")))
+    matched = customers.join(listed, (F.col("customer_postal_code") == F.col("_code"))
+                             & (_plain("customer_city") == F.col("_plain")), "left")
+    misspelt = (F.size("_cities") == 1) & ~F.array_contains("_cities", F.col("customer_city"))
+    city = F.when(misspelt, F.get("_cities", F.lit(0))).otherwise(F.col("customer_city"))
+    return matched.select(*(city.alias(c) if c == "customer_city" else F.col(c) for c in CUSTOMER_COLUMNS))
+
+
 def dedupe_customers(customers: DataFrame) -> DataFrame:
     """The clean customer table: one row per subscriber that has a transaction.
 
@@ -114,3 +136,21 @@ FROM customer_list
 GROUP BY subscriber_id
 HAVING count(*) > 1
 """
+
+REPAIR_CUSTOMER_CITIES_SQL = r"""
+WITH listed AS (
+    SELECT DISTINCT geo_postal_code AS code, geolocation_city AS city,
+           lower(regexp_replace(geolocation_city, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS plain
+    FROM geolocations WHERE geolocation_city IS NOT NULL),
+numbered AS (
+    SELECT row_number() OVER () AS n, *,
+           lower(regexp_replace(customer_city, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS plain
+    FROM customer_list),
+matches AS (
+    SELECT c.n, count(*) AS cities, bool_or(l.city = c.customer_city) AS listed, min(l.city) AS city
+    FROM numbered c JOIN listed l ON l.code = c.customer_postal_code AND l.plain = c.plain GROUP BY c.n)
+SELECT customer_trx_id, subscriber_id, subscribe_date, first_order_date, customer_postal_code,
+       CASE WHEN m.cities = 1 AND NOT m.listed THEN m.city ELSE customer_city END AS customer_city,
+       customer_country, customer_country_code, age, gender
+FROM numbered c LEFT JOIN matches m ON m.n = c.n
+"""

@@ -23,7 +23,7 @@ from marketlens.plans import (
     sellers,
 )
 from marketlens.operators import integrity, prepare
-from marketlens.plans import prepare_job, report_job
+from marketlens.plans import prepare_job, report_job, sales_table
 from marketlens.session import output_folder, shared_folder
 from marketlens.sources.tables import Tables
 from marketlens.streaming import monthly
@@ -132,6 +132,13 @@ review_word_scores = over_tables(reviews.review_word_scores)
 seller_rating_trend = over_tables(reviews.seller_rating_trend)
 delivery_lanes = over_tables(delivery.delivery_lanes)
 
+repair_customer_cities = over_tables(lambda t: prepare.repair_customer_cities(t.customers, t.geolocations))
+
+
+def build_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sales table of ``root``, written to shared storage in place of that of an earlier run."""
+    return sales_table.build_sales_table(Tables(spark, root), output_folder(spark, "sales", root))
+
 
 def prepare_marketplace(spark: SparkSession, root: str) -> DataFrame:
     """Prepared tables of ``root``, written to shared storage in place of those of an earlier run."""

@@ -18,6 +18,7 @@ from marketlens.plans import (
     products,
     quality,
     reviews,
+    sales_table,
     scorecards,
     sellers,
 )
@@ -141,6 +142,9 @@ CASES = [
     ("payment_mismatches", orders.payment_mismatches, orders.PAYMENT_MISMATCHES_SQL, False),
     ("customer_retention", customers.customer_retention, customers.CUSTOMER_RETENTION_SQL, True),
     ("order_conflicts", orders.order_conflicts, orders.ORDER_CONFLICTS_SQL, False),
+    ("sales", sales_table.sales, sales_table.SALES_SQL, False),
+    ("repair_customer_cities", lambda t: prepare.repair_customer_cities(t.customers, t.geolocations),
+     prepare.REPAIR_CUSTOMER_CITIES_SQL, False),
 ]
 
 
