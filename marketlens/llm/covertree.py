@@ -8,7 +8,10 @@ its farthest descendant.
 Pairs of trees are traversed from the top. Two nodes farther apart than the threshold plus both radii hold no pair and
 are dropped; two nodes so close that the farthest descendants still match are taken whole, without comparing them.
 Only what is left is compared, in double precision. Links are counted and merged where they are found, so a group
-of copies adds one row for each vector and block, never its pairs.
+of copies adds one row for each vector and group of blocks, never its pairs.
+
+A task compares two groups of blocks. Vectors are sent once for each other group, not for each other block, and a task's
+memory depends on the size of a group, not on the number of vectors.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ PAIRED_FROM = 2  # the level from which single pairs of nodes are followed
 SLACK = 2e-3  # more than the error of a distance taken in single precision
 MOST = 200_000  # node pairs visited at once
 PART = 25_000  # and compared at once, which bounds the memory of a task
+STRIP = 1_000_000  # distances whose near pairs are listed at once
+SENT = 20_000  # rows that a task prepares at once for other tasks
+GROUP_BYTES = 16 << 20  # vectors of a group of blocks
 LINKS = "id bigint, links bigint, low bigint"
 
 
@@ -91,12 +97,17 @@ def _children(a: Tree, b: Tree, depth: int, p: np.ndarray, q: np.ndarray):
         yield nodes_a[start_a[p[pair]] + at // wide], nodes_b[start_b[q[pair]] + at % wide]
 
 
-def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """How many vectors of ``b`` each vector of ``a`` is linked to, the reverse, and row pairs that join all linked
-    vectors."""
-    limit = np.sqrt(2 - 2 * cosine)
+def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many vectors of ``b`` each vector of ``a`` is linked to, the reverse, and for the rows of ``a`` followed by those
+    of ``b`` the first row that each is joined to by links."""
+    limit, last = np.sqrt(2 - 2 * cosine), len(a.levels) - 1
     links_a, links_b = np.zeros(len(a.units), dtype=np.int64), np.zeros(len(b.units), dtype=np.int64)
-    joins, last = [(np.zeros(0, dtype=np.int64),) * 2], len(a.levels) - 1
+    label = np.arange(len(a.units) + len(b.units))
+
+    def join(p: np.ndarray, q: np.ndarray) -> None:
+        if len(p):
+            label[:] = _lowest(len(label), np.concatenate([np.arange(len(label)), p]),
+                               np.concatenate([label, q + len(a.units)]))
 
     def visit(depth: int, p: np.ndarray, q: np.ndarray, distance: np.ndarray | None) -> None:
         if depth == last:
@@ -104,7 +115,7 @@ def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, l
             p, q = p[match], q[match]
             np.add.at(links_a, p, 1)
             np.add.at(links_b, q, 1)
-            joins.append((p, q))
+            join(p, q)
             return
         if distance is None:
             distance = np.sqrt(np.maximum(2 - 2 * _cosines(a, b, p, q), 0))
@@ -116,13 +127,13 @@ def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, l
                 added = np.bincount(own, weight[depth][other], minlength=len(tree.units)).astype(np.int64)
                 links += added[tree.levels[depth]]
             # All of x's vectors are linked to y's centre, and all of y's to x's.
-            joins.append((x, y))
-            for tree, own in ((a, x), (b, y)):
+            join(x, y)
+            for tree, own, other in ((a, x, y), (b, y, x)):
                 rows = np.flatnonzero(np.isin(tree.levels[depth], own))
-                centre = tree.levels[depth][rows]
                 mate = np.zeros(len(tree.units), dtype=np.int64)
-                mate[own] = y if tree is a and own is x else x
-                joins.append((rows, mate[centre]) if tree is a and own is x else (mate[centre], rows))
+                mate[own] = other
+                mates = mate[tree.levels[depth][rows]]
+                join(*((rows, mates) if own is x else (mates, rows)))
         left = ~whole & (distance <= limit + spread + SLACK)
         if left.any():
             for x, y in _children(a, b, depth, p[left], q[left]):
@@ -136,12 +147,15 @@ def traverse(a: Tree, b: Tree, cosine: float) -> tuple[np.ndarray, np.ndarray, l
         if depth < PAIRED_FROM and 2 * (len(nodes_a) + len(nodes_b)) > len(a.units) + len(b.units):
             continue  # a level that hardly groups anything saves nothing
         distance = _distances(a.units[nodes_a], b.units[nodes_b])
-        near = distance <= (limit + SLACK + a.reach[depth][nodes_a][:, None] + b.reach[depth][nodes_b]).astype(np.float32)
+        near = distance <= ((limit + SLACK + a.reach[depth][nodes_a]).astype(np.float32)[:, None]
+                            + b.reach[depth][nodes_b].astype(np.float32))
         open_a = np.isin(a.levels[depth], nodes_a[near.any(axis=1)])
         open_b = np.isin(b.levels[depth], nodes_b[near.any(axis=0)])
-    p, q = np.nonzero(near)
-    visit(PAIRED_FROM, nodes_a[p], nodes_b[q], distance[p, q])
-    return links_a, links_b, joins
+    strip = max(1, STRIP // max(1, len(nodes_b)))
+    for i in range(0, len(nodes_a), strip):
+        p, q = np.nonzero(near[i:i + strip])
+        visit(PAIRED_FROM, nodes_a[i + p], nodes_b[q], distance[i + p, q])
+    return links_a, links_b, label
 
 
 def _lowest(size: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -163,26 +177,32 @@ def _build(rows: pa.Table) -> pa.Table:
     return rows.append_column("levels", pa.array([x.tobytes() for x in np.ascontiguousarray(levels)], pa.binary()))
 
 
-def _compare(cosine: float):
+def _compare(cosine: float, allowed: np.ndarray):
+    """Links between two groups of blocks, or within one. ``allowed`` tells which centres can have linked vectors."""
     def links(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("block", "ascending"), ("id", "ascending"), ("unit", "ascending")])
-        ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
+        ids, block, top, group = (rows[name].to_numpy() for name in ("id", "block", "top", "group"))
         units = stack(rows["unit"].to_pylist())
         levels = np.frombuffer(b"".join(rows["levels"].to_pylist()), dtype=np.int32).reshape(len(ids), -1).T
-        border = int(np.searchsorted(block, block[0], side="right"))
-        first = Tree(units[:border], levels[:, :border])
-        if border == len(ids):  # a block with itself: each vector also meets itself once
-            count, _, joins = traverse(first, first, cosine)
-            count, shift = count - 1, 0
-        else:
-            second = Tree(units[border:], levels[:, border:])
-            one, two, joins = traverse(first, second, cosine)
-            count, shift = np.concatenate([one, two]), border
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        spans = [np.arange(i, j) for i, j in zip(starts, [*starts[1:], len(ids)])]
+        trees = [Tree(units[own], levels[:, own]) for own in spans]
+        within = group.min() == group.max() and rows["within"][0].as_py()
         order = np.argsort(ids, kind="stable")
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
-        low = _lowest(len(ids), rank[np.concatenate([x for x, _ in joins])],
-                      rank[np.concatenate([y for _, y in joins]) + shift])
+        count, joins = np.zeros(len(ids), dtype=np.int64), [(np.zeros(0, dtype=np.int64),) * 2]
+        for i, one in enumerate(spans):
+            for j, two in enumerate(spans[i:], i):
+                if not allowed[top[one[0]], top[two[0]]] or not within and group[one[0]] == group[two[0]]:
+                    continue
+                links_one, links_two, label = traverse(trees[i], trees[j], cosine)
+                count[one] += links_one - (i == j)  # in a block with itself each vector also meets itself
+                if i != j:
+                    count[two] += links_two
+                joined, both = np.flatnonzero(label != np.arange(len(label))), rank[np.concatenate([one, two])]
+                joins.append((both[joined], both[label[joined]]))
+        low = _lowest(len(ids), *(np.concatenate(side) for side in zip(*joins)))
         some = np.flatnonzero(count)
         return pa.table({"id": ids[some], "links": count[some], "low": ids[order[low[rank[some]]]]})
 
@@ -227,22 +247,30 @@ def _links(units: DataFrame, cosine: float, block_rows: int, centres: int) -> Da
     parts = np.maximum(1, -(-size // block_rows))
     start = np.cumsum(parts) - parts
     allowed = _distances(tops, tops) <= np.sqrt(2 - 2 * cosine) + reach[:, None] + reach + SLACK
-    blocks = int(parts.sum())
+    # Neighbouring blocks form groups of bounded size.
+    rows = np.repeat(size / parts, parts)
+    group_rows = max(block_rows, GROUP_BYTES // (8 * tops.shape[1]))
+    group = ((np.cumsum(rows) - rows) // group_rows).astype(int)
+    groups = int(group.max()) + 1
+    holds = np.zeros((len(tops), groups), dtype=np.float32)
+    holds[np.repeat(np.arange(len(tops)), parts), group] = 1
+    meets = allowed.astype(np.float32) @ holds > 0
 
     def block_of(ids, vectors, chosen, _):
         for i, unit, top in zip(ids, vectors, chosen):
             yield int(start[top]) + hash((i, 7)) % int(parts[top]), top, i, unit
 
     def pairs(block, top, ids, vectors, levels):
-        for own, t, *row in zip(block, top, ids, vectors, levels):
-            for other in np.flatnonzero(allowed[t]).tolist():
-                for b in range(int(start[other]), int(start[other] + parts[other])):
-                    yield min(own, b) * blocks + max(own, b), own, *row
+        for b, t, *row in zip(block, top, ids, vectors, levels):
+            own = int(group[b])
+            for other in np.flatnonzero(meets[t]).tolist():
+                yield min(own, other) * groups + max(own, other), own == other, own, b, t, *row
 
     trees = (map_rows(placed, block_of, "block bigint, top int, id bigint, unit binary").groupBy("block")
              .applyInArrow(_build, "block bigint, top int, id bigint, unit binary, levels binary").checkpoint())
-    return (map_rows(trees, pairs, "pair bigint, block bigint, id bigint, unit binary, levels binary")
-            .groupBy("pair").applyInArrow(_compare(cosine), LINKS).checkpoint())
+    return (map_rows(trees, pairs, "pair bigint, within boolean, group int, block bigint, top int, id bigint, unit binary, "
+                                   "levels binary", at_once=max(1, SENT // groups))
+            .groupBy("pair").applyInArrow(_compare(cosine, allowed), LINKS).checkpoint())
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from zlib import crc32
 
@@ -117,6 +118,31 @@ def test_vector_links_and_neighbours_equal_brute_force(spark):
     assert hits >= 0.9 * 5 * 18
 
 
+def test_vector_links_are_whole_over_several_groups_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(covertree, "GROUP_BYTES", 150 * 8 * 16)
+    random_ = np.random.default_rng(4)
+    vectors = random_.normal(size=(30, 16))[random_.integers(0, 30, 700)] + random_.normal(size=(700, 16)) * 0.3
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near, group = np.einsum("ik,jk->ij", units, units) >= 0.9, np.arange(700)
+    for _ in range(40):
+        group = np.array([group[row].min() for row in near])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in covertree.near_vectors(table, block_rows=50).collect()}
+    assert found == dict(enumerate(zip((near.sum(axis=1) - 1).tolist(), group.tolist())))
+
+
+def test_comparing_dense_vectors_takes_bounded_memory():
+    vectors = np.eye(1, 64) + np.random.default_rng(0).normal(size=(3000, 64)) * 0.0375
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    tree = covertree.Tree(units, covertree.cover(units))
+    tracemalloc.start()
+    links = covertree.traverse(tree, tree, 0.9)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.sum() == (units @ units.T >= 0.9).sum() > 5_000_000
+    assert peak < 250e6
+
+
 def test_scores_separate_held_out_rows(spark):
     maker = random.Random(8)
     rude = ["gribblefink", "snorkwaffle", "drubbleknot"]  # made-up insults
