@@ -160,6 +160,15 @@ def test_scores_separate_held_out_rows(spark):
     assert sum(r.predicted == rows[r.doc_id][3] for r in judged) >= 147
 
 
+def test_every_labelled_row_counts_for_quality(spark):
+    x = [[float(i % 7 == j) + i / 1e4 for j in range(quality.FEATURES)] for i in range(25_000)]
+    points = spark.createDataFrame([(i, row, int(i % 5 > 0)) for i, row in enumerate(x)], "id bigint, x array<double>, y int")
+    model = quality.fit_worth(points)
+    assert np.allclose(model.mean, np.mean(x, axis=0)) and np.allclose(model.spread, np.std(x, axis=0) + 1e-3)
+    worths = np.sort(model.worth(np.array(x)))
+    assert np.isclose(model.threshold, worths[4999:5001].mean(), atol=1e-12)
+
+
 def test_recurring_lines_go_but_for_the_first(spark):
     maker = random.Random(9)
     passage, own = prose(maker, 55), [prose(maker, 30) for _ in range(6)]
