@@ -1,9 +1,9 @@
 """Key rules of the marketplace tables, checked as distributed batch jobs.
 
-A database enforces primary, unique and foreign keys on every write; here they are checked on a snapshot. Each check
-is one aggregation or one anti-join. Foreign-key checks first count the child rows per key and only then anti-join
-the (much smaller, skew-free) key counts against the parent keys, so a key that carries a third of the child rows
-costs one row in the join.
+A database enforces primary, unique and foreign keys on every write; here they are checked on a snapshot. The rules
+that share a key, such as all links to an order, are checked by one aggregation that counts the key's rows in every
+table. Counts combine before the shuffle, so a key that carries a third of the rows costs one row for each task.
+The checks of single tables also stand alone, as one aggregation or one anti-join.
 """
 
 from __future__ import annotations
@@ -98,70 +98,60 @@ def _table(t: Tables, name: str) -> DataFrame:
     }[name]()
 
 
-class _KeyCounts:
-    """Row counts per key of (table, columns), built once and shared by every rule that needs them.
-
-    A primary-key rule, a unique rule and the parent side of several foreign-key rules often group the same table
-    by the same columns; sharing one aggregation lets Spark compute and shuffle it once.
-    """
-
-    def __init__(self, t: Tables):
-        self.t = t
-        self._cache: dict[tuple, DataFrame] = {}
-
-    def __call__(self, table: str, cols: tuple[str, ...]) -> DataFrame:
-        key = (table, cols)
-        if key not in self._cache:
-            df = _table(self.t, table)
-            self._cache[key] = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
-        return self._cache[key]
-
-
 def _no_null(cols) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def rule_offenders(t: Tables, rule: KeyRule, counts: _KeyCounts | None = None) -> DataFrame:
-    """Offending keys of one rule as (rule, key_1, key_2, rows)."""
-    counts = counts or _KeyCounts(t)
-    cols = list(rule.cols)
-    per_key = counts(rule.table, rule.cols)
-    if rule.kind == "primary":
-        bad = per_key.where(~_no_null(cols) | (F.col("rows") > 1))
-    elif rule.kind == "unique":
-        bad = per_key.where(_no_null(cols) & (F.col("rows") > 1))
-    else:
-        parent = (counts(rule.parent, rule.parent_cols).where(_no_null(rule.parent_cols))
-                  .select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(rule.parent_cols)]))
-        cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)])
-        bad = per_key.where(_no_null(cols)).join(parent, cond, "left_anti")
-    key_2 = F.col(cols[1]).cast("string") if len(cols) > 1 else F.lit(None).cast("string")
-    return bad.select(F.lit(rule.name).alias("rule"), F.col(cols[0]).cast("string").alias("key_1"),
-                      key_2.alias("key_2"), F.col("rows").cast("bigint").alias("rows"))
+def _offenders(t: Tables, rules: list[KeyRule]) -> DataFrame:
+    """Offending keys of ``rules``, which share one key, as (rule, key_1, key_2, rows).
+
+    The key's rows are counted in all tables at once. So each table is read and shuffled once for all these rules, and
+    nothing is joined or sorted.
+    """
+    owner = (rules[0].parent or rules[0].table, rules[0].parent_cols or rules[0].cols)
+    sides = [owner, *dict.fromkeys((r.table, r.cols) for r in rules if r.kind == "foreign")]
+    keys = ["key_1", "key_2"][:len(owner[1])]
+    rows = reduce(DataFrame.union, [
+        _table(t, table).select(*[F.col(c).alias(k) for c, k in zip(cols, keys)], F.lit(side).alias("side"))
+        for side, (table, cols) in enumerate(sides)])
+    counts = rows.groupBy(*keys).agg(*[F.count_if(F.col("side") == i).alias(f"rows_{i}") for i in range(len(sides))])
+    own, found = F.col("rows_0"), []
+    for rule in rules:
+        if rule.kind == "primary":
+            bad, count = ~_no_null(keys) | (own > 1), own
+        elif rule.kind == "unique":
+            bad, count = _no_null(keys) & (own > 1), own
+        else:
+            bad, count = _no_null(keys) & (own == 0), F.col(f"rows_{sides.index((rule.table, rule.cols))}")
+        found.append(F.struct(F.lit(rule.name).alias("rule"), F.when(bad, count).otherwise(0).alias("rows")))
+    key_2 = F.col("key_2").cast("string") if len(keys) > 1 else F.lit(None).cast("string")
+    return (counts.select(F.col("key_1").cast("string").alias("key_1"), key_2.alias("key_2"), F.inline(F.array(*found)))
+            .where("rows > 0").select("rule", "key_1", "key_2", "rows"))
+
+
+def rule_offenders(t: Tables, rules: list[KeyRule]) -> DataFrame:
+    """Offending keys of all ``rules`` as (rule, key_1, key_2, rows)."""
+    shared: dict[tuple, list[KeyRule]] = {}
+    for rule in rules:
+        shared.setdefault((rule.parent or rule.table, rule.parent_cols or rule.cols), []).append(rule)
+    return reduce(DataFrame.unionByName, [_offenders(t, alike) for alike in shared.values()])
 
 
 def key_violations(t: Tables) -> DataFrame:
     """Keys breaking the seven primary and unique rules, with the number of rows carrying each."""
-    counts = _KeyCounts(t)
-    parts = [rule_offenders(t, r, counts) for r in KEY_RULES if r.kind != "foreign"]
-    return reduce(DataFrame.unionByName, parts)
+    return rule_offenders(t, [r for r in KEY_RULES if r.kind != "foreign"])
 
 
 def foreign_key_orphans(t: Tables) -> DataFrame:
     """Child keys breaking the eight foreign-key rules, with the number of child rows carrying each."""
-    counts = _KeyCounts(t)
-    parts = [rule_offenders(t, r, counts) for r in KEY_RULES if r.kind == "foreign"]
-    return reduce(DataFrame.unionByName, parts)
+    return rule_offenders(t, [r for r in KEY_RULES if r.kind == "foreign"])
 
 
 def integrity_report(t: Tables) -> DataFrame:
     """One row per key rule with its kind and the number of offending rows (0 when the rule holds)."""
-    spark = t.spark
-    rules = spark.createDataFrame([(r.name, r.kind, i) for i, r in enumerate(KEY_RULES)],
-                                  "rule string, kind string, position int")
-    counts = _KeyCounts(t)
-    offenders = reduce(DataFrame.unionByName, [rule_offenders(t, r, counts) for r in KEY_RULES])
-    totals = offenders.groupBy("rule").agg(F.sum("rows").alias("violations"))
+    rules = t.spark.createDataFrame([(r.name, r.kind, i) for i, r in enumerate(KEY_RULES)],
+                                    "rule string, kind string, position int")
+    totals = rule_offenders(t, KEY_RULES).groupBy("rule").agg(F.sum("rows").alias("violations"))
     return (rules.join(totals, "rule", "left")
             .select("rule", "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
                     "position")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens.operators import integrity
 from marketlens.operators.ranking import rank_desc
 from marketlens.plans import customers, orders, payments, products, report_job
 from marketlens.sources.tables import TABLE_NAMES, Tables
@@ -113,3 +114,14 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, name):
     assert "Scan" in plan
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
+
+
+def _explained(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("extended")
+    return text.getvalue()
+
+
+def test_linked_keys_are_counted_without_joins(t):
+    assert "Join" not in _explained(integrity.foreign_key_orphans(t))
