@@ -114,7 +114,6 @@ dedupe_customers = over_tables(lambda t: prepare.dedupe_customers(t.customers))
 duplicate_subscribers = over_tables(lambda t: prepare.duplicate_subscribers(t.customers))
 key_violations = over_tables(integrity.key_violations)
 foreign_key_orphans = over_tables(integrity.foreign_key_orphans)
-integrity_report = over_tables(integrity.integrity_report)
 seller_handling_time = over_tables(operations.seller_handling_time)
 payment_mix_by_month = over_tables(operations.payment_mix_by_month)
 repeat_purchase_rate_by_cohort = over_tables(operations.repeat_purchase_rate_by_cohort)
@@ -132,6 +131,13 @@ review_word_scores = over_tables(reviews.review_word_scores)
 seller_rating_trend = over_tables(reviews.seller_rating_trend)
 delivery_lanes = over_tables(delivery.delivery_lanes)
 
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of every key rule. Three rules read the clean customer list, which is built once and stored for them."""
+    tables = Tables(spark, root)
+    return integrity.integrity_report(tables.with_frames(clean_customers=tables.clean_customers.checkpoint()))
+
+
 repair_customer_cities = over_tables(lambda t: prepare.repair_customer_cities(t.customers, t.geolocations))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens import runners
 from marketlens.operators import integrity
 from marketlens.operators.ranking import rank_desc
 from marketlens.plans import customers, orders, payments, products, report_job
@@ -125,3 +126,7 @@ def _explained(df):
 
 def test_linked_keys_are_counted_without_joins(t):
     assert "Join" not in _explained(integrity.foreign_key_orphans(t))
+
+
+def test_integrity_report_reads_stored_clean_customers(spark):
+    assert "_best" not in _explained(runners.integrity_report(spark, data_dir("odd")))
