@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_rows, read_table, share_package, store
+from marketlens.llm.common import map_rows, parts, read_table, share_package, store
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import passing_folder
 
@@ -29,6 +29,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
+TEXTS_AT_ONCE = 2000  # whose chunks a task holds
 BLOCK_TERMS = 4096  # terms compared at once, for all sources of a language
 FILTER_BITS = 27  # the filter of chunks to list takes 2 ** FILTER_BITS bits, 16 MB, whatever their number
 
@@ -37,7 +38,7 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
     """Each ``chunk`` between ASCII white space with its ``uses`` and its ``docs`` (rows that hold it) for each
     ``lang`` and ``source``."""
     def count(batches):
-        for batch in batches:
+        for batch in parts(batches, TEXTS_AT_ONCE):
             uses, held = defaultdict(Counter), defaultdict(Counter)
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 chunks = text.split()
@@ -85,7 +86,8 @@ def _listed(docs: DataFrame, chunks: DataFrame) -> DataFrame:
                 text_id = xxhash.xxh3_128_digest(text)
                 yield from ((lang, text_id, chunk) for chunk in found)
 
-    found = map_rows(docs.select("lang", F.col("text").cast("binary")), rows, "lang string, text_id binary, chunk binary")
+    found = map_rows(docs.select("lang", F.col("text").cast("binary")), rows, "lang string, text_id binary, chunk binary",
+                     at_once=TEXTS_AT_ONCE // 4)
     return found.withColumn("chunk", F.col("chunk").cast("string"))
 
 
