@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,12 @@ class _Pieces(dict):
         if piece in self.older:
             self[piece] = ids = self.older.pop(piece)
             return ids
-        start, *others = BREAK.split(piece)
+        start, *others = [piece] if piece.isalpha() else BREAK.split(piece)  # a piece of letters alone has no break
         if others:
             ids = self[start] + b"".join([self.rest[p] for p in others])
         else:
-            ids = np.array(self.encode(self.before + piece), dtype="<u4").tobytes()
+            found = self.encode(self.before + piece)
+            ids = pack(f"<{len(found)}I", *found)
         if len(piece) < 100:
             self[piece] = ids
         return ids
@@ -122,7 +124,7 @@ def _loaded(tokenizer_json: str):
     tokenizer.no_padding()
     words = None
     if tokenizer.decoder is None:  # the library then joins the tokens with spaces
-        words = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+        words = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], dtype=object)
     return tokenizer, words, ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
 
@@ -134,8 +136,10 @@ def encode_text(tokenizer_json: str, text: str | None) -> bytes:
 def decode_ids(tokenizer_json: str, ids: bytes) -> str:
     """The text that the ids stand for, special tokens included."""
     tokenizer, words, _ = _loaded(tokenizer_json)
-    numbers = np.frombuffer(ids, dtype="<u4").tolist()
-    return " ".join([words[i] for i in numbers]) if words else tokenizer.decode(numbers, skip_special_tokens=False)
+    numbers = np.frombuffer(ids, dtype="<u4")
+    if words is not None:
+        return " ".join(words[numbers].tolist())
+    return tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
 
 
 def encode_column(df: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
