@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.exact import micros_between
+from marketlens.functions.exact import micros_between, month_start
 
 
 def review_totals(reviews: DataFrame, score: int | None = None) -> DataFrame:
@@ -48,7 +48,8 @@ def pair_sums(items: DataFrame, totals: DataFrame, group: list[str]) -> DataFram
 
 
 def order_spans(orders: DataFrame, delivered_only: bool) -> DataFrame:
-    """Per order: microseconds from purchase to arrival and from the estimate to arrival, and the late flag.
+    """Per order: microseconds from purchase to arrival and from the estimate to arrival, the late flag, whether it is
+    delivered, and the month of purchase.
 
     Late means arrival strictly after the estimate. Orders without arrival keep NULL spans.
     """
@@ -59,4 +60,6 @@ def order_spans(orders: DataFrame, delivered_only: bool) -> DataFrame:
         micros_between("order_purchase_timestamp", arrived).alias("_delivery_us"),
         micros_between("order_estimated_delivery_date", arrived).alias("_delay_us"),
         (arrived > F.col("order_estimated_delivery_date")).alias("_late"),
+        (F.col("order_status") == "delivered").alias("_delivered"),
+        month_start("order_purchase_timestamp").alias("_month"),
     )

@@ -14,19 +14,17 @@ from pyspark.sql import functions as F
 from marketlens.functions.exact import month_start, ratio_double
 from marketlens.operators.prepare import DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import score_by_share, top_k
-from marketlens.plans.payments import paid_per_order
+from marketlens.plans.payments import customer_orders
 from marketlens.sources.tables import Tables
 
 
-def _order_pairs(t: Tables) -> DataFrame:
-    """Every order paired with every raw customer row of the same transaction."""
-    orders = t.orders.select("order_id", "customer_trx_id", "order_purchase_timestamp")
-    customers = t.customers.select("customer_trx_id", "subscriber_id")
-    return orders.join(customers, "customer_trx_id")
-
-
-def _paid_per_order(t: Tables) -> DataFrame:
-    return paid_per_order(t).select("order_id", "_paid")
+def subscriber_totals(t: Tables) -> DataFrame:
+    """Per subscriber with matched orders: ``_orders`` pairs of an order and a raw customer row, ``_first`` and ``_last``
+    purchase time, ``_paid`` payments and ``_with_payments`` pairs that have any (shared by the customer reports)."""
+    ts = F.col("order_purchase_timestamp")
+    return t.derived("subscriber_totals", lambda: customer_orders(t).groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+        F.sum("_paid").cast("decimal(22,2)").alias("_paid"), F.count("_payments").alias("_with_payments")))
 
 
 def customer_count(t: Tables) -> DataFrame:
@@ -50,7 +48,7 @@ def customers_by_city(t: Tables) -> DataFrame:
 
 def frequent_customers(t: Tables, more_than: int = 5) -> DataFrame:
     """Subscribers with more than ``more_than`` (order, raw customer row) pairs, most first."""
-    return (_order_pairs(t).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("total_orders"))
+    return (subscriber_totals(t).select("subscriber_id", F.col("_orders").alias("total_orders"))
             .where(F.col("total_orders") > more_than)
             .orderBy(F.desc("total_orders"), F.col("subscriber_id").asc_nulls_last()))
 
@@ -72,10 +70,8 @@ def top_cities_by_orders(t: Tables, n: int = 5) -> DataFrame:
 
 def top_transactions_by_spend(t: Tables, n: int = 5) -> DataFrame:
     """The ``n`` transaction ids with the largest payment totals over customer, order and payment matches."""
-    rows = (t.customers.select("customer_trx_id")
-            .join(t.orders.select("customer_trx_id", "order_id"), "customer_trx_id")
-            .join(t.payments.select("order_id", "payment_value"), "order_id"))
-    totals = rows.groupBy("customer_trx_id").agg(F.sum("payment_value").alias("total_spent"))
+    totals = (customer_orders(t).where(F.col("_payments").isNotNull())
+              .groupBy("customer_trx_id").agg(F.sum("_paid").cast("decimal(22,2)").alias("total_spent")))
     return top_k(totals, n, F.desc("total_spent"), F.col("customer_trx_id").asc_nulls_last())
 
 
@@ -109,8 +105,7 @@ def new_customers_by_month_label(t: Tables) -> DataFrame:
 
 def customer_types(t: Tables) -> DataFrame:
     """Each subscriber with matched orders labelled 'One-Time' (exactly one pair) or 'Recurrent'."""
-    counts = _order_pairs(t).groupBy("subscriber_id").agg(F.count(F.lit(1)).alias("_orders"))
-    return counts.select(
+    return subscriber_totals(t).select(
         "subscriber_id",
         F.when(F.col("_orders") == 1, F.lit("One-Time")).otherwise(F.lit("Recurrent")).alias("customer_type"))
 
@@ -125,31 +120,23 @@ def customer_lifetime_value(t: Tables) -> DataFrame:
 
     Payments are summed per order before the join, so each (order, customer row) pair carries one order total.
     """
-    value = (_paid_per_order(t).join(_order_pairs(t).select("order_id", "subscriber_id"), "order_id")
-             .groupBy("subscriber_id").agg(F.sum("_paid").cast("decimal(22,2)").alias("lifetime_value")))
+    value = (subscriber_totals(t).where(F.col("_with_payments") > 0)
+             .select("subscriber_id", F.col("_paid").alias("lifetime_value")))
     return value.orderBy(F.col("lifetime_value").desc_nulls_first(), F.col("subscriber_id").asc_nulls_last())
 
 
 def customer_order_span(t: Tables) -> DataFrame:
     """Earliest and latest purchase time of each subscriber's matched orders (the stored first date is ignored)."""
-    ts = F.col("order_purchase_timestamp")
-    return _order_pairs(t).groupBy("subscriber_id").agg(
-        F.min(ts).alias("first_order_date"), F.max(ts).alias("most_recent_order_date"))
+    return subscriber_totals(t).select(
+        "subscriber_id", F.col("_first").alias("first_order_date"), F.col("_last").alias("most_recent_order_date"))
 
 
 def customer_profile(t: Tables) -> DataFrame:
     """One row per buying subscriber: orders, buyer type, lifetime value and first and last purchase."""
-    pairs = _order_pairs(t).join(_paid_per_order(t), "order_id", "left")
-    ts = F.col("order_purchase_timestamp")
-    agg = pairs.groupBy("subscriber_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("_paid").cast("decimal(22,2)").alias("lifetime_value"),
-        F.min(ts).alias("first_purchase"),
-        F.max(ts).alias("last_purchase"))
-    return agg.select(
-        "subscriber_id", "total_orders",
-        F.when(F.col("total_orders") == 1, F.lit("One-Time")).otherwise(F.lit("Recurrent")).alias("customer_type"),
-        "lifetime_value", "first_purchase", "last_purchase")
+    return subscriber_totals(t).select(
+        "subscriber_id", F.col("_orders").alias("total_orders"),
+        F.when(F.col("_orders") == 1, F.lit("One-Time")).otherwise(F.lit("Recurrent")).alias("customer_type"),
+        F.col("_paid").alias("lifetime_value"), F.col("_first").alias("first_purchase"), F.col("_last").alias("last_purchase"))
 
 
 def customer_rfm_scores(t: Tables) -> DataFrame:
@@ -171,7 +158,7 @@ def customer_retention(t: Tables) -> DataFrame:
     Purchases are reduced to one row per subscriber and month first, so a very active subscriber has few rows when the
     first month is looked up. Months in which nobody of a cohort bought have no row.
     """
-    active = _order_pairs(t).select("subscriber_id", month_start("order_purchase_timestamp").alias("_month")).distinct()
+    active = customer_orders(t).select("subscriber_id", month_start("order_purchase_timestamp").alias("_month")).distinct()
     first = F.min("_month").over(Window.partitionBy("subscriber_id"))
     later = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
     counts = (active.withColumn("cohort_month", first).groupBy("cohort_month", later.cast("int").alias("months_later"))

@@ -24,62 +24,70 @@ from marketlens.sources.tables import Tables
 _CATEGORY = "product_category_name"
 
 
-def _span_sums(t: Tables, key: str, span: str, delivered_only: bool, late_only: bool = False) -> DataFrame:
-    """Per ``key``: item-weighted sum and count of a per-order span, and the largest span."""
-    spans = order_spans(t.orders, delivered_only)
-    if late_only:
-        spans = spans.where(F.col("_late"))
-    s = F.col(span)
-    return (t.items.select("order_id", key).join(spans, "order_id")
-            .groupBy(key).agg(F.sum(s.cast("decimal(20,0)")).alias("_sum_us"),
-                              F.count(s).alias("_n"),
-                              F.max(s).alias("_max_us")))
+def category_deliveries(t: Tables) -> DataFrame:
+    """Per category and purchase ``month``: ``_items`` of delivered orders, sum and number of their delivery times, and
+    their largest delay (shared by the category reports)."""
+    return t.derived("category_deliveries", lambda: _category_deliveries(t))
 
 
-def _by_category(per_product: DataFrame, t: Tables) -> DataFrame:
-    return (per_product.join(t.products.select("product_id", _CATEGORY), "product_id")
-            .groupBy(_CATEGORY).agg(F.sum("_sum_us").alias("_sum_us"), F.sum("_n").alias("_n"),
-                                    F.max("_max_us").alias("_max_us")))
+def _category_deliveries(t: Tables) -> DataFrame:
+    per_product = (t.items.select("order_id", "product_id").join(order_spans(t.orders, delivered_only=True), "order_id")
+                   .groupBy("product_id", F.col("_month").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("_items"), sum_micros("_delivery_us").alias("_sum_us"),
+                        F.count("_delivery_us").alias("_n"), F.max("_delay_us").alias("_max_us")))
+    return (per_product.join(t.products.select("product_id", _CATEGORY), "product_id").groupBy(_CATEGORY, "month")
+            .agg(*(F.sum(c).alias(c) for c in ("_items", "_sum_us", "_n")), F.max("_max_us").alias("_max_us")))
 
 
-def _by_seller_country(per_seller: DataFrame, t: Tables) -> DataFrame:
-    return (per_seller.join(t.sellers.select("seller_id", "seller_country"), "seller_id")
-            .groupBy("seller_country").agg(F.sum("_sum_us").alias("_sum_us"), F.sum("_n").alias("_n")))
+def seller_deliveries(t: Tables) -> DataFrame:
+    """Per seller, over the items of known orders: sum and number of delivery times (``_sum_us``, ``_n``), of delays of
+    delivered orders (``_delay_us``, ``_delays`` among ``_delivered`` items) and of those that came late (``_late_us``,
+    ``_delivered_late``), and items that arrived (``_arrived``) and did so late (``_late``). Shared by the seller reports."""
+    return t.derived("seller_deliveries", lambda: _seller_deliveries(t))
+
+
+def _seller_deliveries(t: Tables) -> DataFrame:
+    delivered, late = F.col("_delivered"), F.col("_delivered") & F.col("_late")
+    delay, late_delay = F.when(delivered, F.col("_delay_us")), F.when(late, F.col("_delay_us"))
+    return (t.items.select("order_id", "seller_id").join(order_spans(t.orders, delivered_only=False), "order_id")
+            .groupBy("seller_id").agg(
+                sum_micros("_delivery_us").alias("_sum_us"), F.count("_delivery_us").alias("_n"),
+                sum_micros(delay).alias("_delay_us"), F.count(delay).alias("_delays"), F.count_if(delivered).alias("_delivered"),
+                sum_micros(late_delay).alias("_late_us"), F.count_if(late).alias("_delivered_late"),
+                F.count("_late").alias("_arrived"), F.count_if("_late").alias("_late")))
 
 
 def delivery_time_by_category(t: Tables) -> DataFrame:
     """Mean seconds from purchase to arrival per category, delivered orders, fastest first (NULL last)."""
-    per_cat = _by_category(_span_sums(t, "product_id", "_delivery_us", delivered_only=True), t)
-    return (per_cat.select(F.col(_CATEGORY).alias("product_category"),
-                           mean_seconds("_sum_us", "_n").alias("average_delivery_time"))
+    per_cat = category_deliveries(t).groupBy(F.col(_CATEGORY).alias("product_category"))
+    return (per_cat.agg(mean_seconds(F.sum("_sum_us"), F.sum("_n")).alias("average_delivery_time"))
             .orderBy(F.col("average_delivery_time").asc_nulls_last(), F.col("product_category").asc_nulls_last()))
 
 
 def delivery_time_by_seller_country(t: Tables) -> DataFrame:
     """Mean seconds from purchase to arrival per seller country, any status, fastest first (NULL last)."""
-    per_country = _by_seller_country(_span_sums(t, "seller_id", "_delivery_us", delivered_only=False), t)
-    return (per_country.select("seller_country", mean_seconds("_sum_us", "_n").alias("avg_delivery_time"))
+    per_seller = seller_deliveries(t).join(t.sellers.select("seller_id", "seller_country"), "seller_id")
+    return (per_seller.groupBy("seller_country").agg(mean_seconds(F.sum("_sum_us"), F.sum("_n")).alias("avg_delivery_time"))
             .orderBy(F.col("avg_delivery_time").asc_nulls_last(), F.col("seller_country").asc_nulls_last()))
 
 
 def max_delay_by_category(t: Tables) -> DataFrame:
     """Largest arrival minus estimate, in seconds, per category over delivered orders (NULL first)."""
-    per_cat = _by_category(_span_sums(t, "product_id", "_delay_us", delivered_only=True), t)
-    return (per_cat.select(_CATEGORY, (F.col("_max_us") / 1000000).cast("double").alias("max_delay"))
+    return (category_deliveries(t).groupBy(_CATEGORY).agg((F.max("_max_us") / 1000000).cast("double").alias("max_delay"))
             .orderBy(F.col("max_delay").desc_nulls_first(), F.col(_CATEGORY).asc_nulls_last()))
 
 
 def seller_mean_delay(t: Tables) -> DataFrame:
     """Mean arrival minus estimate, in seconds, per seller over delivered orders; early is negative (NULL first)."""
-    per_seller = known_sellers(_span_sums(t, "seller_id", "_delay_us", delivered_only=True), t)
-    return (per_seller.select("seller_id", mean_seconds("_sum_us", "_n").alias("avg_delay"))
+    return (known_sellers(seller_deliveries(t).where(F.col("_delivered") > 0), t)
+            .select("seller_id", mean_seconds("_delay_us", "_delays").alias("avg_delay"))
             .orderBy(F.col("avg_delay").desc_nulls_first(), F.col("seller_id").asc_nulls_last()))
 
 
 def seller_mean_delay_when_late(t: Tables) -> DataFrame:
     """Mean arrival minus estimate, in seconds, per seller over delivered orders that arrived late."""
-    per_seller = known_sellers(_span_sums(t, "seller_id", "_delay_us", delivered_only=True, late_only=True), t)
-    return (per_seller.select("seller_id", mean_seconds("_sum_us", "_n").alias("avg_delay"))
+    return (known_sellers(seller_deliveries(t).where(F.col("_delivered_late") > 0), t)
+            .select("seller_id", mean_seconds("_late_us", "_delivered_late").alias("avg_delay"))
             .orderBy(F.col("avg_delay").desc_nulls_first(), F.col("seller_id").asc_nulls_last()))
 
 
@@ -92,12 +100,8 @@ def late_delivery_rate(t: Tables) -> DataFrame:
 
 def late_rate_by_seller(t: Tables) -> DataFrame:
     """Percent of a seller's items with an arrival time that arrived late, any status, not rounded."""
-    spans = order_spans(t.orders, delivered_only=False).where(F.col("_late").isNotNull())
-    per_seller = (t.items.select("order_id", "seller_id").join(spans, "order_id")
-                  .groupBy("seller_id").agg(F.count(F.lit(1)).alias("_all"),
-                                            F.count_if(F.col("_late")).alias("_late")))
-    return (known_sellers(per_seller, t)
-            .select("seller_id", ratio_double(F.col("_late") * 100, "_all").alias("percent_late"))
+    return (known_sellers(seller_deliveries(t).where(F.col("_arrived") > 0), t)
+            .select("seller_id", ratio_double(F.col("_late") * 100, "_arrived").alias("percent_late"))
             .orderBy(F.col("percent_late").desc_nulls_last(), F.col("seller_id").asc_nulls_last()))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
 from marketlens.functions.exact import month_start, percent, ratio_double
+from marketlens.plans.sellers import order_sellers
 from marketlens.sources.tables import Tables
 
 _PURCHASED = "order_purchase_timestamp"
@@ -48,11 +49,8 @@ def orders_by_month(t: Tables) -> DataFrame:
 
 
 def multi_seller_orders(t: Tables) -> DataFrame:
-    """Orders whose items come from more than one distinct seller, most sellers first.
-
-    Items are partitioned by order once, which serves both finding an order's sellers and counting them.
-    """
-    per_order = (t.items.select("order_id", "seller_id").repartition("order_id").distinct()
+    """Orders whose items come from more than one distinct seller, most sellers first."""
+    per_order = (order_sellers(t).where(F.col("_sellers") > 1)
                  .groupBy("order_id").agg(F.count("seller_id").alias("number_sellers")))
     return (per_order.where(F.col("number_sellers") > 1)
             .orderBy(F.desc("number_sellers"), F.col("order_id").asc_nulls_last()))

@@ -26,10 +26,24 @@ def paid_per_order(t: Tables) -> DataFrame:
         F.sum("payment_value").alias("_paid"), F.count("payment_value").alias("_payments")))
 
 
+def customer_orders(t: Tables) -> DataFrame:
+    """Every order paired with every raw customer row of the same transaction, with the order's ``_paid`` and
+    ``_payments``, NULL for an order without payment rows (shared by the customer reports)."""
+    return t.derived("customer_orders", lambda: (
+        t.orders.select("order_id", "customer_trx_id", _PURCHASED).join(paid_per_order(t), "order_id", "left")
+        .join(t.customers.select("customer_trx_id", "subscriber_id", "customer_country"), "customer_trx_id")))
+
+
 def _paid_with_purchase(t: Tables) -> DataFrame:
     return paid_per_order(t).join(t.orders.select("order_id", _PURCHASED), "order_id")
 
 
+def paid_by_month(t: Tables) -> DataFrame:
+    """Per purchase ``month``: ``_paid`` and ``_payments`` summed over its orders (shared by the monthly reports)."""
+    return t.derived("paid_by_month", lambda: _paid_with_purchase(t).groupBy(month_start(_PURCHASED).alias("month")).agg(
+        F.sum("_paid").cast("decimal(22,2)").alias("_paid"), F.sum("_payments").alias("_payments")))
+
+
 def top_payment_types(t: Tables, n: int = 5) -> DataFrame:
     """The ``n`` payment types with the most payment rows."""
     counts = t.payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("total"))
@@ -43,9 +57,7 @@ def total_revenue(t: Tables) -> DataFrame:
 
 def revenue_by_month(t: Tables) -> DataFrame:
     """Payment revenue per purchase month of the order; payments of unknown orders drop out."""
-    return (_paid_with_purchase(t).groupBy(month_start(_PURCHASED).alias("month"))
-            .agg(F.sum("_paid").cast("decimal(22,2)").alias("revenue"))
-            .orderBy(F.col("month").asc_nulls_last()))
+    return paid_by_month(t).select("month", F.col("_paid").alias("revenue")).orderBy(F.col("month").asc_nulls_last())
 
 
 def revenue_trend(t: Tables) -> DataFrame:
@@ -55,10 +67,9 @@ def revenue_trend(t: Tables) -> DataFrame:
 
 def revenue_by_year_month(t: Tables) -> DataFrame:
     """Payment revenue per purchase year and month number."""
-    ts = F.col(_PURCHASED)
-    return (_paid_with_purchase(t)
-            .groupBy(F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month"))
-            .agg(F.sum("_paid").cast("decimal(22,2)").alias("revenue"))
+    return (paid_by_month(t)
+            .select(F.year("month").cast("bigint").alias("year"), F.month("month").cast("bigint").alias("month"),
+                    F.col("_paid").alias("revenue"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
@@ -94,18 +105,16 @@ def payments_with_type_mean(t: Tables) -> DataFrame:
 
 def top_countries_by_revenue(t: Tables, n: int = 10) -> DataFrame:
     """The ``n`` customer countries with the largest payment revenue over raw customer rows."""
-    per_trx = paid_per_order(t).join(t.orders.select("order_id", "customer_trx_id"), "order_id")
-    revenue = (per_trx.join(t.customers.select("customer_trx_id", "customer_country"), "customer_trx_id")
+    revenue = (customer_orders(t).where(F.col("_payments").isNotNull())
                .groupBy("customer_country").agg(F.sum("_paid").cast("decimal(22,2)").alias("revenue")))
     return top_k(revenue, n, F.col("revenue").desc_nulls_last(), F.col("customer_country").asc_nulls_last())
 
 
 def mean_payment_by_month(t: Tables) -> DataFrame:
     """Mean payment row value per purchase year and month number; a split payment enters as several rows."""
-    ts = F.col(_PURCHASED)
-    return (_paid_with_purchase(t)
-            .groupBy(F.year(ts).cast("bigint").alias("year"), F.month(ts).cast("bigint").alias("month"))
-            .agg(ratio_double(F.sum("_paid"), F.sum("_payments")).alias("average_order_value"))
+    return (paid_by_month(t)
+            .select(F.year("month").cast("bigint").alias("year"), F.month("month").cast("bigint").alias("month"),
+                    ratio_double("_paid", "_payments").alias("average_order_value"))
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 

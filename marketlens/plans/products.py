@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
-from marketlens.functions.exact import month_start, ratio_double, round_mean
+from marketlens.functions.exact import ratio_double, round_mean
 from marketlens.operators.joins import join_measured
 from marketlens.operators.ranking import rank_desc, top_k, top_per_group
+from marketlens.plans.delivery import category_deliveries
 from marketlens.sources.tables import Tables
 
 _CATEGORY = "product_category_name"
@@ -66,8 +67,13 @@ def mean_price_by_category(t: Tables) -> DataFrame:
 
 
 def top_product_margins(t: Tables, n: int = 10) -> DataFrame:
-    """The ``n`` largest distinct (product, price minus freight) pairs; a product can appear more than once."""
-    pairs = t.items.select("product_id", _margin()).distinct()
+    """The ``n`` largest distinct (product, price minus freight) pairs; a product can appear more than once.
+
+    Each of them has one of the ``n`` largest different margins, so only items with these move.
+    """
+    largest = top_k(t.items.select(_margin().alias("_largest")).distinct(), n, F.col("_largest").desc_nulls_last())
+    pairs = (t.items.select("product_id", _margin())
+             .join(F.broadcast(largest), F.col("margin").eqNullSafe(F.col("_largest")), "left_semi").distinct())
     return top_k(pairs, n, F.col("margin").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
@@ -105,13 +111,7 @@ def product_revenue_rank(t: Tables) -> DataFrame:
 
 def top_category_by_month(t: Tables) -> DataFrame:
     """Per purchase month, the category with the most items in delivered orders (ties: smallest name)."""
-    delivered = (t.orders.where(F.col("order_status") == "delivered")
-                 .select("order_id", month_start("order_purchase_timestamp").alias("month")))
-    per_product = (t.items.select("order_id", "product_id").join(delivered, "order_id")
-                   .groupBy("month", "product_id").agg(F.count(F.lit(1)).alias("_items")))
-    per_cat = (per_product.join(t.products.select("product_id", _CATEGORY), "product_id")
-               .groupBy("month", _CATEGORY).agg(F.sum("_items").alias("_items")))
-    best = per_cat.groupBy("month").agg(
+    best = category_deliveries(t).groupBy("month").agg(
         F.min(F.struct((-F.col("_items")).alias("neg"), F.col(_CATEGORY).alias("cat"))).alias("_best"))
     return (best.select("month", F.col("_best.cat").alias("most_popular_category"),
                         (-F.col("_best.neg")).cast("bigint").alias("orders"))

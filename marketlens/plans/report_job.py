@@ -1,9 +1,8 @@
 """Run every business report over one set of tables and store each result in its own folder.
 
-Intermediate tables that many reports read (clean customers, per-order review and payment totals, per-product sales)
-are computed once, checkpointed to the shared checkpoint location and reused, so the raw tables are not aggregated
-again for every report. Reports are independent jobs,
-so a few run at a time from separate threads; Spark schedules their tasks side by side on the same executors. If
+Intermediate tables that many reports read (such as clean customers, customers with their orders, and sales, reviews and
+deliveries per seller or product) are computed once, stored in passing storage and reused, so the raw tables are not
+joined and aggregated again for every report. Reports are independent jobs, so a few run at a time from separate threads; Spark schedules their tasks side by side on the same executors. If
 any report fails, the run fails.
 """
 
@@ -15,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.pairs import order_review_totals
 from marketlens.plans import (
     customers,
     delivery,
@@ -28,15 +26,25 @@ from marketlens.plans import (
     scorecards,
     sellers,
 )
+from marketlens.session import passing_folder
 from marketlens.sources.tables import Tables, materialize, new_version, publish
 
-# Intermediate tables read by many reports, computed once per run and stored in the checkpoint location.
-SHARED = {
-    "clean_customers": lambda t: t.clean_customers,
-    "order_review_totals": order_review_totals,
-    "paid_per_order": payments.paid_per_order,
-    "product_sales": products.product_sales,
-}
+# Intermediate tables read by many reports, computed once per run. Those of a later group are built from earlier ones.
+SHARED = [
+    {
+        "clean_customers": lambda t: t.clean_customers,
+        "product_sales": products.product_sales,
+        "customer_orders": payments.customer_orders,
+        "paid_by_month": payments.paid_by_month,
+        "seller_review_sums": reviews.seller_review_sums,
+        "product_review_sums": reviews.product_review_sums,
+        "seller_deliveries": delivery.seller_deliveries,
+        "category_deliveries": delivery.category_deliveries,
+        "seller_months": sellers.seller_months,
+        "order_sellers": sellers.order_sellers,
+    },
+    {"subscriber_totals": customers.subscriber_totals},
+]
 
 # Every business report with its default parameters, by name.
 REPORTS = {
@@ -153,14 +161,16 @@ def write_reports(tables: Tables, folder: str, parallelism: int = 8, reports: di
     """Write the reports to the new ``folder``, each to its own; their names and row counts."""
     reports = REPORTS if reports is None else reports
 
-    def store(name: str) -> DataFrame:
-        stored = materialize(reports[name](shared), f"{folder}/{name}")
-        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+    with passing_folder(tables.spark, "shared") as passing, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for group in SHARED:
+            # Tables of a group are independent of each other, so they are stored concurrently.
+            stored = pool.map(lambda name: materialize(group[name](tables), f"{passing}/{name}"), group)
+            tables = tables.with_frames(**dict(zip(group, list(stored))))
+
+        def store(name: str) -> DataFrame:
+            stored = materialize(reports[name](tables), f"{folder}/{name}")
+            return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        # The shared intermediates are independent of each other; each is stored once, concurrently.
-        stored = pool.map(lambda build: build(tables).checkpoint(eager=True), SHARED.values())
-        shared = tables.with_frames(**dict(zip(SHARED, stored)))
         return reduce(DataFrame.unionByName, list(pool.map(store, reports)))
 
 

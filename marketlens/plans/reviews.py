@@ -20,15 +20,18 @@ _CATEGORY = "product_category_name"
 
 def seller_review_sums(t: Tables, score: int | None = None) -> DataFrame:
     """Per listed seller: pair count, score sum and pairs at ``score``, over (review, item) pairs."""
-    totals = order_review_totals(t) if score in (None, 1) else review_totals(t.reviews, score)
-    sums = pair_sums(t.items, totals, ["seller_id"])
-    return known_sellers(sums, t)
+    def sums(totals: DataFrame) -> DataFrame:
+        return known_sellers(pair_sums(t.items, totals, ["seller_id"]), t)
+
+    if score in (None, 1):
+        return t.derived("seller_review_sums", lambda: sums(order_review_totals(t)))
+    return sums(review_totals(t.reviews, score))
 
 
 def product_review_sums(t: Tables) -> DataFrame:
     """Per product with a known category: pair count and score sum, over (review, item) pairs."""
-    sums = pair_sums(t.items, order_review_totals(t), ["product_id"])
-    return sums.join(t.products.select("product_id", _CATEGORY), "product_id")
+    return t.derived("product_review_sums", lambda: pair_sums(t.items, order_review_totals(t), ["product_id"])
+                     .join(t.products.select("product_id", _CATEGORY), "product_id"))
 
 
 def mean_review_score(t: Tables) -> DataFrame:
@@ -74,9 +77,7 @@ def top_categories_by_review(t: Tables, n: int = 10) -> DataFrame:
 
 def one_star_reviews_by_seller(t: Tables, score: int = 1) -> DataFrame:
     """Number of (review with ``score``, item) pairs per seller, most first."""
-    reviews = t.reviews.where(F.col("review_score") == score)
-    sums = known_sellers(pair_sums(t.items, review_totals(reviews, score), ["seller_id"]), t)
-    return (sums.where(F.col("_at_score") > 0)
+    return (seller_review_sums(t, score).where(F.col("_at_score") > 0)
             .select("seller_id", F.col("_at_score").cast("bigint").alias("total_one_star_reviews"))
             .orderBy(F.desc("total_one_star_reviews"), F.col("seller_id").asc_nulls_last()))
 

@@ -20,17 +20,24 @@ def known_sellers(df: DataFrame, t: Tables) -> DataFrame:
     return df.join(t.sellers.select("seller_id"), "seller_id", "left_semi")
 
 
+def order_sellers(t: Tables) -> DataFrame:
+    """Every order with each of its sellers once, and their number ``_sellers`` (shared). Items move once, by order."""
+    return t.derived("order_sellers", lambda: (
+        t.items.select("order_id", "seller_id").repartition("order_id").distinct()
+        .withColumn("_sellers", F.count(F.lit(1)).over(Window.partitionBy("order_id")))))
+
+
 def top_sellers_by_orders(t: Tables, n: int = 10) -> DataFrame:
     """The ``n`` seller names with the most distinct orders; sellers sharing a name are merged.
 
     Orders are counted per seller first, so no order moves to the task of a busy seller. That counts an order twice if two
     of its sellers share a name; only orders with several sellers are looked at again to take that back.
     """
-    sold = t.items.select("order_id", "seller_id").repartition("order_id").distinct()
+    sold = order_sellers(t)
     names = t.sellers.select("seller_id", "seller_name")
     per_name = (sold.groupBy("seller_id").agg(F.count("order_id").alias("_orders")).join(names, "seller_id")
                 .groupBy("seller_name").agg(F.sum("_orders").alias("_orders")))
-    several = sold.withColumn("_sellers", F.count(F.lit(1)).over(Window.partitionBy("order_id"))).where(F.col("_sellers") > 1)
+    several = sold.where(F.col("_sellers") > 1)
     repeated = (several.where(F.col("order_id").isNotNull()).join(names, "seller_id").groupBy("seller_name", "order_id")
                 .agg((F.count(F.lit(1)) - 1).alias("_again")).where(F.col("_again") > 0)
                 .groupBy("seller_name").agg(F.sum("_again").alias("_again")))
@@ -46,19 +53,20 @@ def revenue_by_seller(t: Tables) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last()))
 
 
-def _monthly_seller_revenue(t: Tables, delivered_only: bool) -> DataFrame:
-    orders = t.orders
-    if delivered_only:
-        orders = orders.where(F.col("order_status") == "delivered")
-    months = orders.select("order_id", month_start("order_purchase_timestamp").alias("month"))
-    return (t.items.select("order_id", "seller_id", "price").join(months, "order_id")
-            .groupBy("seller_id", "month").agg(F.sum("price").alias("revenue")))
+def seller_months(t: Tables) -> DataFrame:
+    """Per seller and purchase month: item ``revenue``, and that of delivered orders with its number of items."""
+    delivered = F.col("_delivered")
+    months = t.orders.select("order_id", month_start("order_purchase_timestamp").alias("month"),
+                             (F.col("order_status") == "delivered").alias("_delivered"))
+    return t.derived("seller_months", lambda: (
+        t.items.select("order_id", "seller_id", "price").join(months, "order_id").groupBy("seller_id", "month")
+        .agg(F.sum("price").alias("revenue"), F.sum(F.when(delivered, F.col("price"))).alias("_delivered_revenue"),
+             F.count_if(delivered).alias("_delivered_items"))))
 
 
 def seller_mean_monthly_sales(t: Tables) -> DataFrame:
     """Mean of each seller's monthly item revenue over the months it sold in, any status, to cents."""
-    monthly = _monthly_seller_revenue(t, delivered_only=False)
-    per_seller = monthly.groupBy("seller_id").agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c"))
+    per_seller = seller_months(t).groupBy("seller_id").agg(F.sum("revenue").alias("s"), F.count("revenue").alias("c"))
     return (per_seller.select("seller_id", round_mean("s", "c", 2, total_scale=2, precision=24)
                               .alias("avg_monthly_sales"))
             .orderBy(F.col("avg_monthly_sales").desc_nulls_last(), F.col("seller_id").asc_nulls_last()))
@@ -70,8 +78,8 @@ def seller_revenue_growth(t: Tables) -> DataFrame:
     The window is partitioned by seller over already aggregated months, so each partition holds at most one row per
     month of the time span, however many items the seller sold.
     """
-    monthly = _monthly_seller_revenue(t, delivered_only=True).withColumn("revenue",
-                                                                          F.col("revenue").cast("decimal(22,2)"))
+    monthly = seller_months(t).where(F.col("_delivered_items") > 0).select(
+        "seller_id", "month", F.col("_delivered_revenue").cast("decimal(22,2)").alias("revenue"))
     previous = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("month"))
     growth = round_ratio((cents("revenue") - cents(previous)) * 100, cents(previous), 2, precision=30)
     return (monthly.select("seller_id", "month", "revenue", growth.alias("revenue_growth_rate"))

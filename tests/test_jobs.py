@@ -73,6 +73,25 @@ def test_integrity_report_counts_match_offender_lists(spark):
         assert report[row["rule"]] == row["n"]
 
 
+def test_reports_of_a_run_share_their_joins(spark):
+    read = {}
+
+    def noting_files(name):
+        def report(t):
+            result = report_job.REPORTS[name](t)
+            read[name] = {part for path in result.inputFiles() for part in path.split("/")}
+            return result
+        return report
+
+    names = ("customer_types", "customer_lifetime_value", "revenue_by_month", "top_countries_by_revenue", "seller_ratings",
+             "one_star_reviews_by_seller", "seller_mean_delay", "seller_revenue_growth", "delivery_time_by_category",
+             "top_category_by_month", "multi_seller_orders")
+    report_job.run_reports(Tables(spark, data_dir("sf0.001")), os.path.join(_scratch(), "reports"),
+                           reports={name: noting_files(name) for name in names})
+    raw = {"shop_orders.parquet", "order_items.parquet", "order_payments.parquet", "order_reviews.parquet"}
+    assert {name: files & raw for name, files in read.items()} == {name: set() for name in names}
+
+
 def test_run_reports_counts_equal_single_runs(spark):
     t = Tables(spark, data_dir("sf0.001"))
     out = os.path.join(_scratch(), "reports")
