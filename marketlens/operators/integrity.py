@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
+from marketlens.session import bounded_tasks
 from marketlens.sources.tables import Tables
 
 
@@ -130,7 +131,7 @@ def _offenders(t: Tables, rules: list[KeyRule]) -> DataFrame:
 
 
 def rule_offenders(t: Tables, rules: list[KeyRule]) -> DataFrame:
-    """Offending keys of all ``rules`` as (rule, key_1, key_2, rows)."""
+    """Offending keys of all ``rules`` as (rule, key_1, key_2, rows). Lazy; run it within ``bounded_tasks``."""
     shared: dict[tuple, list[KeyRule]] = {}
     for rule in rules:
         shared.setdefault((rule.parent or rule.table, rule.parent_cols or rule.cols), []).append(rule)
@@ -139,19 +140,22 @@ def rule_offenders(t: Tables, rules: list[KeyRule]) -> DataFrame:
 
 def key_violations(t: Tables) -> DataFrame:
     """Keys breaking the seven primary and unique rules, with the number of rows carrying each."""
-    return rule_offenders(t, [r for r in KEY_RULES if r.kind != "foreign"])
+    with bounded_tasks(t.spark, t.row_count()):
+        return rule_offenders(t, [r for r in KEY_RULES if r.kind != "foreign"]).checkpoint()
 
 
 def foreign_key_orphans(t: Tables) -> DataFrame:
     """Child keys breaking the eight foreign-key rules, with the number of child rows carrying each."""
-    return rule_offenders(t, [r for r in KEY_RULES if r.kind == "foreign"])
+    with bounded_tasks(t.spark, t.row_count()):
+        return rule_offenders(t, [r for r in KEY_RULES if r.kind == "foreign"]).checkpoint()
 
 
 def integrity_report(t: Tables) -> DataFrame:
     """One row per key rule with its kind and the number of offending rows (0 when the rule holds)."""
     rules = t.spark.createDataFrame([(r.name, r.kind, i) for i, r in enumerate(KEY_RULES)],
                                     "rule string, kind string, position int")
-    totals = rule_offenders(t, KEY_RULES).groupBy("rule").agg(F.sum("rows").alias("violations"))
+    with bounded_tasks(t.spark, t.row_count()):
+        totals = rule_offenders(t, KEY_RULES).groupBy("rule").agg(F.sum("rows").alias("violations")).checkpoint()
     return (rules.join(totals, "rule", "left")
             .select("rule", "kind", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
                     "position")

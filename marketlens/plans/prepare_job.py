@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.integrity import KEY_RULES, integrity_report
 from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
+from marketlens.session import bounded_tasks
 from marketlens.sources.tables import Tables, materialize, new_version, publish
 
 
@@ -54,8 +55,9 @@ def prepare_marketplace(spark: SparkSession, source_root: str, output_root: str,
 
 def write_prepared(raw: Tables, folder: str, parallelism: int = 4) -> DataFrame:
     """Check the ``raw`` tables and write the prepared ones to the new ``folder``; their names and row counts."""
-    clean_geo = raw.clean_geolocations.checkpoint(eager=True)
-    clean_customers = raw.clean_customers.checkpoint(eager=True)
+    with bounded_tasks(raw.spark, raw.row_count()):
+        clean_geo = raw.clean_geolocations.checkpoint(eager=True)
+        clean_customers = raw.clean_customers.checkpoint(eager=True)
     tables = raw.with_frames(clean_geolocations=clean_geo, clean_customers=clean_customers)
 
     report = integrity_report(tables).checkpoint(eager=True)

@@ -24,7 +24,7 @@ from marketlens.plans import (
 )
 from marketlens.operators import integrity, prepare
 from marketlens.plans import prepare_job, report_job, sales_table
-from marketlens.session import output_folder, shared_folder
+from marketlens.session import bounded_tasks, output_folder, shared_folder
 from marketlens.sources.tables import Tables
 from marketlens.streaming import monthly
 
@@ -135,7 +135,9 @@ delivery_lanes = over_tables(delivery.delivery_lanes)
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of every key rule. Three rules read the clean customer list, which is built once and stored for them."""
     tables = Tables(spark, root)
-    return integrity.integrity_report(tables.with_frames(clean_customers=tables.clean_customers.checkpoint()))
+    with bounded_tasks(spark, tables.row_count()):
+        clean = tables.clean_customers.checkpoint()
+    return integrity.integrity_report(tables.with_frames(clean_customers=clean))
 
 
 repair_customer_cities = over_tables(lambda t: prepare.repair_customer_cities(t.customers, t.geolocations))

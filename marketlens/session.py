@@ -7,6 +7,7 @@ cluster session only needs the same SQL settings, which ``apply_settings`` sets.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -88,6 +89,35 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+ROWS_PER_PARTITION = 500_000
+PARTITION_BYTES = str(16 * 2 ** 20)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Settings for steps over ``rows`` input rows, under which more rows make more tasks instead of larger ones.
+
+    A fixed number of shuffle partitions gives each task more keys to hold as tables grow. Here it follows the rows, and
+    adaptive execution merges what turns out small. Files are read in pieces of a bounded size, too. The session's own
+    settings come back afterwards, so the steps must run inside and not just be planned there.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_PARTITION))
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": PARTITION_BYTES,
+                "spark.sql.files.maxPartitionBytes": PARTITION_BYTES}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's ``spark.checkpoint.dir``; only where it is unset, set ``fallback`` (for local runs)."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

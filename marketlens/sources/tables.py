@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,6 +153,10 @@ class Tables:
     customers = property(lambda self: self._table("customers"))
     geolocations = property(lambda self: self._table("geolocations"))
 
+    def row_count(self) -> int:
+        """Rows of all raw tables together; Parquet files tell it without their rows being read."""
+        return reduce(DataFrame.union, [self._table(attr).select(F.lit(1)) for attr in TABLE_NAMES]).count()
+
     @property
     def clean_customers(self) -> DataFrame:
         """One row per subscriber with a transaction; see ``operators.prepare.dedupe_customers``."""

@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import session
+from marketlens.operators import integrity
 from marketlens.operators.integrity import integrity_report
 from marketlens.plans import payments, report_job
 from marketlens.plans.orders import orders_by_month
@@ -16,6 +18,7 @@ from marketlens.sources import schemas
 from marketlens.sources.tables import Tables, current_version, load_csv, scan_table
 from marketlens.streaming import monthly
 from tests.conftest import data_dir
+from tests.tables import order, tables
 
 
 def _scratch() -> str:
@@ -208,3 +211,14 @@ def test_order_stream_counts_a_row_arriving_ninety_days_late(spark):
     monthly.orders_by_month_stream(spark, inbox, cp, out, files_per_batch=1)
     got = [(r["month"].isoformat(), r["orders"]) for r in monthly.orders_by_month_result(spark, out).collect()]
     assert got == [("2023-05-01", 1), ("2023-06-01", 1), ("2023-07-01", 1)]
+
+
+def test_key_checks_deal_more_rows_to_more_tasks(spark, monkeypatch):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 2)
+    t = tables(spark, orders=[order(n, "2023-01-01 10:00:00") for n in range(40)])
+    before, seen, check = spark.conf.get(key, None), [], integrity.rule_offenders
+    monkeypatch.setattr(integrity, "rule_offenders", lambda *args: seen.append(spark.conf.get(key, None)) or check(*args))
+    report = {r["rule"]: r["violations"] for r in integrity.integrity_report(t).collect()}
+    assert seen == ["20"] and spark.conf.get(key, None) == before
+    assert len(report) == 15 and set(report.values()) == {0}
