@@ -18,7 +18,7 @@ from marketlens.operators.joins import join_measured
 from marketlens.operators.pairs import order_spans
 from marketlens.operators.prepare import CLEAN_GEOLOCATIONS_SQL, DEDUPE_CUSTOMERS_SQL
 from marketlens.operators.ranking import top_k
-from marketlens.plans.sellers import known_sellers
+from marketlens.plans.sellers import known_sellers, seller_months
 from marketlens.sources.tables import Tables
 
 _CATEGORY = "product_category_name"
@@ -40,21 +40,9 @@ def _category_deliveries(t: Tables) -> DataFrame:
 
 
 def seller_deliveries(t: Tables) -> DataFrame:
-    """Per seller, over the items of known orders: sum and number of delivery times (``_sum_us``, ``_n``), of delays of
-    delivered orders (``_delay_us``, ``_delays`` among ``_delivered`` items) and of those that came late (``_late_us``,
-    ``_delivered_late``), and items that arrived (``_arrived``) and did so late (``_late``). Shared by the seller reports."""
-    return t.derived("seller_deliveries", lambda: _seller_deliveries(t))
-
-
-def _seller_deliveries(t: Tables) -> DataFrame:
-    delivered, late = F.col("_delivered"), F.col("_delivered") & F.col("_late")
-    delay, late_delay = F.when(delivered, F.col("_delay_us")), F.when(late, F.col("_delay_us"))
-    return (t.items.select("order_id", "seller_id").join(order_spans(t.orders, delivered_only=False), "order_id")
-            .groupBy("seller_id").agg(
-                sum_micros("_delivery_us").alias("_sum_us"), F.count("_delivery_us").alias("_n"),
-                sum_micros(delay).alias("_delay_us"), F.count(delay).alias("_delays"), F.count_if(delivered).alias("_delivered"),
-                sum_micros(late_delay).alias("_late_us"), F.count_if(late).alias("_delivered_late"),
-                F.count("_late").alias("_arrived"), F.count_if("_late").alias("_late")))
+    """The delivery sums and counts of ``seller_months`` per seller, over all months (shared by the seller reports)."""
+    sums = ("_sum_us", "_n", "_delay_us", "_delays", "_delivered", "_late_us", "_delivered_late", "_arrived", "_late")
+    return t.derived("seller_deliveries", lambda: seller_months(t).groupBy("seller_id").agg(*(F.sum(c).alias(c) for c in sums)))
 
 
 def delivery_time_by_category(t: Tables) -> DataFrame:

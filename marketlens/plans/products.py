@@ -78,9 +78,13 @@ def top_product_margins(t: Tables, n: int = 10) -> DataFrame:
 
 
 def top_categories_by_mean_margin(t: Tables, n: int = 10) -> DataFrame:
-    """The ``n`` categories with the highest mean margin over distinct (product, margin) pairs, to cents."""
-    pairs = t.items.select("product_id", _margin()).distinct()
-    per_product = pairs.groupBy("product_id").agg(F.sum("margin").alias("_m"), F.count("margin").alias("_n"))
+    """The ``n`` categories with the highest mean margin over distinct (product, margin) pairs, to cents.
+
+    A product's different margins are gathered as one set, so items move once instead of for the pairs and their sums.
+    """
+    margins = t.items.groupBy("product_id").agg(F.collect_set(_margin()).alias("_margins"))
+    total = F.aggregate("_margins", F.lit(0).cast("decimal(22,2)"), lambda sum_, one: (sum_ + one).cast("decimal(22,2)"))
+    per_product = margins.select("product_id", total.alias("_m"), F.size("_margins").alias("_n"))
     per_cat = (per_product.join(t.products.select("product_id", _CATEGORY), "product_id")
                .groupBy(_CATEGORY).agg(F.sum("_m").alias("s"), F.sum("_n").alias("c")))
     scored = per_cat.select(_CATEGORY, round_mean("s", "c", 2, total_scale=2).alias("avg_margin"))

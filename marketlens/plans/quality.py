@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import join_measured
 from marketlens.sources.tables import Tables
 
 MISSING_CATEGORY = "#N/A"
+MAX_MARKED = 500_000  # marked products that are sent to all tasks, well under 100 MB
 
 
 def uncategorized_product_count(t: Tables, marker: str = MISSING_CATEGORY) -> DataFrame:
@@ -17,9 +19,12 @@ def uncategorized_product_count(t: Tables, marker: str = MISSING_CATEGORY) -> Da
 
 
 def uncategorized_product_sellers(t: Tables, marker: str = MISSING_CATEGORY) -> DataFrame:
-    """One row per sale of a product marked ``marker``, with the seller's name; repeated rows stay."""
+    """One row per sale of a product marked ``marker``, with the seller's name; repeated rows stay.
+
+    Few products are marked, so they are sent to the items, of which only their sales then move.
+    """
     marked = t.products.where(F.col("product_category_name") == marker).select("product_id", "product_category_name")
-    sales = t.items.select("product_id", "seller_id").join(marked, "product_id")
+    sales = join_measured(t.items.select("product_id", "seller_id"), marked, "product_id", max_rows=MAX_MARKED)
     return (sales.join(t.sellers.select("seller_id", "seller_name"), "seller_id")
             .select("product_id", "product_category_name", "seller_name"))
 

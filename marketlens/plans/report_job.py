@@ -38,12 +38,11 @@ SHARED = [
         "paid_by_month": payments.paid_by_month,
         "seller_review_sums": reviews.seller_review_sums,
         "product_review_sums": reviews.product_review_sums,
-        "seller_deliveries": delivery.seller_deliveries,
         "category_deliveries": delivery.category_deliveries,
         "seller_months": sellers.seller_months,
         "order_sellers": sellers.order_sellers,
     },
-    {"subscriber_totals": customers.subscriber_totals},
+    {"subscriber_totals": customers.subscriber_totals, "seller_deliveries": delivery.seller_deliveries},
 ]
 
 # Every business report with its default parameters, by name.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import sql_text
-from marketlens.functions.exact import cents, month_start, round_mean, round_ratio
+from marketlens.functions.exact import cents, round_mean, round_ratio, sum_micros
+from marketlens.operators.pairs import order_spans
 from marketlens.operators.ranking import top_k
 from marketlens.sources.tables import Tables
 
@@ -54,14 +55,23 @@ def revenue_by_seller(t: Tables) -> DataFrame:
 
 
 def seller_months(t: Tables) -> DataFrame:
-    """Per seller and purchase month: item ``revenue``, and that of delivered orders with its number of items."""
-    delivered = F.col("_delivered")
-    months = t.orders.select("order_id", month_start("order_purchase_timestamp").alias("month"),
-                             (F.col("order_status") == "delivered").alias("_delivered"))
-    return t.derived("seller_months", lambda: (
-        t.items.select("order_id", "seller_id", "price").join(months, "order_id").groupBy("seller_id", "month")
-        .agg(F.sum("price").alias("revenue"), F.sum(F.when(delivered, F.col("price"))).alias("_delivered_revenue"),
-             F.count_if(delivered).alias("_delivered_items"))))
+    """Per seller and purchase month, over the items of known orders: ``revenue`` and that of delivered orders; sum and
+    number of delivery times (``_sum_us``, ``_n``), of delays of delivered orders (``_delay_us``, ``_delays`` among
+    ``_delivered`` items) and of those that came late (``_late_us``, ``_delivered_late``); items that arrived (``_arrived``)
+    and did so late (``_late``). Shared by the sales and the delivery reports, so items and orders are joined once."""
+    return t.derived("seller_months", lambda: _seller_months(t))
+
+
+def _seller_months(t: Tables) -> DataFrame:
+    delivered, late = F.col("_delivered"), F.col("_delivered") & F.col("_late")
+    delay, late_delay = F.when(delivered, F.col("_delay_us")), F.when(late, F.col("_delay_us"))
+    return (t.items.select("order_id", "seller_id", "price").join(order_spans(t.orders, delivered_only=False), "order_id")
+            .groupBy("seller_id", F.col("_month").alias("month")).agg(
+                F.sum("price").alias("revenue"), F.sum(F.when(delivered, F.col("price"))).alias("_delivered_revenue"),
+                sum_micros("_delivery_us").alias("_sum_us"), F.count("_delivery_us").alias("_n"),
+                sum_micros(delay).alias("_delay_us"), F.count(delay).alias("_delays"), F.count_if(delivered).alias("_delivered"),
+                sum_micros(late_delay).alias("_late_us"), F.count_if(late).alias("_delivered_late"),
+                F.count("_late").alias("_arrived"), F.count_if("_late").alias("_late")))
 
 
 def seller_mean_monthly_sales(t: Tables) -> DataFrame:
@@ -78,7 +88,7 @@ def seller_revenue_growth(t: Tables) -> DataFrame:
     The window is partitioned by seller over already aggregated months, so each partition holds at most one row per
     month of the time span, however many items the seller sold.
     """
-    monthly = seller_months(t).where(F.col("_delivered_items") > 0).select(
+    monthly = seller_months(t).where(F.col("_delivered") > 0).select(
         "seller_id", "month", F.col("_delivered_revenue").cast("decimal(22,2)").alias("revenue"))
     previous = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("month"))
     growth = round_ratio((cents("revenue") - cents(previous)) * 100, cents(previous), 2, precision=30)

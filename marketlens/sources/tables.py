@@ -73,8 +73,9 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as a new table at ``path`` and return the stored table read back.
 
     Like creating a table from a query, the write fails if ``path`` already exists; earlier output is never
-    replaced or removed."""
-    df.write.mode("errorifexists").format(fmt).save(path)
+    replaced or removed. Parquet is written with Zstandard, which takes less space than Spark's default."""
+    writer = df.write.mode("errorifexists").format(fmt)
+    (writer.option("compression", "zstd") if fmt == "parquet" else writer).save(path)
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
 
 

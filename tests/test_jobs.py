@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from marketlens import session
 from marketlens.operators import integrity
 from marketlens.operators.integrity import integrity_report
-from marketlens.plans import payments, report_job
+from marketlens.plans import delivery, payments, report_job, sellers
 from marketlens.plans.orders import orders_by_month
 from marketlens.plans.prepare_job import KeyRuleViolation, prepare_marketplace
 from marketlens.sources import schemas
 from marketlens.sources.tables import Tables, current_version, load_csv, scan_table
 from marketlens.streaming import monthly
 from tests.conftest import data_dir
-from tests.tables import order, tables
+from tests.tables import item, order, seller, tables
 
 
 def _scratch() -> str:
@@ -222,3 +222,10 @@ def test_key_checks_deal_more_rows_to_more_tasks(spark, monkeypatch):
     report = {r["rule"]: r["violations"] for r in integrity.integrity_report(t).collect()}
     assert seen == ["20"] and spark.conf.get(key, None) == before
     assert len(report) == 15 and set(report.values()) == {0}
+
+
+def test_delivery_reports_use_the_stored_months_of_sellers(spark):
+    sold = tables(spark, orders=[order(1, "2023-01-01 10:00:00", arrived="2023-01-03 10:00:00", due="2023-01-02 10:00:00")],
+                  items=[item(1)], sellers=[seller("s1")])
+    stored = tables(spark, sellers=[seller("s1")]).with_frames(seller_months=sellers.seller_months(sold))
+    assert [tuple(r) for r in delivery.seller_mean_delay(stored).collect()] == [("s1", 86400.0)]
