@@ -1,30 +1,34 @@
-"""Byte-pair encoding and decoding of whole texts, reusing the encoding of text that recurs.
+"""Byte-pair encoding and decoding of whole texts, each distinct word encoded once.
 
-A rolling hash over the last 16 characters cuts each text where its content says so, so passages shared by documents
-fall into equal chunks wherever they stand. A task encodes each distinct chunk once. A cut can split a word, so the
-ends of neighbouring chunks are joined again and re-encoded between the nearest word starts on both sides; a token
-never reaches across such a place, which makes the joined ids equal to encoding the text in one piece.
+Texts are cut at spaces, which no token reaches over, so the joined ids of the words equal those of the whole text. The
+words of many texts are brought together first, so one that recurs costs a single look-up. Ids of words met before are
+kept.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from marketlens.llm.common import map_rows, read_table, tokenizer_file
 
+TEXTS_AT_ONCE = 1000  # whose words a task holds
 PIECE = re.compile(" *[^ ]+| +")
+PLAIN = r"A-Za-z\u00C0-\u012F\u0131-\u024F\u0370-\u052F"  # the ranges of plain letters, which hold other signs too
+WORD = re.compile(rf" ?((?:(?=[^\W\d_])[{PLAIN}])+)")
 # Places inside a piece that no token reaches over: a letter before a stop, comma or line break, and a word that
 # follows a single line break. Letters that normalisation can turn into a letter and a combining mark don't count, as the
 # mark joins the sign after it. These ranges of Latin, Greek and Cyrillic letters hold none.
-BREAK = re.compile(r"(?<=[^\W\d_])(?<=[A-Za-z\u00C0-\u012F\u0131-\u024F\u0370-\u052F])(?=[.,\n])|(?<=\S\n)(?=\w)")
+BREAK = re.compile(rf"(?<=[^\W\d_])(?<=[{PLAIN}])(?=[.,\n])|(?<=\S\n)(?=\w)")
 
 
 class _Pieces(dict):
@@ -53,68 +57,68 @@ class _Pieces(dict):
         return ids
 
 
-class ChunkEncoder:
-    """Encodes texts to ids (little-endian unsigned 32-bit) with memory of chunks and words met before.
+class WordEncoder:
+    """Encodes texts to ids (little-endian unsigned 32-bit) with memory of words met before.
 
     ``encode`` gives the ids of a short string. It must never form a token that reaches over the start of a run of
     spaces or over a ``BREAK``, which holds for tokenizers that split text into runs of letters, digits or signs with
     at most leading spaces.
     """
 
-    def __init__(self, encode, chunk_bits: int = 8, chunks: int = 60_000, words: int = 400_000):
+    def __init__(self, encode: Callable[[str], list[int]], words: int = 400_000):
         self.first = _Pieces(encode, "", words // 4)
         self.inner = _Pieces(encode, " ", words, self.first)
-        self.chunk_bits, self.limit, self.chunks = chunk_bits, chunks, {}
-
-    def cut(self, text: str) -> Iterator[str]:
-        """Content-defined chunks of ``text``, 2 ** chunk_bits characters long on average."""
-        rolled = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4") * np.uint32(2654435761)
-        for shift in (1, 2, 4, 8):
-            ahead = rolled.copy()
-            ahead[shift:] += rolled[:-shift] << np.uint32(shift)
-            rolled = ahead
-        start = 0
-        for end in (np.flatnonzero(rolled >> np.uint32(32 - self.chunk_bits) == 0) + 1).tolist():
-            yield text[start:end]
-            start = end
-        yield text[start:]
-
-    def pieces(self, text: str) -> bytes:
-        """Ids of a text that starts at a word start and ends before one."""
+
+    def encode(self, text: str) -> bytes:
         if "  " in text:
             return b"".join([self.inner[p[1:]] if p[0] == " " else self.first[p] for p in PIECE.findall(text)])
         head, *rest = text.split(" ")
         return (self.first[head] if head else b"") + b"".join([self.inner[p] for p in rest])
 
-    def chunk(self, chunk: str) -> tuple[str, bytes, str] | None:
-        """The text before the chunk's first word start, the ids up to its last one, and the text from there; None
-        if no word starts inside."""
-        found = self.chunks.get(chunk)
-        if found is None:
-            start = chunk.find(" ", max(1, len(chunk) - len(chunk.lstrip(" "))))
-            if start < 0:
-                return None
-            word = chunk.rstrip(" ")
-            last = len(word) if len(word) < len(chunk) else len(chunk[:chunk.rfind(" ")].rstrip(" "))
-            found = chunk[:start], self.pieces(chunk[start:last]), chunk[last:]
-            if len(self.chunks) >= self.limit:
-                self.chunks.clear()
-            if len(chunk) < 4000:
-                self.chunks[chunk] = found
-        return found
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found = words.values.dictionary_encode()
+        ids = pa.array([self.inner[word] for word in found.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary()).take(found.indices)
+        _, places, joined = ids.buffers()
+        joined, places = memoryview(joined or b""), np.frombuffer(places, np.int64)
+        starts = words.offsets.to_numpy()
+        for text, start, end in zip(texts, places[starts[:-1] + 1].tolist(), places[starts[1:]].tolist()):
+            if "  " in text:
+                yield self.encode(text)
+            else:  # no space stands before the first word, so its ids can differ
+                head = text.partition(" ")[0]
+                yield (self.first[head] if head else b"") + joined[start:end]
+
+
+def short_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Gives the ids of a short string.
+
+    Normalising and splitting take longer than merging. Most tokenizers change plain letters one by one and keep a word of
+    them whole, with or without a space before it. Such words then go to the merges directly, each letter replaced as the
+    tokenizer does.
+    """
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        ids, open_end = [], []
-        for part in self.cut(text):
-            found = self.chunk(part)
-            if found is None:
-                open_end.append(part)
-                continue
-            ids += [self.pieces("".join(open_end) + found[0]), found[1]]
-            open_end = [found[2]]
-        return b"".join([*ids, self.pieces("".join(open_end))])
+    def prepared(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return whole
+    letters = [letter for letter in map(chr, range(0x530)) if WORD.fullmatch(letter)]
+    forms = {ord(letter): "".join(prepared(letter)) for letter in letters}
+    sample = "".join(letters) + "\u03A3"  # a capital sigma, whose small form can depend on whether a word ends there
+    if any(prepared(before + sample) != [sample.translate(forms)] for before in ("", " ")) or any(
+            WORD.search(token.content) and token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return whole
+    merge = tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        word = WORD.fullmatch(text)
+        return [token.id for token in merge(word[1].translate(forms))] if word else whole(text)
+
+    return encode
 
 
 @lru_cache(maxsize=2)
@@ -125,7 +129,7 @@ def _loaded(tokenizer_json: str):
     words = None
     if tokenizer.decoder is None:  # the library then joins the tokens with spaces
         words = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], dtype=object)
-    return tokenizer, words, ChunkEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    return tokenizer, words, WordEncoder(short_encoder(tokenizer))
 
 
 def encode_text(tokenizer_json: str, text: str | None) -> bytes:
@@ -133,6 +137,11 @@ def encode_text(tokenizer_json: str, text: str | None) -> bytes:
     return _loaded(tokenizer_json)[2].encode(text or "")
 
 
+def encode_texts(tokenizer_json: str, texts: list[str | None]) -> Iterator[bytes]:
+    """``encode_text`` for many texts, which takes less time than one by one."""
+    return _loaded(tokenizer_json)[2].encode_all([text or "" for text in texts])
+
+
 def decode_ids(tokenizer_json: str, ids: bytes) -> str:
     """The text that the ids stand for, special tokens included."""
     tokenizer, words, _ = _loaded(tokenizer_json)
@@ -145,11 +154,10 @@ def decode_ids(tokenizer_json: str, ids: bytes) -> str:
 def encode_column(df: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``ids`` (binary) and ``decoded`` for every row; a null text counts as empty."""
     def rows(keys, texts):
-        for k, t in zip(keys, texts):
-            ids = encode_text(tokenizer_json, t)
+        for k, ids in zip(keys, encode_texts(tokenizer_json, texts)):
             yield k, ids, decode_ids(tokenizer_json, ids)
 
-    return map_rows(df.select(key, text), rows, f"{key} bigint, ids binary, decoded string")
+    return map_rows(df.select(key, text), rows, f"{key} bigint, ids binary, decoded string", TEXTS_AT_ONCE)
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
@@ -160,10 +168,9 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer: str = "word_bpe
     model = tokenizer_file(tokenizer)
 
     def rows(keys, texts):
-        for key, text in zip(keys, texts):
-            ids = encode_text(model, text)
+        for key, ids in zip(keys, encode_texts(model, texts)):
             decoded = decode_ids(model, ids).encode("utf-8", "surrogatepass")
             yield key, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
     return map_rows(read_table(spark, root, "documents").select("doc_id", "text"), rows,
-                    "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+                    "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", TEXTS_AT_ONCE)

@@ -58,6 +58,29 @@ def test_random_texts_encode_as_the_library_does():
         assert np.frombuffer(bpe.encode_text(words, text), dtype="<u4").tolist() == found.ids, ascii(text)
 
 
+def test_many_texts_encode_as_the_library_does():
+    maker, words, plain = random.Random(22), bpe.tokenizer_file("word_bpe_49k.json"), tokenizer("word_bpe_49k.json")
+    signs = "aB1 .,\n'éΣςЙ\u095C東\u0301\t"
+    texts = [*TEXTS, *("".join(maker.choices(signs, k=maker.randint(0, 40))) for _ in range(3000))]
+    found = [np.frombuffer(ids, dtype="<u4").tolist() for ids in bpe.encode_texts(words, [None, *texts])]
+    assert found == [[], *(one.ids for one in plain.encode_batch(texts, add_special_tokens=False))]
+    assert list(bpe.encode_texts(words, [])) == []
+
+
+def test_plain_words_are_merged_without_encoding_them_as_texts():
+    class Parts:
+        """The tokenizer without its own way to encode."""
+
+        def __getattr__(self, name):
+            assert name != "encode"
+            return getattr(plain, name)
+
+    plain = tokenizer("word_bpe_49k.json")
+    encode = bpe.short_encoder(Parts())
+    for word in ["Thing", " unmetword", "ÉTÉ", " straße", " ΛΌΓΟΣ", "Слово", *prose(random.Random(4), 300).split()]:
+        assert encode(word) == plain.encode(word, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark):
     maker = random.Random(3)
     docs = [(i, prose(maker, maker.choice([5, 40, 90, 90, 300]))) for i in range(400)]
