@@ -1,11 +1,7 @@
 """How much the sources of a language differ in the words they use.
 
-Texts are cut at white space first. Chunks repeat far more often than texts do, so each different chunk is cut into terms
-once, and its counts are passed on to them.
-
-A chunk's number of documents doesn't simply add up to that of its terms, as a document may hold a term in several
-chunks. But the largest of those numbers and their sum are bounds for it, which decide for nearly all terms whether
-enough documents hold them. Only for the chunks of the terms left open are documents listed and counted.
+Terms are runs of letters, where every sign outside ASCII counts as a letter. So once the bytes of a text have all other
+signs replaced by spaces, they can be cut at white space.
 
 Shares of terms in a source are smoothed and kept as whole billionths, so all results are exact.
 """
@@ -13,97 +9,46 @@ Shares of terms in a source are smoothed and kept as whole billionths, so all re
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import map_rows, parts, read_table, share_package, store
+from marketlens.llm.common import parts, read_table, share_package, store
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import passing_folder
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: For each byte of a UTF-8 text, the byte in lower case if it belongs to a term, else a space.
+LETTERS = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else 32 for byte in range(256))
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
-TEXTS_AT_ONCE = 2000  # whose chunks a task holds
+TEXTS_AT_ONCE = 2000  # whose terms a task holds
 BLOCK_TERMS = 4096  # terms compared at once, for all sources of a language
-FILTER_BITS = 27  # the filter of chunks to list takes 2 ** FILTER_BITS bits, 16 MB, whatever their number
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """Each ``chunk`` between ASCII white space with its ``uses`` and its ``docs`` (rows that hold it) for each
-    ``lang`` and ``source``."""
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Each ``term``, with A to Z in lower case, with its ``uses`` and its ``docs`` (rows that hold it) for each ``lang``
+    and ``source``."""
     def count(batches):
         for batch in parts(batches, TEXTS_AT_ONCE):
             uses, held = defaultdict(Counter), defaultdict(Counter)
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                chunks = text.split()
-                uses[lang, source].update(chunks)
-                held[lang, source].update(set(chunks))
+                terms = text.translate(LETTERS).split()
+                uses[lang, source].update(terms)
+                held[lang, source].update(set(terms))
             for (lang, source), found in uses.items():
                 size, docs_of = len(found), held[lang, source]
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([lang] * size, pa.string()), "source": pa.array([source] * size, pa.string()),
-                    "chunk": pa.array(list(found), pa.binary()), "uses": pa.array(list(found.values()), pa.int64()),
+                    "term": pa.array(list(found), pa.binary()), "uses": pa.array(list(found.values()), pa.int64()),
                     "docs": pa.array(list(map(docs_of.__getitem__, found)), pa.int64())})
 
     share_package(docs.sparkSession)
     counted = docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(
-        count, "lang string, source string, chunk binary, uses bigint, docs bigint")
-    return (counted.groupBy("lang", "source", "chunk").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
-            .withColumn("chunk", F.col("chunk").cast("string")))
-
-
-def terms_of(chunk: str) -> Column:
-    """The terms of a chunk, one row each, with A to Z in lower case."""
-    return F.explode(F.regexp_extract_all(F.translate(chunk, CAPITALS, CAPITALS.lower()), F.lit(TERM), F.lit(0)))
-
-
-def _listed(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``lang``, ``text_id`` and ``chunk`` for rows that hold one of the ``chunks``, and few others.
-
-    The filter that the tasks share has a fixed size. The more chunks there are, the more others pass it.
-    """
-    place = F.crc32(F.col("chunk").cast("binary")).bitwiseAND(2 ** FILTER_BITS - 1)
-    bits = np.zeros((2 ** FILTER_BITS // 2 ** 15, 2 ** 12), dtype=np.uint8)
-    for row in (chunks.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(2 ** 15 - 1).alias("bit"))
-                .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator()):
-        bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    def rows(langs, texts):
-        asked = [set(text.split()) for text in texts]
-        every = list(set().union(*asked))
-        places = np.fromiter(map(crc32, every), np.int64, len(every)) & (2 ** FILTER_BITS - 1)
-        wanted = {every[i] for i in np.flatnonzero(shared.value[places >> 3] >> (places & 7) & 1)}
-        for lang, text, held in zip(langs, texts, asked):
-            found = held & wanted
-            if found:
-                text_id = xxhash.xxh3_128_digest(text)
-                yield from ((lang, text_id, chunk) for chunk in found)
-
-    found = map_rows(docs.select("lang", F.col("text").cast("binary")), rows, "lang string, text_id binary, chunk binary",
-                     at_once=TEXTS_AT_ONCE // 4)
-    return found.withColumn("chunk", F.col("chunk").cast("string"))
-
-
-def common_terms(docs: DataFrame, by_lang: DataFrame, terms: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang`` and ``term`` for terms that at least ``least`` of the language's rows hold.
-
-    ``by_lang`` has the number of rows (``docs``) for each ``lang`` and ``chunk``, and ``terms`` the terms of each chunk.
-    """
-    bounds = (by_lang.join(terms, "chunk").groupBy("lang", "term").agg(F.max("docs").alias("low"), F.sum("docs").alias("high"))
-              .where(F.col("high") >= least).checkpoint())
-    open_chunks = terms.join(bounds.where(F.col("low") < least).select("lang", "term"), "term").distinct().checkpoint()
-    # Rows with equal texts list the same chunks, so they are counted under one id.
-    copies = _listed(docs, open_chunks).groupBy("lang", "text_id", "chunk").agg(F.count("*").alias("copies"))
-    decided = (copies.join(open_chunks, ["lang", "chunk"]).groupBy("lang", "term", "text_id").agg(F.max("copies").alias("docs"))
-               .groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least))
-    return bounds.where(F.col("low") >= least).select("lang", "term").union(decided.select("lang", "term"))
+        count, "lang string, source string, term binary, uses bigint, docs bigint")
+    return (counted.groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+            .withColumn("term", F.col("term").cast("string")))
 
 
 def share(count: str | Column, total: str | Column, terms: str | Column) -> Column:
@@ -161,12 +106,9 @@ def compare_sources(docs: DataFrame, least: int = MIN_DOCUMENTS, top: int = TOP_
     spark = docs.sparkSession
     docs = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source", "text")))
     with passing_folder(spark, "divergence") as folder:
-        counts = store(chunk_counts(docs), f"{folder}/counts")
-        by_lang = store(counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs")), f"{folder}/by_lang")
-        terms = store(by_lang.select("chunk").distinct().select("chunk", terms_of("chunk").alias("term")), f"{folder}/terms")
-        kept = common_terms(docs, by_lang, terms, least).checkpoint()
-        uses = (counts.join(terms.join(kept, "term"), ["lang", "chunk"]).groupBy("lang", "source", "term")
-                .agg(F.sum("uses").alias("uses")).checkpoint())
+        counts = store(term_counts(docs), f"{folder}/counts")
+        kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).select("lang", "term").checkpoint()
+        uses = counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "uses").checkpoint()
 
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = uses.groupBy("lang", "source").agg(F.sum("uses").alias("total"))

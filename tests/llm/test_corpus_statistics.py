@@ -158,3 +158,11 @@ def test_source_differences_equal_brute_force(spark, monkeypatch):
         found = sorted(tuple(r) for r in divergence.compare_sources(docs, least, top=4).collect())
         assert found == differences(rows, least, top=4)
     assert divergence.compare_sources(docs.limit(0)).collect() == []
+
+
+def test_terms_are_counted_once_for_each_document(spark):
+    rows = [("en", "a", "Tree tree-TREE house"), ("en", "a", "x1tree"), ("en", "b", "\x85É\u2003é\x00house\x1fIt's\x7f"), ("en", "b", "")]
+    found = divergence.term_counts(spark.createDataFrame(rows, "lang string, source string, text string")).collect()
+    assert sorted((r.source, r.term, r.uses, r.docs) for r in found) == [
+        ("a", "house", 1, 1), ("a", "tree", 4, 2), ("a", "x", 1, 1),
+        ("b", "house", 1, 1), ("b", "it", 1, 1), ("b", "s", 1, 1), ("b", "\x85É\u2003é", 1, 1)]
